@@ -1,0 +1,110 @@
+"""A Parquet table kept current by key, and the append-only history behind it.
+
+Incremental jobs (streams and increment loads) follow one pattern:
+
+1. The new raw rows of a micro-batch are appended to a history folder as
+   ``batch=<id>``.  Writing the same batch again replaces only that folder,
+   so a replayed batch never doubles rows.
+2. The keys the batch touches are recomputed from the whole history, with
+   the same batch functions the full jobs use.
+3. The result is merged into the keyed table: it is stored partitioned by a
+   hash bucket of the key, and only the buckets holding touched keys are
+   rewritten (dynamic partition overwrite).  Rows of untouched keys in those
+   buckets are carried over; touched keys get their recomputed rows, or
+   none, which deletes them.
+
+Because step 2 reads the history, not the previous output, replaying a
+batch after a failure gives the same table: the merge is idempotent.  Each
+rewritten bucket also keeps one marker row, so a bucket whose keys were all
+deleted is still replaced; readers drop the markers.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKETS = 64
+LIVE = "_live"
+BUCKET = "bucket"
+
+
+def bucket_of(key: str, buckets: int = BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def append_history(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Store a batch's rows as ``<path>/batch=<id>`` (replacing a replay)."""
+    batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
+def read_history(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Every stored batch of the history, with the declared raw schema."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_keyed(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The current content of a keyed table (markers removed)."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    stored = spark.read.parquet(path)
+    return stored.where(F.col(LIVE)).select(*[f.name for f in schema.fields])
+
+
+def merge_keyed(spark: SparkSession, path: str, touched: DataFrame, rows: DataFrame, key: str,
+                buckets: int = BUCKETS) -> None:
+    """Replace the rows of the ``touched`` keys by ``rows`` (which may lack
+    some of them: those keys are deleted)."""
+    columns = rows.columns
+    touched = touched.select(key).dropDuplicates().withColumn(BUCKET, bucket_of(key, buckets))
+    affected = touched.select(BUCKET).dropDuplicates()
+    new_rows = rows.withColumn(BUCKET, bucket_of(key, buckets)).withColumn(LIVE, F.lit(True))
+    parts = [new_rows]
+    if _exists(spark, path):
+        old = spark.read.parquet(path).where(F.col(LIVE))
+        kept = (old.join(affected, BUCKET, "left_semi").join(touched.select(key), key, "left_anti")
+                .select(*columns, BUCKET, LIVE))
+        parts.append(kept)
+    markers = affected.select(*[F.lit(None).cast(rows.schema[c].dataType).alias(c)
+                                for c in columns], BUCKET, F.lit(False).alias(LIVE))
+    parts.append(markers)
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    # The new bucket content is stored before the old one is replaced, so
+    # the write never reads the files it overwrites.
+    merged = merged.checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
+
+
+def rewrite_all(spark: SparkSession, path: str, transform) -> None:
+    """Apply ``transform`` to every stored row (e.g. to add a new map key)."""
+    if not _exists(spark, path):
+        return
+    stored = spark.read.parquet(path)
+    live = transform(stored.where(F.col(LIVE)))
+    markers = stored.where(~F.col(LIVE))
+    merged = live.unionByName(markers.select(*live.columns)).checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
+
+
+def applied(spark: SparkSession, log_path: str) -> set:
+    """Ids recorded in an applied-increments log."""
+    if not _exists(spark, log_path):
+        return set()
+    return {r[0] for r in spark.read.parquet(log_path).select("increment").collect()}
+
+
+def record_applied(spark: SparkSession, log_path: str, increment: str) -> None:
+    spark.createDataFrame([(increment,)], "increment string").write.mode("append").parquet(log_path)
