@@ -126,21 +126,28 @@ def roc_curve(scored: DataFrame, score: str = "score", label: str = "label") ->
     return _origin(scored.sparkSession).unionByName(points)
 
 
-def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
-    """Exact AUC: the chance a random positive outscores a random negative,
-    ties counting one half.  One row: ``positives``, ``negatives``, ``auc``.
+def auc_from_cumulative(cum: DataFrame) -> DataFrame:
+    """AUC from ``(pos, neg, cum_pos)`` rows, one per score (or bin).
 
-    With scores descending, AUC = sum(neg * (positives above + pos / 2)) / (P * N).
+    With scores descending, AUC = sum(neg * (positives above + pos / 2)) / (P * N)
+    = sum(neg * (2 * cum_pos - pos)) / (2 * P * N).  The numerator is an
+    integer, summed exactly as a decimal, so the result does not depend on
+    the order in which partitions are added up.
     """
-    cum = cumulative_counts(score_counts(scored, score, label))
-    above = F.col("cum_pos") - F.col("pos")
-    pairs = F.col("neg").cast("double") * (above.cast("double") + F.col("pos") / 2.0)
+    pairs = (F.col("neg").cast("decimal(38,0)")
+             * (F.lit(2) * F.col("cum_pos") - F.col("pos")).cast("decimal(38,0)"))
     out = cum.agg(F.coalesce(F.sum("pos"), F.lit(0)).cast("long").alias("positives"),
                   F.coalesce(F.sum("neg"), F.lit(0)).cast("long").alias("negatives"),
                   F.sum(pairs).alias("_pairs"))
-    denom = F.col("positives").cast("double") * F.col("negatives").cast("double")
+    denom = F.lit(2.0) * F.col("positives").cast("double") * F.col("negatives").cast("double")
     return out.select("positives", "negatives",
-                      F.when(denom > 0, F.col("_pairs") / denom).alias("auc"))
+                      F.when(denom > 0, F.col("_pairs").cast("double") / denom).alias("auc"))
+
+
+def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    """Exact AUC: the chance a random positive outscores a random negative,
+    ties counting one half.  One row: ``positives``, ``negatives``, ``auc``."""
+    return auc_from_cumulative(cumulative_counts(score_counts(scored, score, label)))
 
 
 def _binned_points(scored: DataFrame, score: str, label: str, max_bins: int) -> DataFrame:
@@ -162,54 +169,49 @@ def _binned_points(scored: DataFrame, score: str, label: str, max_bins: int) ->
                  F.count_if(F.col("label") == 0.0).alias("neg")))
 
 
-def roc_curve_binned(scored: DataFrame, score: str = "score", label: str = "label",
-                     max_bins: int = MAX_BINS) -> DataFrame:
-    """At most about ``max_bins`` ROC points with exact rates at each.
+def binned_counts(scored: DataFrame, score: str = "score", label: str = "label",
+                  max_bins: int = MAX_BINS) -> DataFrame:
+    """``(score, pos, neg)`` with at most about ``max_bins`` rows.
 
-    Tables with at most ``max_bins`` distinct scores get the exact curve.
+    Tables with at most ``max_bins`` distinct scores keep every score.
     Otherwise rows are binned between approximate score quantiles taken
     separately over positives and negatives, so no bin holds more than
-    about 2/max_bins of either class; each bin contributes the point at its
-    lowest score, where the rates are exact.  Only bounded results (the cut
+    about 2/max_bins of either class, and each bin is represented by its
+    lowest score, where the ROC rates are exact.  Only bounded results (cut
     points, at most ``max_bins`` bins) leave the executors.
     """
     approx = scored.agg(F.approx_count_distinct(F.col(score), 0.01)).first()[0]
     if approx <= max_bins * 1.2:
         per_score = score_counts(scored, score, label).checkpoint()
         if per_score.count() <= max_bins:
-            return _small_curve(per_score)
+            return per_score
     points = _binned_points(scored, score, label, max_bins)
-    return _small_curve(points.select(F.col("threshold").alias("score"), "pos", "neg"))
+    return points.select(F.col("threshold").alias("score"), "pos", "neg")
 
 
-def _small_curve(per_score: DataFrame) -> DataFrame:
-    """ROC points from a small ``(score, pos, neg)`` table (at most a few
+def _small_cumulative(per_score: DataFrame) -> DataFrame:
+    """Running totals over a small ``(score, pos, neg)`` table (at most a few
     thousand rows), with one ordered window."""
     higher = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
-    cum = per_score.select("score", F.sum("pos").over(higher).alias("cum_pos"),
-                           F.sum("neg").over(higher).alias("cum_neg"))
-    total_pos, total_neg = _class_totals(per_score)
+    return per_score.select("score", "pos", "neg", F.sum("pos").over(higher).alias("cum_pos"),
+                            F.sum("neg").over(higher).alias("cum_neg"))
+
+
+def roc_curve_binned(scored: DataFrame, score: str = "score", label: str = "label",
+                     max_bins: int = MAX_BINS) -> DataFrame:
+    """At most about ``max_bins`` ROC points, with exact rates at each; equal
+    to :func:`roc_curve` when there are at most ``max_bins`` distinct scores."""
+    cum = _small_cumulative(binned_counts(scored, score, label, max_bins))
+    total_pos, total_neg = _class_totals(cum)
     points = cum.select(F.col("score").alias("threshold"),
                         *_rates(F.col("cum_pos"), F.col("cum_neg"), total_pos, total_neg))
-    return _origin(per_score.sparkSession).unionByName(points)
+    return _origin(scored.sparkSession).unionByName(points)
 
 
 def roc_auc_binned(scored: DataFrame, score: str = "score", label: str = "label",
                    max_bins: int = MAX_BINS) -> DataFrame:
-    """AUC by the trapezoid rule over :func:`roc_curve_binned`'s points.
+    """AUC of :func:`roc_curve_binned`'s points by the trapezoid rule.
 
-    Exact when there are at most ``max_bins`` distinct scores.  One row:
-    exact ``positives`` and ``negatives``, and ``auc`` (NULL if a class is absent).
+    Exact (equal to :func:`roc_auc`) with at most ``max_bins`` distinct scores.
     """
-    curve = roc_curve_binned(scored, score, label, max_bins)
-    lab = F.col(label).cast("double")
-    counts = scored.where(F.col(score).isNotNull()).agg(
-        F.count_if(lab == 1.0).alias("positives"), F.count_if(lab == 0.0).alias("negatives"))
-    # The curve has at most max_bins + 2 rows; one ordered window is bounded.
-    w = Window.orderBy(F.col("threshold").desc_nulls_first())
-    seg = curve.select(((F.col("fpr") - F.lag("fpr").over(w))
-                        * (F.col("tpr") + F.lag("tpr").over(w)) / 2.0).alias("area"))
-    area = seg.agg(F.sum("area")).scalar()
-    return counts.select("positives", "negatives",
-                         F.when((F.col("positives") > 0) & (F.col("negatives") > 0), area)
-                         .alias("auc"))
+    return auc_from_cumulative(_small_cumulative(binned_counts(scored, score, label, max_bins)))
