@@ -236,11 +236,14 @@ def _stored_training_table(spark: SparkSession, root: str) -> DataFrame:
         t = training(spark, root)
         vocab = learned_vocabulary(spark, root)
         out = run_dir(spark, "training_table")
-        stored = write_table(B.training_table(t, vocab), f"{out}/model_table")
+        # The joined base table is stored once; the model table and the
+        # cleaning counts are both derived from it.
+        base = write_table(B.training_base_join(t, vocab), f"{out}/base_table")
+        stored = write_table(B.finish_model_table(base, B.TRAINING_REQUIRED, labelled=True),
+                             f"{out}/model_table")
         spark.createDataFrame([(json.dumps(vocab),)], "vocabulary string").write.json(
             f"{out}/vocabulary")
-        B.cleaning_funnel(t, B.training_base_join(t, vocab), "training").write.parquet(
-            f"{out}/cleaning_funnel")
+        B.cleaning_funnel(t, base, "training").write.parquet(f"{out}/cleaning_funnel")
         log.info("training table written to %s", out)
         return stored
     return _memo(spark, root, "training_table", build)

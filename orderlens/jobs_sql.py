@@ -396,6 +396,82 @@ COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
     f"CAST(min({c}) AS DOUBLE) AS min_value, CAST(max({c}) AS DOUBLE) AS max_value FROM {t}"
     for t, cols in PROFILED.items() for c in cols)
 
+
+def _missing_rows(source: str, name_sql: str, columns: list[tuple[str, bool]], extra: str,
+                  extra_cols: str) -> str:
+    parts = []
+    for c, is_text in columns:
+        na = f"count(*) FILTER (WHERE {c} = 'NA')" if is_text else "CAST(0 AS BIGINT)"
+        parts.append(
+            f"SELECT {name_sql}, '{c}' AS column_name, {extra_cols}"
+            f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, {na} AS na_count, "
+            f"count(*) FILTER (WHERE {c} IS NULL) + {na} AS missing_count FROM {source}{extra}")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Stored raw tables: (name, key column or None, [(column, is text)]).
+RAW_TABLES = [
+    ("customer_orders", "order_id", [(c, True) for c in ORDER_TEXT + ORDER_TS]),
+    ("order_items", None, [("order_id", True), ("order_item_id", False), ("product_id", True),
+                           ("price", False), ("shipping_cost", False)]),
+    ("products", "product_id", [("product_id", True), ("product_category_name", True)]
+     + [(c, False) for c in ("product_name_lenght", "product_description_lenght",
+                              "product_photos_qty", "product_weight_g", "product_length_cm",
+                              "product_height_cm", "product_width_cm")]),
+    ("order_payments", None, [("order_id", True), ("payment_sequential", False),
+                              ("payment_type", True), ("payment_installments", False),
+                              ("payment_value", False)]),
+    ("order_reviews", "review_id", [("review_id", True), ("order_id", True),
+                                    ("review_score", False), ("review_comment_title", True),
+                                    ("review_comment_message", True),
+                                    ("review_creation_date", True),
+                                    ("review_answer_timestamp", True)]),
+]
+RAW_TABLES += [("holdout_orders", "order_id", RAW_TABLES[0][2]),
+               ("holdout_order_items", None, RAW_TABLES[1][2]),
+               ("holdout_products", "product_id", RAW_TABLES[2][2]),
+               ("holdout_order_payments", None, RAW_TABLES[3][2])]
+
+
+def _quality(table: str, key: str | None, columns) -> str:
+    repeated_keys = ("CAST(NULL AS BIGINT)" if key is None else
+                     f"(SELECT count(*) FROM (SELECT {key} FROM {table} GROUP BY {key} "
+                     f"HAVING count(*) > 1))")
+    extra_cols = (f"(SELECT count(*) FROM {table}) AS row_count, "
+                  f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM "
+                  f"(SELECT DISTINCT * FROM {table})) AS repeated_rows, "
+                  f"{repeated_keys} AS repeated_keys, ")
+    return _missing_rows(table, f"'{table}' AS table_name", columns, "", extra_cols)
+
+
+RAW_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(_quality(*t) for t in RAW_TABLES)
+
+_BASE_TEXT = ["order_id", "customer_id", "order_status", "mode_product_category_name",
+              "review_id"]
+_BASE_ALL = ["order_id", "customer_id", "order_status", *ORDER_TS, "product_id_count",
+             "product_category_name_count", "sum_amount", "order_item_count",
+             "avg_product_name_length", "avg_product_description_length", "order_weight",
+             "order_surface_area", "mode_product_category_name", "payment_sequential_count",
+             "max_payment_installments", "sum_payment_value", "payment_type_counts",
+             "payment_by_installment"]
+_TRAINING_BASE_ALL = _BASE_ALL + ["review_id", "review_score", "review_creation_date",
+                                  "review_answer_timestamp"]
+
+BASE_TABLE_MISSING_PROFILE_SQL = BOTH_CTES + "\n" + "\nUNION ALL\n".join([
+    _missing_rows("t_base", "'training' AS dataset", [(c, c in _BASE_TEXT)
+                                                       for c in _TRAINING_BASE_ALL], "",
+                  "(SELECT count(*) FROM t_base) AS rows, "),
+    _missing_rows("h_base", "'holdout' AS dataset", [(c, c in _BASE_TEXT) for c in _BASE_ALL],
+                  "", "(SELECT count(*) FROM h_base) AS rows, "),
+])
+
+BASE_TABLE_AUDIT_SQL = BOTH_CTES + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS dataset, count(*) AS rows, count(DISTINCT order_id) AS distinct_order_ids,
+       (SELECT count(*) FROM (SELECT order_id FROM {src} GROUP BY 1 HAVING count(*) > 1))
+         AS repeated_order_ids,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {src})) AS repeated_rows
+FROM {src}""" for name, src in (("training", "t_base"), ("holdout", "h_base")))
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "typed_orders": TYPED_ORDERS_SQL,
@@ -439,4 +515,7 @@ REFERENCE_SQL = {
     "duplicate_key_sample": DUPLICATE_KEY_SAMPLE_SQL,
     "duplicate_item_rows": DUPLICATE_ITEM_ROWS_SQL,
     "column_profile": COLUMN_PROFILE_SQL,
+    "raw_quality_report": RAW_QUALITY_REPORT_SQL,
+    "base_table_missing_profile": BASE_TABLE_MISSING_PROFILE_SQL,
+    "base_table_audit": BASE_TABLE_AUDIT_SQL,
 }

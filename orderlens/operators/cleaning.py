@@ -60,7 +60,10 @@ def amounts_reconcile(paid: str = "sum_payment_value", billed: str = "sum_amount
     """True when both totals are known and their integer parts, truncated
     toward zero, are equal: 10.01 matches 10.99, 9.99 does not match 10.00."""
     p, b = F.col(paid), F.col(billed)
-    return p.isNotNull() & b.isNotNull() & (p.cast("long") == b.cast("long"))
+    # Written as a difference, not an equality of the two sides, so the
+    # optimizer keeps it a filter instead of adding it to the join keys on
+    # order_id (which would re-shuffle both sides on the amount).
+    return p.isNotNull() & b.isNotNull() & ((p.cast("long") - b.cast("long")) == 0)
 
 
 def reconcile_amounts(df: DataFrame, paid: str = "sum_payment_value",

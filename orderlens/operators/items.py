@@ -21,9 +21,14 @@ ITEM_ROLLUP_COLUMNS = [
 
 
 def clean_products(products: DataFrame) -> DataFrame:
-    """One row per product; the text ``NA`` in the category becomes NULL."""
-    return (distinct_rows(products)
-            .withColumn("product_category_name", null_if_token("product_category_name")))
+    """One row per product; the text ``NA`` in the category becomes NULL.
+
+    Deduplicated on ``product_id`` (rows sharing it are copies), so when the
+    catalogue is too large to broadcast, the result is already partitioned
+    for the join with the items.
+    """
+    return distinct_rows(products.withColumn(
+        "product_category_name", null_if_token("product_category_name")), PRODUCT_KEY)
 
 
 def clean_items(items: DataFrame) -> DataFrame:

@@ -31,20 +31,19 @@ def broadcast_cap(spark) -> int:
 
 
 def hot_keys(df: DataFrame, key: str, fraction: float = 0.01, min_share: float = 0.001,
-             max_keys: int = 1000, seed: int = 7) -> list:
-    """Keys holding at least ``min_share`` of a sample of ``df``'s rows.
+             min_sampled: int = 100, max_keys: int = 1000, seed: int = 7) -> list:
+    """Keys holding at least ``min_share`` of a sample of ``df``'s rows (and
+    at least ``min_sampled`` sampled rows, so tiny samples flag nothing).
 
     The result is bounded by ``max_keys`` (at most 1/min_share keys can
     qualify).  Sampling only chooses which keys get split; the join result
     does not depend on the choice.
     """
-    sample = df.select(key).sample(fraction=fraction, seed=seed)
-    counts = sample.groupBy(key).count()
-    total = sample.count()
-    if total == 0:
-        return []
-    rows = (counts.where(F.col("count") >= F.lit(max(1.0, total * min_share)))
-            .orderBy(F.desc("count")).limit(max_keys).collect())
+    counts = (df.select(key).sample(fraction=fraction, seed=seed)
+              .groupBy(key).agg(F.count(F.lit(1)).alias("n")))
+    total = counts.agg(F.sum("n")).scalar()
+    rows = (counts.where(F.col("n") >= F.greatest(F.lit(min_sampled), total * F.lit(min_share)))
+            .orderBy(F.desc("n")).limit(max_keys).collect())
     return [r[0] for r in rows]
 
 

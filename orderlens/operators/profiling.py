@@ -98,16 +98,38 @@ def stage_counts(stages: list[tuple[str, DataFrame]]) -> DataFrame:
 def table_quality(df: DataFrame, table_name: str, key: str | None, token: str = "NA") -> DataFrame:
     """Rows, repeated rows, repeated keys and missing values per column.
 
-    Three aggregations: the missing-value pass, a whole-row distinct count
-    and, when the table has a key, a count of keys on several rows.
+    One shuffle of the table: rows are grouped on all columns (partially
+    aggregated, so copies combine on the map side) into distinct rows with
+    their multiplicity.  Row, NULL and ``token`` counts are multiplicity-
+    weighted sums over the distinct rows, and repeated keys come from a
+    second, smaller grouping of the distinct rows by key.
     """
-    missing = missing_profile(df, token)
-    distinct_rows = df.dropDuplicates().agg(F.count(F.lit(1))).scalar()
+    strings = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    n = F.col("__n")
+    aggs = [F.sum(n).alias("__rows"), F.count(F.lit(1)).alias("__distinct")]
+    for c in df.columns:
+        aggs.append(F.sum(F.when(F.col(c).isNull(), n).otherwise(0)).alias(f"{c}__null"))
+        na = (F.sum(F.when(F.col(c) == F.lit(token), n).otherwise(0)) if c in strings
+              else F.lit(0))
+        aggs.append(na.alias(f"{c}__na"))
+    counts = distinct.agg(*aggs)
     if key is not None:
-        repeated = duplicate_keys(df, [key]).agg(F.count(F.lit(1))).scalar()
+        repeated = (distinct.groupBy(key).agg(F.sum(n).alias("__k")).where(F.col("__k") > 1)
+                    .agg(F.count(F.lit(1))).scalar())
     else:
         repeated = F.lit(None).cast("long")
-    return missing.select(
-        F.lit(table_name).alias("table_name"), "column_name", F.col("rows").alias("row_count"),
-        (F.col("rows") - distinct_rows).alias("repeated_rows"),
-        repeated.alias("repeated_keys"), "null_count", "na_count", "missing_count")
+    rows = F.array(*[F.struct(
+        F.lit(c).alias("column_name"), F.col(f"{c}__null").cast("long").alias("null_count"),
+        F.col(f"{c}__na").cast("long").alias("na_count")) for c in df.columns])
+    return counts.select(
+        F.lit(table_name).alias("table_name"), F.coalesce(F.col("__rows"), F.lit(0))
+        .cast("long").alias("row_count"),
+        (F.coalesce(F.col("__rows"), F.lit(0)) - F.col("__distinct")).cast("long")
+        .alias("repeated_rows"),
+        repeated.alias("repeated_keys"), F.inline(rows)).select(
+        "table_name", "column_name", "row_count", "repeated_rows", "repeated_keys",
+        F.coalesce("null_count", F.lit(0)).alias("null_count"),
+        F.coalesce("na_count", F.lit(0)).cast("long").alias("na_count"),
+        (F.coalesce("null_count", F.lit(0)) + F.coalesce("na_count", F.lit(0))).cast("long")
+        .alias("missing_count"))

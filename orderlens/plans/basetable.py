@@ -61,15 +61,18 @@ MODEL_TABLE_COLUMNS = [
 
 def typed_orders(orders: DataFrame) -> DataFrame:
     """One row per order, ``NA`` as NULL, timestamps parsed; nothing dropped."""
-    out = sentinel_to_null(distinct_rows(orders, ["order_id"]))
+    out = distinct_rows(sentinel_to_null(orders.select(*ORDER_COLUMNS)), ["order_id"])
     return parse_timestamps(out, ORDER_TIMESTAMPS).select(*ORDER_COLUMNS)
 
 
 def clean_orders(orders: DataFrame) -> DataFrame:
     """Complete orders only: any NULL (``NA`` included) drops the order,
     which removes undelivered ones; timestamps are parsed afterwards."""
-    out = drop_incomplete(sentinel_to_null(distinct_rows(orders, ["order_id"])), ORDER_COLUMNS)
-    return parse_timestamps(out, ORDER_TIMESTAMPS).select(*ORDER_COLUMNS)
+    # NA becomes NULL before deduplication, so the result stays partitioned
+    # on the cleaned order_id that the joins downstream use.
+    typed = distinct_rows(sentinel_to_null(orders.select(*ORDER_COLUMNS)), ["order_id"])
+    return parse_timestamps(drop_incomplete(typed, ORDER_COLUMNS),
+                            ORDER_TIMESTAMPS).select(*ORDER_COLUMNS)
 
 
 def delivery_features() -> dict[str, list]:

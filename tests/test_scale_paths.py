@@ -25,7 +25,7 @@ def test_salted_join_equals_plain_join(spark, data_root):
                                    spread_by=items.ITEM_KEY)
     assert "_salt" not in salted.columns
     assert _rows(salted) == _rows(fact.join(lookup, "product_id", "left"))
-    assert joins.hot_keys(fact, "product_id", fraction=1.0) [0] == hot_id
+    assert joins.hot_keys(fact, "product_id", fraction=1.0)[0] == hot_id
 
 
 def test_model_table_ignores_row_order_and_partitioning(spark, data_root):
