@@ -293,7 +293,7 @@ def _model_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
         rows, _ = M.feature_rows(_stored_training_table(spark, root),
                                  learned_vocabulary(spark, root))
         train, validation = M.split_rows(rows)
-        return train.cache(), validation.cache()
+        return M.training_partitions(train).cache(), validation.cache()
     return _memo(spark, root, "model_rows", build)
 
 
@@ -471,3 +471,13 @@ def repeat_customer_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_delay_distribution(spark: SparkSession, root: str) -> DataFrame:
     return R.delivery_delay_distribution(_stored_training_table(spark, root))
+
+
+def description_length_review_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Positive-review share per 250-character band of mean description length."""
+    return R.description_length_review_rates(_stored_training_table(spark, root))
+
+
+def order_size_review_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Positive-review share by number of items in the order."""
+    return R.order_size_review_rates(_stored_training_table(spark, root))

@@ -471,6 +471,18 @@ BASE_TABLE_AUDIT_SQL = BOTH_CTES + "\n" + "\nUNION ALL\n".join(
          AS repeated_order_ids,
        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {src})) AS repeated_rows
 FROM {src}""" for name, src in (("training", "t_base"), ("holdout", "h_base")))
+DESCRIPTION_LENGTH_REVIEW_RATES_SQL = WITH_TRAINING_TABLE + """
+SELECT CAST(floor(avg_product_description_length / 250) * 250 AS INTEGER)
+         AS description_length_band,
+       count(*) AS orders, avg(CAST(review_score_label AS DOUBLE)) AS positive_share,
+       avg(CAST(is_late_delivery AS DOUBLE)) AS late_share
+FROM training_table WHERE avg_product_description_length IS NOT NULL GROUP BY 1"""
+ORDER_SIZE_REVIEW_RATES_SQL = WITH_TRAINING_TABLE + """
+SELECT order_item_count, count(*) AS orders,
+       avg(CAST(review_score_label AS DOUBLE)) AS positive_share,
+       avg(CAST(is_late_delivery AS DOUBLE)) AS late_share,
+       avg(CAST(sum_amount AS DOUBLE)) AS avg_order_amount
+FROM training_table GROUP BY 1"""
 
 # Query name -> reference SQL.
 REFERENCE_SQL = {
@@ -518,4 +530,6 @@ REFERENCE_SQL = {
     "raw_quality_report": RAW_QUALITY_REPORT_SQL,
     "base_table_missing_profile": BASE_TABLE_MISSING_PROFILE_SQL,
     "base_table_audit": BASE_TABLE_AUDIT_SQL,
+    "description_length_review_rates": DESCRIPTION_LENGTH_REVIEW_RATES_SQL,
+    "order_size_review_rates": ORDER_SIZE_REVIEW_RATES_SQL,
 }

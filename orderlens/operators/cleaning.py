@@ -73,6 +73,27 @@ def reconcile_amounts(df: DataFrame, paid: str = "sum_payment_value",
     return out.drop(paid) if drop_paid else out
 
 
+def mean_day_gap(df: DataFrame, start: str, end: str) -> Column:
+    """Scalar subquery: mean calendar days from ``start`` to ``end`` over rows
+    where both are known, truncated toward zero (NULL if there are none)."""
+    known = df.where(F.col(start).isNotNull() & F.col(end).isNotNull())
+    return known.agg(F.avg(F.datediff(end, start).cast("double")).cast("int")).scalar()
+
+
+def impute_timestamp(df: DataFrame, target: str, anchor: str, gap_days: Column,
+                     flag_column: str | None = None) -> DataFrame:
+    """Fill NULL ``target`` with midnight of ``anchor``'s date plus ``gap_days``.
+
+    ``gap_days`` is usually a one-row scalar subquery such as
+    :func:`mean_day_gap`, so nothing is collected to the driver.
+    """
+    filled = F.to_timestamp(F.date_add(F.to_date(anchor), gap_days))
+    if flag_column:
+        df = df.withColumn(flag_column, F.when(F.col(target).isNull() & filled.isNotNull(), 1)
+                           .otherwise(0))
+    return df.withColumn(target, F.coalesce(F.col(target), filled))
+
+
 def rename_features(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
 

@@ -65,6 +65,13 @@ def orphan_items(items: DataFrame, products: DataFrame) -> DataFrame:
             .select("order_id", "order_item_id", "product_id"))
 
 
+def dominant_category(df: DataFrame, key: str = "order_id",
+                      column: str = "product_category_name") -> DataFrame:
+    """The non-NULL value of ``column`` on most rows per ``key``, ties to the
+    smallest text, as ``mode_<column>``."""
+    return df.groupBy(key).agg(F.mode(column, deterministic=True).alias(f"mode_{column}"))
+
+
 def item_rollup(enriched: DataFrame) -> DataFrame:
     """One row per order from its enriched items.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.functions.columns import flag
+from orderlens.operators.cleaning import impute_timestamp, mean_day_gap
 from orderlens.plans.basetable import usable_training_rows
 
 
@@ -63,11 +64,9 @@ def impute_review_answers(base: DataFrame) -> DataFrame:
     The gap is a one-row aggregate used as a scalar subquery; no rows are
     collected or joined for it.
     """
-    gap_days = review_answer_gap(base).select("gap_days").scalar()
     usable = usable_training_rows(base)
-    filled = F.to_timestamp(F.date_add(F.to_date("review_creation_date"), gap_days))
-    answer = F.col("review_answer_timestamp")
-    return usable.select(
-        "order_id", "review_id", "review_creation_date",
-        F.coalesce(answer, filled).alias("review_answer_timestamp"),
-        flag(answer.isNull() & filled.isNotNull()).alias("imputed"))
+    gap_days = mean_day_gap(usable, "review_creation_date", "review_answer_timestamp")
+    filled = impute_timestamp(usable, "review_answer_timestamp", "review_creation_date",
+                              gap_days, flag_column="imputed")
+    return filled.select("order_id", "review_id", "review_creation_date",
+                         "review_answer_timestamp", "imputed")

@@ -103,13 +103,37 @@ def train_validation_split(table: DataFrame, seed: int = SEED,
         "split", F.when(F.col("bucket") < F.lit(cut), F.lit("train")).otherwise(F.lit("validation")))
 
 
-def split_rows(rows: DataFrame, seed: int = SEED, train_share: float = TRAIN_SHARE
-               ) -> tuple[DataFrame, DataFrame]:
-    """Model rows divided into the training and validation parts."""
+def split_rows(rows: DataFrame, seed: int = SEED, train_share: float = TRAIN_SHARE,
+               method: str = "hash") -> tuple[DataFrame, DataFrame]:
+    """Model rows divided into the training and validation parts.
+
+    ``method="hash"`` splits by a hash of the order id, so the parts do not
+    depend on partitioning or row order; ``"random"`` uses ``randomSplit``,
+    whose parts change with the partitioning of the input.
+    """
+    if method == "random":
+        train, validation = rows.randomSplit([train_share, 1 - train_share], seed=seed)
+        return train, validation
     is_train = split_bucket(seed=seed) < F.lit(int(train_share * 2 ** 32))
     return rows.where(is_train), rows.where(~is_train)
 
 
+# Iterative MLlib fits launch several jobs per iteration; below this many
+# rows per partition the per-task overhead outweighs the parallel work.
+ROWS_PER_TRAINING_PARTITION = 20_000
+
+
+def training_partitions(rows: DataFrame, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION
+                        ) -> DataFrame:
+    """Coalesce model rows to at most one partition per ``rows_per_partition``
+    rows and never more than the cluster's default parallelism."""
+    count = rows.count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    target = max(1, min(cores, -(-count // rows_per_partition)))
+    current = rows.rdd.getNumPartitions()
+    return rows.coalesce(target) if target < current else rows
+
+
 def logistic_regression() -> LogisticRegression:
     """Binary logistic regression: intercept, standardised, unregularised."""
     return LogisticRegression(maxIter=100, regParam=0.0, elasticNetParam=0.0, fitIntercept=True,

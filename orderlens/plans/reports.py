@@ -127,3 +127,24 @@ def delivery_delay_distribution(table: DataFrame) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("orders"), _mean_label().alias("positive_share")))
     upto = Window.orderBy("delivery_delay").rowsBetween(Window.unboundedPreceding, 0)
     return per_delay.withColumn("cumulative_orders", F.sum("orders").over(upto).cast("long"))
+
+
+def description_length_review_rates(table: DataFrame, band_width: int = 250) -> DataFrame:
+    """Positive-review share per band of mean product description length.
+
+    Bands are fixed-width (``band_width`` characters, labelled by their lower
+    bound), so the report needs one grouped aggregation and no quantiles.
+    """
+    band = (F.floor(F.col("avg_product_description_length") / band_width) * band_width)
+    return (table.where(F.col("avg_product_description_length").isNotNull())
+            .groupBy(band.cast("int").alias("description_length_band"))
+            .agg(F.count(F.lit(1)).alias("orders"), _mean_label().alias("positive_share"),
+                 F.avg(F.col("is_late_delivery").cast("double")).alias("late_share")))
+
+
+def order_size_review_rates(table: DataFrame) -> DataFrame:
+    """Positive-review share and lateness by number of item rows per order."""
+    return (table.groupBy("order_item_count")
+            .agg(F.count(F.lit(1)).alias("orders"), _mean_label().alias("positive_share"),
+                 F.avg(F.col("is_late_delivery").cast("double")).alias("late_share"),
+                 F.avg(F.col("sum_amount").cast("double")).alias("avg_order_amount")))
