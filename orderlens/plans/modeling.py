@@ -58,11 +58,19 @@ def with_features(table: DataFrame, vocabulary: list[str]) -> DataFrame:
         "complete", ~F.exists("values", lambda v: v.isNull() | F.isnan(v)))
 
 
-def feature_rows(table: DataFrame, vocabulary: list[str], labelled: bool = True
-                 ) -> tuple[DataFrame, DataFrame]:
+def feature_rows(table: DataFrame, vocabulary: list[str], labelled: bool = True,
+                 handle_invalid: str = "skip") -> tuple[DataFrame, DataFrame]:
     """``(rows, left_out)``: model rows with a ``features`` vector, and the
-    order ids left out because a feature is NULL."""
+    order ids left out because a feature is NULL.
+
+    With ``handle_invalid="error"`` any such order raises instead (one
+    counting job over the table).
+    """
     tagged = with_features(table, vocabulary)
+    if handle_invalid == "error":
+        bad = tagged.where(~F.col("complete")).count()
+        if bad:
+            raise ValueError(f"{bad} orders have a NULL feature")
     keep = ["order_id", array_to_vector("values").alias("features")]
     if labelled:
         keep.append(F.col(LABEL).cast("double").alias("label"))

@@ -190,3 +190,14 @@ def test_clean_orders_drop_incomplete_before_parsing(spark):
     assert set(clean) == {"o1", "o3"}
     assert clean["o3"].order_purchase_timestamp is None
     assert basetable.typed_orders(df).count() == 3
+
+
+def test_dominant_category_helper_and_mean_gap(spark):
+    df = spark.createDataFrame([("o", "b"), ("o", "a"), ("o", "b"), ("p", None)],
+                               "order_id string, product_category_name string")
+    got = {r.order_id: r.mode_product_category_name for r in items.dominant_category(df).collect()}
+    assert got == {"o": "b", "p": None}
+    t = dt.datetime
+    gaps = spark.createDataFrame([(t(2021, 1, 1), t(2021, 1, 1, 23)), (t(2021, 1, 1), t(2021, 1, 2)),
+                                  (None, t(2021, 1, 9))], "s timestamp, e timestamp")
+    assert gaps.select(cleaning.mean_day_gap(gaps, "s", "e")).first()[0] == 0

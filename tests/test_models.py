@@ -50,3 +50,13 @@ def test_holdout_predictions_agree_with_probabilities(spark, root):
     probs = {r.order_id: r.prediction for r in jobs.score_holdout_probabilities(spark, root).collect()}
     preds = {r.order_id: r.prediction for r in jobs.predict_holdout_reviews(spark, root).collect()}
     assert probs == preds and len(preds) > 0
+
+
+def test_random_split_is_disjoint_and_complete(spark):
+    rows = spark.range(2000).select(F.col("id").cast("string").alias("order_id"))
+    for method in ("hash", "random"):
+        train, validation = M.split_rows(rows, method=method)
+        a = {r[0] for r in train.collect()}
+        b = {r[0] for r in validation.collect()}
+        assert not a & b and len(a | b) == 2000
+        assert 0.7 < len(a) / 2000 < 0.9
