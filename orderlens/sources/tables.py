@@ -60,7 +60,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     turns that exact text into NULL at read time; the default keeps ``NA``
     as text so that data-quality reports can count it.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    # Spaces around values are data here (payment types carry them).
+    reader = (spark.read.option("header", True).option("mode", "PERMISSIVE")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if null_token is not None:
         reader = reader.option("nullValue", null_token)
     if schema is not None:

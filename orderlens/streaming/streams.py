@@ -169,7 +169,9 @@ def scoring_handler(spark: SparkSession, paths: StreamPaths, model, holdout: Ord
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         K.append_history(batch, paths.history, batch_id)
-        touched = batch.select("order_id").dropDuplicates()
+        # Orders already scored are not scored again.
+        scored = K.read_keyed(spark, paths.table, SCORE_SCHEMA).select("order_id")
+        touched = batch.select("order_id").dropDuplicates().join(scored, "order_id", "left_anti")
         orders = _history_rows(spark, paths, ORDER_SCHEMA).join(touched, "order_id", "left_semi")
         tables = OrderTables(
             orders=orders,

@@ -45,3 +45,15 @@ def test_prediction_csv_round_trip(spark):
     assert _rows(read_predictions(spark, out)) == _rows(df)
     with open(next(p for p in __import__("glob").glob(f"{out}/*.csv"))) as fh:
         assert fh.readline().strip() == "order_id,prediction"
+
+
+def test_csv_extracts_read_like_parquet(spark, data_root):
+    from orderlens.sources.tables import read_table
+    folder = tempfile.mkdtemp(prefix="orderlens-csv-src-")
+    for name in ("customer_orders", "order_payments"):
+        df = read_table(spark, f"{data_root}/sf0.001", name)
+        (df.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(f"{folder}/{name}.csv"))
+        back = read_table(spark, folder, name, fmt="csv")
+        assert back.schema == df.schema
+        assert _rows(back) == _rows(df)
