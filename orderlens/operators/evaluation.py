@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from orderlens.session import checkpointed
+
 # Distinct scores handled by one task when taking running totals.
 SCORES_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 100_000
@@ -76,7 +78,7 @@ def cumulative_counts(per_score: DataFrame) -> DataFrame:
     ``per_score`` is ``(score, pos, neg)`` with one row per score.  It is
     persisted to the checkpoint folder first, since it is read three times.
     """
-    per_score = per_score.checkpoint()
+    per_score = checkpointed(per_score)
     distinct = per_score.count()
     buckets = max(1, min(MAX_BUCKETS, math.ceil(distinct / SCORES_PER_BUCKET)))
     if buckets > 1:
@@ -182,7 +184,7 @@ def binned_counts(scored: DataFrame, score: str = "score", label: str = "label",
     """
     approx = scored.agg(F.approx_count_distinct(F.col(score), 0.01)).first()[0]
     if approx <= max_bins * 1.2:
-        per_score = score_counts(scored, score, label).checkpoint()
+        per_score = checkpointed(score_counts(scored, score, label))
         if per_score.count() <= max_bins:
             return per_score
     points = _binned_points(scored, score, label, max_bins)

@@ -63,3 +63,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder path under the shared folder for one run."""
     stamp = time.strftime("%Y%m%dT%H%M%S")
     return f"{shared_dir(spark)}/orderlens/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def checkpointed(df):
+    """``df`` stored in the shared checkpoint folder, with its lineage cut.
+
+    Reliable checkpoints survive the loss of executors (unlike local ones),
+    so later stages re-read stored data instead of recomputing the plan.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

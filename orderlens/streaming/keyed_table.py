@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.session import checkpointed
+
 BUCKETS = 64
 LIVE = "_live"
 BUCKET = "bucket"
@@ -82,7 +84,7 @@ def merge_keyed(spark: SparkSession, path: str, touched: DataFrame, rows: DataFr
         merged = merged.unionByName(p)
     # The new bucket content is stored before the old one is replaced, so
     # the write never reads the files it overwrites.
-    merged = merged.checkpoint()
+    merged = checkpointed(merged)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
 
@@ -94,7 +96,7 @@ def rewrite_all(spark: SparkSession, path: str, transform) -> None:
     stored = spark.read.parquet(path)
     live = transform(stored.where(F.col(LIVE)))
     markers = stored.where(~F.col(LIVE))
-    merged = live.unionByName(markers.select(*live.columns)).checkpoint()
+    merged = checkpointed(live.unionByName(markers.select(*live.columns)))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
 
