@@ -221,7 +221,10 @@ def top_features(importances: DataFrame, k: int = 20) -> DataFrame:
 
 
 def _tune(estimator, grid: list, param_names: list[str], train: DataFrame, folds: int,
-          seed: int, parallelism: int) -> DataFrame:
+          seed: int, parallelism: int | None) -> list[tuple]:
+    if parallelism is None:
+        # Fits of different grid points run side by side, one per core.
+        parallelism = max(1, min(len(grid), train.sparkSession.sparkContext.defaultParallelism))
     evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC")
     cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
                         numFolds=folds, seed=seed, parallelism=parallelism)
@@ -236,7 +239,7 @@ def _tune(estimator, grid: list, param_names: list[str], train: DataFrame, folds
 
 
 def tune_gbt(train: DataFrame, max_depth=(5, 7), max_iter=(40, 50), step_size=(0.05, 0.1),
-             folds: int = 2, seed: int = SEED, parallelism: int = 4) -> DataFrame:
+             folds: int = 2, seed: int = SEED, parallelism: int | None = None) -> DataFrame:
     """Cross-validated AUC for every grid point, in grid order, best flagged."""
     est = gradient_boosted_trees(seed=seed)
     grid = (ParamGridBuilder().addGrid(est.maxDepth, list(max_depth))
@@ -249,7 +252,7 @@ def tune_gbt(train: DataFrame, max_depth=(5, 7), max_iter=(40, 50), step_size=(0
 
 def tune_forest(train: DataFrame, max_depth=(5, 7, 10), num_trees=(100, 200, 300),
                 max_bins=(32, 64), folds: int = 2, seed: int = SEED,
-                parallelism: int = 4) -> DataFrame:
+                parallelism: int | None = None) -> DataFrame:
     est = random_forest(seed=seed)
     grid = (ParamGridBuilder().addGrid(est.maxDepth, list(max_depth))
             .addGrid(est.numTrees, list(num_trees)).addGrid(est.maxBins, list(max_bins)).build())

@@ -2,64 +2,112 @@
 
 Incremental jobs (streams and increment loads) follow one pattern:
 
-1. The new raw rows of a micro-batch are appended to a history folder as
-   ``batch=<id>``.  Writing the same batch again replaces only that folder,
-   so a replayed batch never doubles rows.
+1. The new raw rows of a micro-batch are appended to a history folder.  A
+   replayed batch may append its rows twice; every job reads the history
+   through its exact-copy deduplication, so that changes nothing.
 2. The keys the batch touches are recomputed from the whole history, with
    the same batch functions the full jobs use.
-3. The result is merged into the keyed table: it is stored partitioned by a
-   hash bucket of the key, and only the buckets holding touched keys are
-   rewritten (dynamic partition overwrite).  Rows of untouched keys in those
-   buckets are carried over; touched keys get their recomputed rows, or
-   none, which deletes them.
-
-Because step 2 reads the history, not the previous output, replaying a
-batch after a failure gives the same table: the merge is idempotent.  Each
-rewritten bucket also keeps one marker row, so a bucket whose keys were all
-deleted is still replaced; readers drop the markers.
+3. The result is merged into the keyed table.  Rows live in hash buckets of
+   the key; a merge writes a new version of every bucket holding a touched
+   key (untouched keys of the bucket are carried over, touched keys get
+   their recomputed rows or none, which deletes them) and then records the
+   new versions in a commit log.  Readers take each bucket's latest
+   committed version, so a failed or replayed merge is never half visible.
+
+Nothing is deleted or overwritten: superseded bucket versions stay on disk
+until the owner of the storage removes them.  (No table format such as
+Delta Lake is assumed to be installed; this is the smallest copy-on-write
+merge that gives the jobs exactly-once results.)
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.session import checkpointed
 
 BUCKETS = 64
-LIVE = "_live"
 BUCKET = "bucket"
+VERSION = "version"
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField(BUCKET, T.IntegerType()),
+    T.StructField(VERSION, T.StringType()),
+])
 
 
 def bucket_of(key: str, buckets: int = BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
 
 
-def append_history(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Store a batch's rows as ``<path>/batch=<id>`` (replacing a replay)."""
-    batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+def append_history(batch: DataFrame, path: str, batch_id) -> None:
+    """Append a batch's rows to the history under ``<path>/batch=<id>``."""
+    batch.write.mode("append").parquet(f"{path}/batch={batch_id}")
 
 
-def read_history(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_history(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Every stored batch of the history, with the declared raw schema."""
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def _commits(path: str) -> str:
+    return f"{path}/_commits"
+
+
+def _data(path: str) -> str:
+    return f"{path}/data"
+
 
+def current_versions(spark: SparkSession, path: str) -> DataFrame:
+    """``(bucket, version)`` of each bucket's latest committed version."""
+    if not exists(spark, _commits(path)):
+        return spark.createDataFrame([], COMMIT_SCHEMA).select(BUCKET, VERSION)
+    log = spark.read.schema(COMMIT_SCHEMA).parquet(_commits(path))
+    latest = log.groupBy(BUCKET).agg(F.max_by(VERSION, "seq").alias(VERSION))
+    return latest
 
-def read_keyed(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The current content of a keyed table (markers removed)."""
-    if not _exists(spark, path):
+
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current content of a keyed table."""
+    names = schema.fieldNames()
+    if not exists(spark, _data(path)):
         return spark.createDataFrame([], schema)
-    stored = spark.read.parquet(path)
-    return stored.where(F.col(LIVE)).select(*[f.name for f in schema.fields])
+    stored = spark.read.parquet(_data(path))
+    # One row per bucket: a bounded broadcast that also prunes partitions.
+    live = F.broadcast(current_versions(spark, path))
+    return stored.join(live, [BUCKET, VERSION], "left_semi").select(*names)
+
+
+def _next_seq(spark: SparkSession, path: str) -> int:
+    if not exists(spark, _commits(path)):
+        return 0
+    top = spark.read.schema(COMMIT_SCHEMA).parquet(_commits(path)).agg(F.max("seq")).first()[0]
+    return (top or 0) + 1
+
+
+def _write_version(spark: SparkSession, path: str, rows: DataFrame, buckets: DataFrame) -> None:
+    """Write ``rows`` (with a bucket column) as a new version of ``buckets``
+    and commit it."""
+    version = uuid.uuid4().hex
+    rows = rows.withColumn(VERSION, F.lit(version))
+    rows.write.mode("append").partitionBy(BUCKET, VERSION).parquet(_data(path))
+    seq = _next_seq(spark, path)
+    (buckets.select(F.lit(seq).cast("long").alias("seq"), F.col(BUCKET).cast("int"),
+                    F.lit(version).alias(VERSION))
+     .write.mode("append").parquet(_commits(path)))
 
 
 def merge_keyed(spark: SparkSession, path: str, touched: DataFrame, rows: DataFrame, key: str,
@@ -68,42 +116,29 @@ def merge_keyed(spark: SparkSession, path: str, touched: DataFrame, rows: DataFr
     some of them: those keys are deleted)."""
     columns = rows.columns
     touched = touched.select(key).dropDuplicates().withColumn(BUCKET, bucket_of(key, buckets))
-    affected = touched.select(BUCKET).dropDuplicates()
-    new_rows = rows.withColumn(BUCKET, bucket_of(key, buckets)).withColumn(LIVE, F.lit(True))
-    parts = [new_rows]
-    if _exists(spark, path):
-        old = spark.read.parquet(path).where(F.col(LIVE))
-        kept = (old.join(affected, BUCKET, "left_semi").join(touched.select(key), key, "left_anti")
-                .select(*columns, BUCKET, LIVE))
-        parts.append(kept)
-    markers = affected.select(*[F.lit(None).cast(rows.schema[c].dataType).alias(c)
-                                for c in columns], BUCKET, F.lit(False).alias(LIVE))
-    parts.append(markers)
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    # The new bucket content is stored before the old one is replaced, so
-    # the write never reads the files it overwrites.
-    merged = checkpointed(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-
-
-def rewrite_all(spark: SparkSession, path: str, transform) -> None:
+    affected = checkpointed(touched.select(BUCKET).dropDuplicates())
+    new_rows = rows.withColumn(BUCKET, bucket_of(key, buckets))
+    if exists(spark, _data(path)):
+        old = read_keyed(spark, path, rows.schema).withColumn(BUCKET, bucket_of(key, buckets))
+        kept = (old.join(F.broadcast(affected), BUCKET, "left_semi")
+                .join(touched.select(key), key, "left_anti"))
+        new_rows = new_rows.unionByName(kept.select(*columns, BUCKET))
+    _write_version(spark, path, new_rows, affected)
+
+
+def rewrite_all(spark: SparkSession, path: str, schema: T.StructType, transform,
+                key: str, buckets: int = BUCKETS) -> None:
     """Apply ``transform`` to every stored row (e.g. to add a new map key)."""
-    if not _exists(spark, path):
+    if not exists(spark, _data(path)):
         return
-    stored = spark.read.parquet(path)
-    live = transform(stored.where(F.col(LIVE)))
-    markers = stored.where(~F.col(LIVE))
-    merged = checkpointed(live.unionByName(markers.select(*live.columns)))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+    current = read_keyed(spark, path, schema)
+    rows = transform(current).withColumn(BUCKET, bucket_of(key, buckets))
+    _write_version(spark, path, rows, current_versions(spark, path).select(BUCKET))
 
 
 def applied(spark: SparkSession, log_path: str) -> set:
-    """Ids recorded in an applied-increments log."""
-    if not _exists(spark, log_path):
+    """Ids recorded in an applied-increments log (one row per increment)."""
+    if not exists(spark, log_path):
         return set()
     return {r[0] for r in spark.read.parquet(log_path).select("increment").collect()}
 
