@@ -44,7 +44,7 @@ def enrich_items(items: DataFrame, products: DataFrame) -> DataFrame:
     split across tasks (see :mod:`orderlens.operators.joins`).
     """
     joined = skew_aware_join(clean_items(items), clean_products(products), "product_id",
-                             how="left", spread_by=ITEM_KEY)
+                             how="left", spread_by=ITEM_KEY, sample_from=items)
     return (joined
             .withColumns({
                 "surface_area": surface_area("product_length_cm", "product_width_cm",

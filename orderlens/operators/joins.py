@@ -49,12 +49,18 @@ def hot_keys(df: DataFrame, key: str, fraction: float = 0.01, min_share: float =
 
 def skew_aware_join(fact: DataFrame, lookup: DataFrame, key: str, how: str = "left",
                     salts: int = 32, broadcast_bytes: int | None = None,
-                    spread_by: list[str] | None = None) -> DataFrame:
-    """Join ``fact`` to ``lookup`` (unique on ``key``) without hot-key tasks."""
+                    spread_by: list[str] | None = None,
+                    sample_from: DataFrame | None = None) -> DataFrame:
+    """Join ``fact`` to ``lookup`` (unique on ``key``) without hot-key tasks.
+
+    ``sample_from`` is where hot keys are looked for (default ``fact``); pass
+    the raw input when ``fact`` is itself the result of a shuffle, so the
+    sample is a cheap scan.
+    """
     cap = broadcast_cap(fact.sparkSession) if broadcast_bytes is None else broadcast_bytes
     if cap > 0 and estimated_bytes(lookup) <= cap:
         return fact.join(F.broadcast(lookup), key, how)
-    hot = hot_keys(fact, key)
+    hot = hot_keys(fact if sample_from is None else sample_from, key)
     if not hot:
         return fact.join(lookup, key, how)
     spread = [F.col(c) for c in (spread_by or [c for c in fact.columns if c != key])]

@@ -75,7 +75,7 @@ def clean_orders(orders: DataFrame) -> DataFrame:
                             ORDER_TIMESTAMPS).select(*ORDER_COLUMNS)
 
 
-def delivery_features() -> dict[str, list]:
+def delivery_features() -> list[dict]:
     """Delivery timing features, as ordered layers of ``withColumns`` maps."""
     return [{
         "delivery_delay": C.delivery_delay("order_delivered_customer_date",
@@ -91,6 +91,7 @@ def delivery_features() -> dict[str, list]:
 
 
 def calendar_features() -> dict:
+    """Calendar parts and flags of the purchase time."""
     ts = "order_purchase_timestamp"
     return {
         "order_hour": C.order_hour(ts),
@@ -104,6 +105,7 @@ def calendar_features() -> dict:
 
 
 def value_features(heavy_threshold_g: int = 10) -> dict:
+    """Instalment and weight flags and per-item weight, area and price."""
     return {
         "high_installments": C.high_installments("max_payment_installments"),
         "heavy_order": C.heavy_order("order_weight", heavy_threshold_g),
@@ -176,9 +178,8 @@ def holdout_base_join(tables: OrderTables, vocabulary: list[str]) -> DataFrame:
 def finish_model_table(base: DataFrame, required: list[str], labelled: bool,
                        heavy_threshold_g: int = 10) -> DataFrame:
     """Filter a base table to usable orders and add the model features."""
-    usable = (base.where(F.lit(True) if not required else
-                         _all_not_null(required))
-              .where(F.col("order_status") != F.lit("canceled")))
+    usable = base.where(_all_not_null(required)) if required else base
+    usable = usable.where(F.col("order_status") != F.lit("canceled"))
     featured = with_order_features(usable, heavy_threshold_g).where(amounts_reconcile())
     columns = list(MODEL_TABLE_COLUMNS)
     if labelled:
@@ -224,7 +225,8 @@ def cleaning_funnel(tables: OrderTables, base: DataFrame, dataset: str) -> DataF
     raw = tables.orders
     counts = [
         ("raw_orders", raw.agg(F.count(F.lit(1)).alias("n"))),
-        ("distinct_orders", distinct_rows(raw, ["order_id"]).agg(F.count(F.lit(1)).alias("n"))),
+        # Rows sharing an order id are copies, so distinct rows are distinct ids.
+        ("distinct_orders", raw.agg(F.count_distinct("order_id").alias("n"))),
         ("complete_orders", clean_orders(raw).agg(F.count(F.lit(1)).alias("n"))),
     ]
     conds = [("joined", F.lit(True)), ("with_product_data",

@@ -85,7 +85,9 @@ def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     names = schema.fieldNames()
     if not exists(spark, _data(path)):
         return spark.createDataFrame([], schema)
-    stored = spark.read.parquet(_data(path))
+    stored_schema = T.StructType(list(schema.fields) + [
+        T.StructField(BUCKET, T.IntegerType()), T.StructField(VERSION, T.StringType())])
+    stored = spark.read.schema(stored_schema).parquet(_data(path))
     # One row per bucket: a bounded broadcast that also prunes partitions.
     live = F.broadcast(current_versions(spark, path))
     return stored.join(live, [BUCKET, VERSION], "left_semi").select(*names)

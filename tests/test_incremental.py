@@ -90,3 +90,19 @@ def test_upsert_equals_full_build(spark, data_root):
     assert stored_maps == full_maps
     assert set(payments.learn_vocabulary(payments.valid_payments(tables.payments))) == set(
         next(iter(full_maps.values())))
+
+
+def test_keyed_table_handles_empty_versions_and_deletes(spark):
+    from orderlens.streaming import keyed_table as K
+    schema = "order_id string, v int"
+    path = tempfile.mkdtemp(prefix="orderlens-keyed-test-") + "/t"
+    keys = spark.createDataFrame([("a",), ("b",)], "order_id string")
+    # First merge: both keys touched, nothing to store.
+    K.merge_keyed(spark, path, keys, spark.createDataFrame([], schema), "order_id", buckets=4)
+    table_schema = spark.createDataFrame([], schema).schema
+    assert K.read_keyed(spark, path, table_schema).count() == 0
+    K.merge_keyed(spark, path, keys, spark.createDataFrame([("a", 1), ("b", 2)], schema),
+                  "order_id", buckets=4)
+    K.merge_keyed(spark, path, keys.where("order_id = 'b'"),
+                  spark.createDataFrame([], schema), "order_id", buckets=4)
+    assert _rows(K.read_keyed(spark, path, table_schema)) == [("a", "1")]
