@@ -33,18 +33,19 @@ def valid_payments(payments: DataFrame) -> DataFrame:
                     "payment_value"))
 
 
-def payment_vocabulary(valid: DataFrame) -> DataFrame:
-    """Distinct non-NULL types with their 0-based slot in byte order."""
+def payment_vocabulary(valid: DataFrame, cap: int = MAX_VOCABULARY) -> DataFrame:
+    """Distinct non-NULL types with their 0-based slot in byte order and usage.
+
+    The slot comes from the capped, collected vocabulary (see
+    :func:`learn_vocabulary`), so no global sort of the types is needed.
+    """
+    vocabulary = learn_vocabulary(valid, cap)
     counts = (valid.where(F.col("payment_type").isNotNull())
               .groupBy("payment_type").agg(F.count(F.lit(1)).alias("payments")))
-    # The vocabulary is small (one row per type), so one ordered window is fine.
-    slot = F.row_number().over(_ordered_by_type()) - 1
-    return counts.select(slot.cast("int").alias("slot"), "payment_type", "payments")
-
-
-def _ordered_by_type():
-    from pyspark.sql.window import Window
-    return Window.orderBy("payment_type")
+    slots = F.array(*[F.lit(t) for t in vocabulary]) if vocabulary else F.array().cast(
+        "array<string>")
+    slot = (F.array_position(slots, F.col("payment_type")) - 1).cast("int")
+    return counts.select(slot.alias("slot"), "payment_type", "payments")
 
 
 def learn_vocabulary(valid: DataFrame, cap: int = MAX_VOCABULARY) -> list[str]:

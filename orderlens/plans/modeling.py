@@ -213,7 +213,11 @@ def feature_importances(model, names: list[str]) -> DataFrame:
 
 
 def top_features(importances: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` highest scores, ties by name; ranked 1..k."""
+    """The ``k`` highest scores, ties by name; ranked 1..k.
+
+    ``importances`` has one row per feature slot (a few dozen), so a single
+    ordered window is bounded.
+    """
     from pyspark.sql.window import Window
     w = Window.orderBy(F.desc("score"), F.asc("name"))
     return (importances.withColumn("rank", F.row_number().over(w))
