@@ -334,17 +334,12 @@ def fit_forest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compare_classifiers(spark: SparkSession, root: str) -> DataFrame:
-    """Validation accuracy and exact AUC of the three classifiers."""
-    from orderlens.operators.evaluation import accuracy, roc_auc
-    frames = []
-    for name, kind in (("logistic_regression", "logistic"), ("random_forest", "forest"),
-                       ("gradient_boosted_trees", "gbt")):
-        scored = _validation_scores(spark, root, kind)
-        acc = accuracy(scored).select("accuracy").scalar()
-        auc = roc_auc(scored, score="probability").select("auc").scalar()
-        frames.append(spark.range(1).select(F.lit(name).alias("model"),
-                                            acc.alias("accuracy"), auc.alias("auc")))
-    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+    """Validation accuracy and exact AUC of the three classifiers, all fitted
+    on the same stored training table and split."""
+    from orderlens.operators.evaluation import compare_models
+    return compare_models({name: _validation_scores(spark, root, kind) for name, kind in (
+        ("logistic_regression", "logistic"), ("random_forest", "forest"),
+        ("gradient_boosted_trees", "gbt"))})
 
 
 def feature_importances(spark: SparkSession, root: str) -> DataFrame:

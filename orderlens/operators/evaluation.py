@@ -217,3 +217,22 @@ def roc_auc_binned(scored: DataFrame, score: str = "score", label: str = "label"
     Exact (equal to :func:`roc_auc`) with at most ``max_bins`` distinct scores.
     """
     return auc_from_cumulative(_small_cumulative(binned_counts(scored, score, label, max_bins)))
+
+
+def compare_models(scored: dict[str, DataFrame], score: str = "probability",
+                   label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """``(model, accuracy, auc)`` for several scored validation tables.
+
+    Each metric is a one-row aggregate used as a scalar subquery, so the
+    comparison is one small DataFrame and nothing is collected.
+    """
+    frames = []
+    for name, df in scored.items():
+        acc = accuracy(df, label, prediction).select("accuracy").scalar()
+        auc = roc_auc(df, score=score, label=label).select("auc").scalar()
+        frames.append(df.sparkSession.range(1).select(
+            F.lit(name).alias("model"), acc.alias("accuracy"), auc.alias("auc")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
