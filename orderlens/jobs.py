@@ -45,10 +45,12 @@ def _memo(spark: SparkSession, root: str, what: str, build):
 
 
 def training(spark: SparkSession, root: str) -> OrderTables:
+    """The five raw training tables under ``root``."""
     return load_training(spark, root)
 
 
 def holdout(spark: SparkSession, root: str) -> OrderTables:
+    """The four raw holdout tables under ``root``."""
     return load_holdout(spark, root)
 
 
@@ -162,21 +164,25 @@ def holdout_base_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_features(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery timing of each complete order: delay against the promise, carrier pickup, customer wait, lateness."""
     orders = B.with_delivery_features(B.clean_orders(training(spark, root).orders))
     return orders.select("order_id", *B.DELIVERY_FEATURES)
 
 
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar features of each complete order's purchase time."""
     orders = B.clean_orders(training(spark, root).orders)
     return orders.select("order_id", *[c.alias(n) for n, c in B.calendar_features().items()])
 
 
 def order_value_features(spark: SparkSession, root: str) -> DataFrame:
+    """Instalment and weight flags and per-item weight, surface area and price per order."""
     base = training_base_join(spark, root)
     return base.select("order_id", *[c.alias(n) for n, c in B.value_features().items()])
 
 
 def incomplete_training_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Complete orders lacking product data, a scored review or a valid payment."""
     return BR.incomplete_training_orders(training_base_join(spark, root))
 
 
@@ -191,23 +197,28 @@ def orders_without_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unanswered_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Usable training orders whose kept review has no answer time."""
     return BR.unanswered_reviews(training_base_join(spark, root))
 
 
 def review_answer_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Mean days from review request to answer over usable orders, and its truncation."""
     return BR.review_answer_gap(training_base_join(spark, root))
 
 
 def impute_review_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Usable orders with missing answer times filled from the mean gap."""
     return BR.impute_review_answers(training_base_join(spark, root))
 
 
 def base_table_audit(spark: SparkSession, root: str) -> DataFrame:
+    """One row per order and no repeated rows in both joined base tables."""
     return (BR.base_table_audit(training_base_join(spark, root), "training")
             .unionByName(BR.base_table_audit(holdout_base_join(spark, root), "holdout")))
 
 
 def base_table_missing_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values per column of the joined training and holdout base tables."""
     frames = [Q.missing_profile(training_base_join(spark, root)).withColumn("dataset",
                                                                               F.lit("training")),
               Q.missing_profile(holdout_base_join(spark, root)).withColumn("dataset",
@@ -268,6 +279,7 @@ def holdout_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Training features in model slot order, one row per (order, slot), with the label."""
     vocab = learned_vocabulary(spark, root)
     table = _stored_training_table(spark, root)
     _, left_out = M.feature_rows(table, vocab)
@@ -276,6 +288,7 @@ def training_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holdout_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Holdout features in the training slot order, one row per (order, slot)."""
     vocab = learned_vocabulary(spark, root)
     table = _stored_holdout_table(spark, root)
     _, left_out = M.feature_rows(table, vocab, labelled=False)
@@ -284,6 +297,7 @@ def holdout_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_validation_split(spark: SparkSession, root: str) -> DataFrame:
+    """The reproducible 80/20 train/validation assignment of every model-table order."""
     return M.train_validation_split(_stored_training_table(spark, root))
 
 
@@ -321,15 +335,18 @@ def _validation_scores(spark: SparkSession, root: str, kind: str) -> DataFrame:
 
 
 def fit_logistic(spark: SparkSession, root: str) -> DataFrame:
+    """Validation scores of logistic regression fitted on the training part."""
     return _validation_scores(spark, root, "logistic")
 
 
 def fit_gbt(spark: SparkSession, root: str) -> DataFrame:
+    """Validation scores of the gradient-boosted trees that also score the holdout."""
     review_model(spark, root)
     return _validation_scores(spark, root, "gbt")
 
 
 def fit_forest(spark: SparkSession, root: str) -> DataFrame:
+    """Validation scores of a random forest fitted on the training part."""
     return _validation_scores(spark, root, "forest")
 
 
@@ -343,20 +360,24 @@ def compare_classifiers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_importances(spark: SparkSession, root: str) -> DataFrame:
+    """Importance of every feature slot in the fitted gradient-boosted model."""
     return M.feature_importances(_fitted(spark, root, "gbt"),
                                  M.slot_names(learned_vocabulary(spark, root)))
 
 
 def top_features(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most important features of the gradient-boosted model, ranked."""
     return M.top_features(feature_importances(spark, root))
 
 
 def tune_gbt(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-validated AUC of gradient-boosted trees over the depth, rounds and step grid."""
     train, _ = _model_rows(spark, root)
     return M.tune_gbt(train)
 
 
 def tune_forest(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-validated AUC of random forests over the depth, trees and bins grid."""
     train, _ = _model_rows(spark, root)
     return M.tune_forest(train)
 
@@ -398,57 +419,68 @@ DUPLICATE_KEY_COLUMNS = {"products": "product_id", "customer_orders": "order_id"
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, standard deviation, min and max of the numeric raw columns."""
     frames = [Q.describe_columns(read_table(spark, root, t), cols, t)
               for t, cols in PROFILED_COLUMNS.items()]
-    return Q._union_all(frames)
+    return Q.union_all(frames)
 
 
 def raw_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return Q._union_all([Q.table_quality(read_table(spark, root, t), t, key)
+    """Rows, repeated rows, repeated keys and missing values for all nine raw tables."""
+    return Q.union_all([Q.table_quality(read_table(spark, root, t), t, key)
                          for t, key in QUALITY_KEYS.items()])
 
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Product, order and review ids that occur on more than one raw row."""
     frames = [Q.duplicate_keys(read_table(spark, root, t).select(F.col(k).alias("key_value")),
                                ["key_value"]).select(F.lit(t).alias("table_name"), "key_value",
                                                      "occurrences")
               for t, k in DUPLICATE_KEY_COLUMNS.items()]
-    return Q._union_all(frames)
+    return Q.union_all(frames)
 
 
 def duplicate_key_sample(spark: SparkSession, root: str) -> DataFrame:
+    """The three smallest repeated keys of each raw table."""
     sample = Q.duplicate_sample(duplicate_keys(spark, root), "table_name", "key_value", 3)
     return sample.select("table_name", F.col("rank").cast("int").alias("rank"), "key_value",
                          "occurrences")
 
 
 def duplicate_item_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Item rows repeated across all columns, with their number of copies."""
     return Q.duplicate_rows(read_table(spark, root, "order_items"))
 
 
 # ------------------------------------------------------------ reports
 
 def late_deliveries_by_label(spark: SparkSession, root: str) -> DataFrame:
+    """Late deliveries per review label."""
     return R.late_deliveries_by_label(_stored_training_table(spark, root))
 
 
 def items_by_label(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered item rows per review label."""
     return R.items_by_label(_stored_training_table(spark, root))
 
 
 def label_business_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, lateness, items and mean delay, wait and description length per label."""
     return R.label_business_summary(_stored_training_table(spark, root))
 
 
 def late_delivery_review_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Positive-review rate of late against on-time orders."""
     return R.late_delivery_review_rates(_stored_training_table(spark, root))
 
 
 def monthly_review_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, positive share, late share and mean delay per purchase month."""
     return R.monthly_review_summary(_stored_training_table(spark, root))
 
 
 def category_review_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The same summary per dominant product category of the order."""
     t = training(spark, root)
     categories = IT.item_rollup(IT.enrich_items(t.items, t.products)).select(
         "order_id", "mode_product_category_name")
@@ -456,15 +488,18 @@ def category_review_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_type_review_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, positive share and mean instalments per payment type."""
     return R.payment_type_review_rates(_stored_training_table(spark, root),
                                        learned_vocabulary(spark, root))
 
 
 def repeat_customer_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of buyers with more than one order."""
     return R.repeat_customer_rate(B.typed_orders(training(spark, root).orders))
 
 
 def delivery_delay_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and positive share per delay in days, with a running count."""
     return R.delivery_delay_distribution(_stored_training_table(spark, root))
 
 

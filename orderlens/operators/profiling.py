@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 
-def _union_all(frames: list[DataFrame]) -> DataFrame:
+def union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -90,7 +90,7 @@ def keys_with_null(df: DataFrame, column: str, keys: list[str]) -> DataFrame:
 
 def stage_counts(stages: list[tuple[str, DataFrame]]) -> DataFrame:
     """Row count after each named stage, as ``(stage, row_count)``."""
-    return _union_all([df.agg(F.count(F.lit(1)).alias("row_count"))
+    return union_all([df.agg(F.count(F.lit(1)).alias("row_count"))
                        .select(F.lit(name).alias("stage"), "row_count")
                        for name, df in stages])
 
