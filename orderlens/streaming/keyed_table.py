@@ -40,6 +40,16 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+def buckets_for(rows: int, rows_per_bucket: int = 1_000_000, least: int = 4,
+                most: int = 4096) -> int:
+    """A bucket count for a table of about ``rows`` rows: a power of two
+    giving each bucket about ``rows_per_bucket`` rows."""
+    n = least
+    while n < most and n * rows_per_bucket < rows:
+        n *= 2
+    return n
+
+
 def bucket_of(key: str, buckets: int = BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
@@ -51,16 +61,38 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def append_history(batch: DataFrame, path: str, batch_id) -> None:
-    """Append a batch's rows to the history under ``<path>/batch=<id>``."""
-    batch.write.mode("append").parquet(f"{path}/batch={batch_id}")
+def append_history(batch: DataFrame, path: str, batch_id, key: str | None = None,
+                   buckets: int = BUCKETS) -> None:
+    """Append a batch's rows to the history under ``<path>/batch=<id>``.
+
+    With ``key`` the rows are also laid out in hash buckets of that key, so
+    later lookups of a few keys read only their buckets.
+    """
+    if key is None:
+        batch.write.mode("append").parquet(f"{path}/batch={batch_id}")
+        return
+    (batch.withColumn(BUCKET, bucket_of(key, buckets)).write.mode("append")
+     .partitionBy(BUCKET).parquet(f"{path}/batch={batch_id}"))
 
 
-def read_history(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Every stored batch of the history, with the declared raw schema."""
+def read_history(spark: SparkSession, path: str, schema: T.StructType,
+                 only_buckets: list[int] | None = None) -> DataFrame:
+    """The stored history with the declared raw schema; ``only_buckets``
+    limits the read to those key buckets (partition pruning)."""
+    names = schema.fieldNames()
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    if only_buckets is None:
+        return spark.read.schema(schema).parquet(path).select(*names)
+    stored_schema = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
+    stored = spark.read.schema(stored_schema).parquet(path)
+    return stored.where(F.col(BUCKET).isin(only_buckets)).select(*names)
+
+
+def buckets_holding(keys: DataFrame, key: str, buckets: int = BUCKETS) -> list[int]:
+    """The distinct buckets of ``keys`` (at most ``buckets`` values)."""
+    return sorted(r[0] for r in keys.select(bucket_of(key, buckets).alias(BUCKET))
+                  .distinct().collect())
 
 
 def _commits(path: str) -> str:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from orderlens.operators import payments as PY
 from orderlens.operators import reviews as RV
 from orderlens.plans import basetable as B
-from orderlens.session import shared_dir
+from orderlens.session import checkpointed, shared_dir
 from orderlens.sources.schemas import ORDER_SCHEMA, PAYMENT_SCHEMA, REVIEW_SCHEMA
 from orderlens.sources.tables import OrderTables
 from orderlens.streaming import keyed_table as K
@@ -44,9 +44,16 @@ class StreamPaths:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
+    @property
+    def history_by_review(self) -> str:
+        return f"{self.root}/history_by_review"
+
 
-def _history_rows(spark: SparkSession, paths: StreamPaths, schema: T.StructType) -> DataFrame:
-    return K.read_history(spark, paths.history, schema).select(*schema.fieldNames())
+def _history_of(spark: SparkSession, path: str, schema: T.StructType, keys: DataFrame,
+                key: str, buckets: int) -> DataFrame:
+    """History rows whose ``key`` is among ``keys``, reading only their buckets."""
+    only = K.buckets_holding(keys, key, buckets)
+    return K.read_history(spark, path, schema, only).join(keys.select(key), key, "left_semi")
 
 
 def _run(spark: SparkSession, source: str, schema: T.StructType, paths: StreamPaths, handler,
@@ -65,16 +72,18 @@ def _run(spark: SparkSession, source: str, schema: T.StructType, paths: StreamPa
 
 def clean_orders_handler(spark: SparkSession, paths: StreamPaths, buckets: int = K.BUCKETS):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        K.append_history(batch, paths.history, batch_id)
-        touched = batch.select("order_id").dropDuplicates()
-        history = _history_rows(spark, paths, ORDER_SCHEMA).join(touched, "order_id", "left_semi")
+        K.append_history(batch, paths.history, batch_id, "order_id", buckets)
+        touched = checkpointed(batch.select("order_id").dropDuplicates())
+        history = _history_of(spark, paths.history, ORDER_SCHEMA, touched, "order_id", buckets)
         K.merge_keyed(spark, paths.table, touched, B.clean_orders(history), "order_id", buckets)
     return handle
 
 
-def stream_clean_orders(spark: SparkSession, source: str, paths: StreamPaths, **kw):
+def stream_clean_orders(spark: SparkSession, source: str, paths: StreamPaths,
+                        buckets: int = K.BUCKETS, **kw):
     """Keep one typed, complete row per order as order rows arrive."""
-    return _run(spark, source, ORDER_SCHEMA, paths, clean_orders_handler(spark, paths), **kw)
+    return _run(spark, source, ORDER_SCHEMA, paths, clean_orders_handler(spark, paths, buckets),
+                **kw)
 
 
 CLEAN_ORDER_COLUMNS = B.ORDER_COLUMNS
@@ -89,27 +98,32 @@ def clean_orders_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def latest_reviews_handler(spark: SparkSession, paths: StreamPaths, buckets: int = K.BUCKETS):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        K.append_history(batch, paths.history, batch_id)
-        history = _history_rows(spark, paths, REVIEW_SCHEMA)
+        # The history is kept twice: bucketed by order and by review id.
+        K.append_history(batch, paths.history, batch_id, "order_id", buckets)
+        K.append_history(batch, paths.history_by_review, batch_id, "review_id", buckets)
         # Orders touched: those in the batch and those sharing a review id
         # with it (a reused id removes the other order's review too).
         batch_ids = batch.select("review_id").dropDuplicates()
-        touched = (batch.select("order_id")
-                   .unionByName(history.join(batch_ids, "review_id", "left_semi")
-                                .select("order_id"))
-                   .dropDuplicates())
-        reviews_of_touched = history.join(touched, "order_id", "left_semi")
-        ids = reviews_of_touched.select("review_id").dropDuplicates()
-        candidates = history.join(ids, "review_id", "left_semi")
+        sharing = _history_of(spark, paths.history_by_review, REVIEW_SCHEMA, batch_ids,
+                              "review_id", buckets)
+        touched = checkpointed(batch.select("order_id").unionByName(sharing.select("order_id"))
+                                 .dropDuplicates())
+        reviews_of_touched = _history_of(spark, paths.history, REVIEW_SCHEMA, touched,
+                                         "order_id", buckets)
+        ids = checkpointed(reviews_of_touched.select("review_id").dropDuplicates())
+        candidates = _history_of(spark, paths.history_by_review, REVIEW_SCHEMA, ids,
+                                 "review_id", buckets)
         unique = RV.unique_review_ids(candidates).join(touched, "order_id", "left_semi")
         K.merge_keyed(spark, paths.table, touched, RV.latest_review_per_order(unique),
                       "order_id", buckets)
     return handle
 
 
-def stream_latest_reviews(spark: SparkSession, source: str, paths: StreamPaths, **kw):
+def stream_latest_reviews(spark: SparkSession, source: str, paths: StreamPaths,
+                          buckets: int = K.BUCKETS, **kw):
     """Keep each order's latest usable review as review rows arrive."""
-    return _run(spark, source, REVIEW_SCHEMA, paths, latest_reviews_handler(spark, paths), **kw)
+    return _run(spark, source, REVIEW_SCHEMA, paths, latest_reviews_handler(spark, paths, buckets),
+                **kw)
 
 
 def latest_reviews_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -140,18 +154,19 @@ def used_type_rollup(valid: DataFrame) -> DataFrame:
 
 def payment_rollup_handler(spark: SparkSession, paths: StreamPaths, buckets: int = K.BUCKETS):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        K.append_history(batch, paths.history, batch_id)
-        touched = batch.select("order_id").dropDuplicates()
-        history = _history_rows(spark, paths, PAYMENT_SCHEMA).join(touched, "order_id",
-                                                                   "left_semi")
+        K.append_history(batch, paths.history, batch_id, "order_id", buckets)
+        touched = checkpointed(batch.select("order_id").dropDuplicates())
+        history = _history_of(spark, paths.history, PAYMENT_SCHEMA, touched, "order_id", buckets)
         rows = used_type_rollup(PY.valid_payments(history))
         K.merge_keyed(spark, paths.table, touched, rows, "order_id", buckets)
     return handle
 
 
-def stream_payment_rollup(spark: SparkSession, source: str, paths: StreamPaths, **kw):
+def stream_payment_rollup(spark: SparkSession, source: str, paths: StreamPaths,
+                          buckets: int = K.BUCKETS, **kw):
     """Keep per-order payment totals current as payment rows arrive."""
-    return _run(spark, source, PAYMENT_SCHEMA, paths, payment_rollup_handler(spark, paths), **kw)
+    return _run(spark, source, PAYMENT_SCHEMA, paths, payment_rollup_handler(spark, paths, buckets),
+                **kw)
 
 
 def payment_rollup_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -168,11 +183,12 @@ def scoring_handler(spark: SparkSession, paths: StreamPaths, model, holdout: Ord
     Items, products and payments are complete tables; only the orders stream.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        K.append_history(batch, paths.history, batch_id)
+        K.append_history(batch, paths.history, batch_id, "order_id", buckets)
         # Orders already scored are not scored again.
         scored = K.read_keyed(spark, paths.table, SCORE_SCHEMA).select("order_id")
-        touched = batch.select("order_id").dropDuplicates().join(scored, "order_id", "left_anti")
-        orders = _history_rows(spark, paths, ORDER_SCHEMA).join(touched, "order_id", "left_semi")
+        touched = checkpointed(batch.select("order_id").dropDuplicates()
+                                 .join(scored, "order_id", "left_anti"))
+        orders = _history_of(spark, paths.history, ORDER_SCHEMA, touched, "order_id", buckets)
         tables = OrderTables(
             orders=orders,
             items=holdout.items.join(touched, "order_id", "left_semi"),
@@ -184,10 +200,10 @@ def scoring_handler(spark: SparkSession, paths: StreamPaths, model, holdout: Ord
 
 
 def stream_score_orders(spark: SparkSession, source: str, paths: StreamPaths, model,
-                        holdout: OrderTables, **kw):
+                        holdout: OrderTables, buckets: int = K.BUCKETS, **kw):
     """Score streamed holdout orders; one output row per scorable order."""
     return _run(spark, source, ORDER_SCHEMA, paths,
-                scoring_handler(spark, paths, model, holdout), **kw)
+                scoring_handler(spark, paths, model, holdout, buckets), **kw)
 
 
 SCORE_SCHEMA = T.StructType([
