@@ -57,3 +57,16 @@ def test_csv_extracts_read_like_parquet(spark, data_root):
         back = read_table(spark, folder, name, fmt="csv")
         assert back.schema == df.schema
         assert _rows(back) == _rows(df)
+
+
+def test_bucket_sizing():
+    from orderlens.streaming.keyed_table import buckets_for
+    assert buckets_for(10) == 4
+    assert buckets_for(10_000_000) == 16
+    assert buckets_for(10 ** 13) == 4096
+
+
+def test_command_line_runner(spark, data_root, capsys):
+    from orderlens.__main__ import main
+    main(["payment_vocabulary", f"{data_root}/sf0.001", "--show", "3"])
+    assert "payment_type" in capsys.readouterr().out
