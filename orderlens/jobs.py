@@ -511,3 +511,21 @@ def description_length_review_rates(spark: SparkSession, root: str) -> DataFrame
 def order_size_review_rates(spark: SparkSession, root: str) -> DataFrame:
     """Positive-review share by number of items in the order."""
     return R.order_size_review_rates(_stored_training_table(spark, root))
+
+
+def gbt_validation_roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    """ROC points of the fitted gradient-boosted model on the validation part,
+    from its positive-class probabilities (the curve behind the model's AUC)."""
+    from orderlens.operators.evaluation import roc_curve
+    return roc_curve(_validation_scores(spark, root, "gbt"), score="probability")
+
+
+def gbt_validation_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Validation orders of the gradient-boosted model by true label and predicted class."""
+    from orderlens.operators.evaluation import confusion_matrix
+    return confusion_matrix(_validation_scores(spark, root, "gbt"))
+
+
+def holdout_prediction_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Scored holdout orders per class predicted by the gradient-boosted model."""
+    return count_predictions(score_holdout_probabilities(spark, root))

@@ -60,3 +60,15 @@ def test_random_split_is_disjoint_and_complete(spark):
         b = {r[0] for r in validation.collect()}
         assert not a & b and len(a | b) == 2000
         assert 0.7 < len(a) / 2000 < 0.9
+
+
+def test_model_reports_are_consistent(spark, root):
+    scored = jobs.fit_gbt(spark, root)
+    cells = jobs.gbt_validation_confusion_matrix(spark, root).collect()
+    assert sum(r.pred_0 + r.pred_1 for r in cells) == scored.count()
+    curve = (jobs.gbt_validation_roc_curve(spark, root).where(F.col("threshold").isNotNull())
+             .orderBy(F.desc("threshold")).collect())
+    assert all(a.fpr <= b.fpr and a.tpr <= b.tpr for a, b in zip(curve, curve[1:]))
+    assert (curve[-1].fpr, curve[-1].tpr) == (1.0, 1.0)
+    counts = jobs.holdout_prediction_counts(spark, root).collect()
+    assert sum(r.orders for r in counts) == jobs.score_holdout_probabilities(spark, root).count()
