@@ -529,3 +529,11 @@ def gbt_validation_confusion_matrix(spark: SparkSession, root: str) -> DataFrame
 def holdout_prediction_counts(spark: SparkSession, root: str) -> DataFrame:
     """Scored holdout orders per class predicted by the gradient-boosted model."""
     return count_predictions(score_holdout_probabilities(spark, root))
+
+
+def review_comment_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per review label, the shares of orders whose review left a title or a message."""
+    unique = RV.unique_review_ids(training(spark, root).reviews)
+    comments = RV.latest_per_key(unique, "order_id", "review_creation_date", "review_id", [
+        "order_id", "review_comment_title", "review_comment_message"])
+    return R.review_comment_rates(_stored_training_table(spark, root), comments)

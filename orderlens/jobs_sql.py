@@ -483,6 +483,18 @@ SELECT order_item_count, count(*) AS orders,
        avg(CAST(is_late_delivery AS DOUBLE)) AS late_share,
        avg(CAST(sum_amount AS DOUBLE)) AS avg_order_amount
 FROM training_table GROUP BY 1"""
+REVIEW_COMMENT_RATES_SQL = WITH_TRAINING_TABLE + r""",
+comments AS (
+  SELECT order_id, review_comment_title, review_comment_message FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id
+                                 ORDER BY review_creation_date DESC NULLS LAST, review_id) AS rn
+    FROM unique_review_ids) WHERE rn = 1)
+SELECT t.review_score_label, count(*) AS orders,
+       avg(CASE WHEN c.review_comment_title IS NOT NULL THEN 1.0 ELSE 0.0 END)::DOUBLE
+         AS title_share,
+       avg(CASE WHEN regexp_matches(c.review_comment_message, '[^ \t\n\r]')
+                THEN 1.0 ELSE 0.0 END)::DOUBLE AS message_share
+FROM training_table t LEFT JOIN comments c USING (order_id) GROUP BY 1"""
 
 # Query name -> reference SQL.
 REFERENCE_SQL = {
@@ -532,4 +544,5 @@ REFERENCE_SQL = {
     "base_table_audit": BASE_TABLE_AUDIT_SQL,
     "description_length_review_rates": DESCRIPTION_LENGTH_REVIEW_RATES_SQL,
     "order_size_review_rates": ORDER_SIZE_REVIEW_RATES_SQL,
+    "review_comment_rates": REVIEW_COMMENT_RATES_SQL,
 }

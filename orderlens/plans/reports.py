@@ -148,3 +148,20 @@ def order_size_review_rates(table: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders"), _mean_label().alias("positive_share"),
                  F.avg(F.col("is_late_delivery").cast("double")).alias("late_share"),
                  F.avg(F.col("sum_amount").cast("double")).alias("avg_order_amount")))
+
+
+def review_comment_rates(table: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per review label: orders, and the shares whose kept review has a title
+    and a non-blank message.
+
+    ``comments`` is ``(order_id, review_comment_title, review_comment_message)``
+    for each order's kept review; blank means only spaces, tabs and line breaks.
+    """
+    tagged = table.select("order_id", LABEL).join(comments, "order_id", "left")
+    has_title = F.col("review_comment_title").isNotNull()
+    has_message = F.coalesce(F.col("review_comment_message").rlike("[^ \t\n\r]"),
+                             F.lit(False))
+    return (tagged.groupBy(LABEL)
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.avg(has_title.cast("double")).alias("title_share"),
+                 F.avg(has_message.cast("double")).alias("message_share")))
