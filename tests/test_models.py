@@ -72,3 +72,16 @@ def test_model_reports_are_consistent(spark, root):
     assert (curve[-1].fpr, curve[-1].tpr) == (1.0, 1.0)
     counts = jobs.holdout_prediction_counts(spark, root).collect()
     assert sum(r.orders for r in counts) == jobs.score_holdout_probabilities(spark, root).count()
+
+
+def test_saved_model_scores_like_the_fitted_one(spark, root):
+    import tempfile
+    model = jobs.review_model(spark, root)
+    folder = tempfile.mkdtemp(prefix="orderlens-model-test-") + "/model"
+    model.save(folder)
+    loaded = M.ReviewModel.load(spark, folder)
+    assert loaded.vocabulary == model.vocabulary
+    table = jobs.holdout_table(spark, root)
+    a = {r.order_id: round(r.probability, 12) for r in model.score(table).collect()}
+    b = {r.order_id: round(r.probability, 12) for r in loaded.score(table).collect()}
+    assert a == b and len(a) > 0
