@@ -14,6 +14,7 @@ from orderlens.sources.schemas import (
 
 
 def test_timestamps_parse_only_exact_layout(spark):
+    # Made-up timestamp texts, malformed on purpose.
     df = spark.createDataFrame([("2021-01-01",), ("2021-01-01 13:00:00.5",),
                                 ("2021-01-01T13:00:00",), ("2021/01/01 13:00:00",),
                                 ("2021-02-30 10:00:00",), ("2021-01-01 13:00:00",), (None,)],
@@ -101,6 +102,7 @@ def test_reused_review_ids_are_removed_before_latest_pick(spark):
 
 
 def test_latest_review_ties_and_missing_dates(spark):
+    # Made-up reviews; "NA" and "bad" are deliberately unusable dates.
     df = _reviews(spark, [("r2", "o", "2021-01-05 00:00:00"), ("r1", "o", "2021-01-05 00:00:00"),
                           ("r0", "o", "NA"), ("r9", "p", "bad"), ("r8", "p", None)])
     latest = {r.order_id: r.review_id
@@ -177,6 +179,7 @@ def test_review_label_threshold(spark):
 
 
 def test_clean_orders_drop_incomplete_before_parsing(spark):
+    # Made-up orders: o2 is undelivered (NA), o3 has a malformed purchase time.
     rows = [("o1", "c", "delivered", "2021-01-01 10:00:00", "2021-01-01 11:00:00",
              "2021-01-02 10:00:00", "2021-01-05 10:00:00", "2021-01-06 00:00:00"),
             ("o1", "c", "delivered", "2021-01-01 10:00:00", "2021-01-01 11:00:00",
