@@ -57,8 +57,9 @@ def prediction_counts(scored: DataFrame, prediction: str = "prediction") -> Data
 def score_counts(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """Positives and negatives per distinct non-NULL score."""
     lab = F.col(label).cast("double")
-    return (scored.where(F.col(score).isNotNull())
-            .groupBy(F.col(score).cast("double").alias("score"))
+    s = F.col(score).cast("double")
+    return (scored.where(s.isNotNull() & ~F.isnan(s))
+            .groupBy(s.alias("score"))
             .agg(F.count_if(lab == 1.0).alias("pos"), F.count_if(lab == 0.0).alias("neg")))
 
 
@@ -159,11 +160,12 @@ def _binned_points(scored: DataFrame, score: str, label: str, max_bins: int) ->
     half = max(1, max_bins // 2)
     probs = [i / half for i in range(1, half)]
     s = F.col(score).cast("double")
-    cut_row = scored.where(s.isNotNull()).agg(
+    scored = scored.where(s.isNotNull() & ~F.isnan(s))
+    cut_row = scored.agg(
         F.percentile_approx(F.when(lab == 1.0, s), probs, 20 * max_bins).alias("p"),
         F.percentile_approx(F.when(lab == 0.0, s), probs, 20 * max_bins).alias("n")).first()
     splits = _split_points((cut_row["p"] or []) + (cut_row["n"] or []))
-    rows = scored.where(s.isNotNull()).select(s.alias("score"), lab.alias("label"))
+    rows = scored.select(s.alias("score"), lab.alias("label"))
     binned = Bucketizer(splits=splits, inputCol="score", outputCol="bin").transform(rows)
     return (binned.groupBy("bin")
             .agg(F.min("score").alias("threshold"),
