@@ -496,6 +496,42 @@ SELECT t.review_score_label, count(*) AS orders,
                 THEN 1.0 ELSE 0.0 END)::DOUBLE AS message_share
 FROM training_table t LEFT JOIN comments c USING (order_id) GROUP BY 1"""
 
+LEADING_SLOTS = ["product_id_count", "product_category_name_count", "sum_amount",
+                 "order_item_count", "avg_product_name_length", "avg_product_description_length",
+                 "order_weight", "order_surface_area", "payment_sequential_count",
+                 "max_payment_installments"]
+TRAILING_SLOTS = ["payment_by_installment", "delivery_delay", "carrier_pickup_speed",
+                  "customer_wait_time", "delivery_performance", "is_late_delivery",
+                  "high_installments", "heavy_order", "order_weekday", "avg_product_weight",
+                  "avg_product_surface_area", "avg_product_price", "order_hour", "is_weekend",
+                  "order_month", "order_quarter", "order_year", "is_end_of_month",
+                  "days_since_start_of_month", "is_holiday_season"]
+
+
+def _vectors(table: str, labelled: bool) -> str:
+    lead = ", ".join(f"CAST(t.{c} AS DOUBLE)" for c in LEADING_SLOTS)
+    trail = ", ".join(f"CAST(t.{c} AS DOUBLE)" for c in TRAILING_SLOTS)
+    lead_names = ", ".join(f"'{c}'" for c in LEADING_SLOTS)
+    trail_names = ", ".join(f"'{c}'" for c in TRAILING_SLOTS)
+    label = ", CAST(review_score_label AS DOUBLE) AS label" if labelled else ""
+    keep_label = ", t.review_score_label" if labelled else ""
+    return f""",
+vocab_list AS (SELECT list(payment_type ORDER BY payment_type) AS types FROM vocab),
+vectors AS (
+  SELECT t.order_id{keep_label},
+         list_concat([{lead}],
+                     list_transform(v.types, lambda x: CAST(t.payment_type_counts[x] AS DOUBLE)),
+                     [{trail}]) AS vals,
+         list_concat([{lead_names}], v.types, [{trail_names}]) AS names
+  FROM {table} t CROSS JOIN vocab_list v)
+SELECT order_id, CAST(unnest(range(len(vals))) AS INTEGER) AS slot,
+       unnest(names) AS feature_name, unnest(vals) AS value{label}
+FROM vectors WHERE list_count(vals) = len(vals)"""
+
+
+TRAINING_FEATURE_VECTORS_SQL = WITH_TRAINING_TABLE + _vectors("training_table", True)
+HOLDOUT_FEATURE_VECTORS_SQL = WITH_HOLDOUT_TABLE + _vectors("holdout_table", False)
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "typed_orders": TYPED_ORDERS_SQL,
@@ -545,4 +581,6 @@ REFERENCE_SQL = {
     "description_length_review_rates": DESCRIPTION_LENGTH_REVIEW_RATES_SQL,
     "order_size_review_rates": ORDER_SIZE_REVIEW_RATES_SQL,
     "review_comment_rates": REVIEW_COMMENT_RATES_SQL,
+    "training_feature_vectors": TRAINING_FEATURE_VECTORS_SQL,
+    "holdout_feature_vectors": HOLDOUT_FEATURE_VECTORS_SQL,
 }
