@@ -7,6 +7,11 @@ the keys it touches are recomputed from the history with the batch
 functions of the full jobs, and the results are merged into the output
 table by key.  The stream's checkpoint records progress; a restarted stream
 resumes from it, and a replayed batch leaves the table as it was.
+
+No watermark is used: a row may arrive arbitrarily late (a repeated order, a
+review id reused months later) and must still change the result, so state
+cannot be dropped by event time.  The history is that state; it is bucketed
+by key so each batch reads only what its keys need.
 """
 
 from __future__ import annotations
