@@ -537,3 +537,11 @@ def review_comment_rates(spark: SparkSession, root: str) -> DataFrame:
     comments = RV.latest_per_key(unique, "order_id", "review_creation_date", "review_id", [
         "order_id", "review_comment_title", "review_comment_message"])
     return R.review_comment_rates(_stored_training_table(spark, root), comments)
+
+
+def repeat_rate_by_first_review(spark: SparkSession, root: str) -> DataFrame:
+    """Repeat-purchase rate of buyers by the label of their first reviewed order."""
+    orders = B.typed_orders(training(spark, root).orders).select(
+        "order_id", "customer_id", "order_purchase_timestamp")
+    return R.repeat_rate_by_first_review(orders, review_labels(spark, root).select(
+        "order_id", "review_score_label"))

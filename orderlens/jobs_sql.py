@@ -531,6 +531,19 @@ FROM vectors WHERE list_count(vals) = len(vals)"""
 
 TRAINING_FEATURE_VECTORS_SQL = WITH_TRAINING_TABLE + _vectors("training_table", True)
 HOLDOUT_FEATURE_VECTORS_SQL = WITH_HOLDOUT_TABLE + _vectors("holdout_table", False)
+REPEAT_RATE_BY_FIRST_REVIEW_SQL = TRAINING_CTES + """,
+labels AS (SELECT order_id, CASE WHEN review_score >= 4 THEN 1 ELSE 0 END AS review_score_label
+           FROM latest_review WHERE review_score IS NOT NULL),
+per_customer AS (
+  SELECT o.customer_id, count(*) AS n,
+         arg_min(l.review_score_label,
+                 (o.order_purchase_timestamp IS NULL, o.order_purchase_timestamp, o.order_id))
+           FILTER (WHERE l.review_score_label IS NOT NULL) AS first_label
+  FROM t_typed_orders o LEFT JOIN labels l USING (order_id) GROUP BY o.customer_id)
+SELECT first_label AS first_review_label, count(*) AS customers,
+       count(*) FILTER (WHERE n >= 2) AS repeat_customers,
+       CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / count(*) AS repeat_share
+FROM per_customer WHERE first_label IS NOT NULL GROUP BY 1"""
 
 # Query name -> reference SQL.
 REFERENCE_SQL = {
@@ -583,4 +596,5 @@ REFERENCE_SQL = {
     "review_comment_rates": REVIEW_COMMENT_RATES_SQL,
     "training_feature_vectors": TRAINING_FEATURE_VECTORS_SQL,
     "holdout_feature_vectors": HOLDOUT_FEATURE_VECTORS_SQL,
+    "repeat_rate_by_first_review": REPEAT_RATE_BY_FIRST_REVIEW_SQL,
 }

@@ -165,3 +165,27 @@ def review_comment_rates(table: DataFrame, comments: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.avg(has_title.cast("double")).alias("title_share"),
                  F.avg(has_message.cast("double")).alias("message_share")))
+
+
+def repeat_rate_by_first_review(orders: DataFrame, labels: DataFrame) -> DataFrame:
+    """Repeat-purchase rate of buyers by the label of their first reviewed order.
+
+    ``orders`` holds one row per order (``order_id``, ``customer_id``,
+    ``order_purchase_timestamp``); ``labels`` holds ``(order_id,
+    review_score_label)``.  A buyer's first reviewed order is the earliest
+    purchase with a label (unknown purchase times last, ties by order id); a
+    repeat buyer has two or more orders of any status.  Both steps are
+    partially aggregated per buyer, so a very active buyer is combined on the
+    map side.
+    """
+    ts = F.col("order_purchase_timestamp")
+    first = F.when(F.col(LABEL).isNotNull(),
+                   F.struct(ts.isNull().alias("late"), ts.alias("ts"), F.col("order_id"),
+                            F.col(LABEL).alias("label")))
+    per_customer = (orders.join(labels, "order_id", "left").groupBy("customer_id")
+                    .agg(F.count(F.lit(1)).alias("n"), F.min(first).alias("first")))
+    return (per_customer.where(F.col("first").isNotNull())
+            .groupBy(F.col("first.label").alias("first_review_label"))
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.count_if(F.col("n") >= 2).alias("repeat_customers"))
+            .withColumn("repeat_share", F.col("repeat_customers") / F.col("customers")))
