@@ -545,3 +545,14 @@ def repeat_rate_by_first_review(spark: SparkSession, root: str) -> DataFrame:
         "order_id", "customer_id", "order_purchase_timestamp")
     return R.repeat_rate_by_first_review(orders, review_labels(spark, root).select(
         "order_id", "review_score_label"))
+
+
+# Probability cut points 0.05, 0.10, ..., 0.95.
+SWEEP_THRESHOLDS = [round(0.05 * i, 2) for i in range(1, 20)]
+
+
+def gbt_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Validation accuracy, precision and recall of the gradient-boosted model
+    at probability cut points 0.05 to 0.95, to see where 0.5 stands."""
+    from orderlens.operators.evaluation import threshold_sweep
+    return threshold_sweep(_validation_scores(spark, root, "gbt"), SWEEP_THRESHOLDS)

@@ -238,3 +238,31 @@ def compare_models(scored: dict[str, DataFrame], score: str = "probability",
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def threshold_sweep(scored: DataFrame, thresholds: list[float], score: str = "probability",
+                    label: str = "label") -> DataFrame:
+    """Accuracy, precision and recall when predicting positive above each
+    threshold, from one pass of conditional counts (no row is repeated per
+    threshold).  Precision is NULL when nothing is predicted positive,
+    recall when there are no positives."""
+    lab = F.col(label).cast("double")
+    s = F.col(score).cast("double")
+    aggs = [F.count(F.lit(1)).alias("rows"), F.count_if(lab == 1.0).alias("positives")]
+    for i, t in enumerate(thresholds):
+        predicted = s > F.lit(t)
+        aggs += [F.count_if(predicted & (lab == 1.0)).alias(f"tp{i}"),
+                 F.count_if(predicted).alias(f"pp{i}"),
+                 F.count_if(~predicted & (lab == 0.0)).alias(f"tn{i}")]
+    rows = F.array(*[F.struct(F.lit(float(t)).alias("threshold"), F.col(f"tp{i}").alias("tp"),
+                              F.col(f"pp{i}").alias("pp"), F.col(f"tn{i}").alias("tn"))
+                     for i, t in enumerate(thresholds)])
+    counts = scored.where(s.isNotNull()).agg(*aggs)
+    per = counts.select("rows", "positives", F.inline(rows))
+    return per.select(
+        "threshold",
+        F.try_divide((F.col("tp") + F.col("tn")).cast("double"), F.col("rows").cast("double"))
+        .alias("accuracy"),
+        F.try_divide(F.col("tp").cast("double"), F.col("pp").cast("double")).alias("precision"),
+        F.try_divide(F.col("tp").cast("double"), F.col("positives").cast("double"))
+        .alias("recall"))

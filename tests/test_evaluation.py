@@ -79,3 +79,20 @@ def test_binned_curve_is_bounded_and_close(spark):
     assert curve.where(F.col("threshold") == lowest).first().tpr == 1.0
     exact = _brute_auc(rows)
     assert abs(E.roc_auc_binned(df, max_bins=200).first().auc - exact) < 0.01
+
+
+def test_threshold_sweep_matches_brute_force(spark):
+    rng = random.Random(11)
+    rows = [(rng.random(), int(rng.random() < 0.4)) for _ in range(500)] + [(None, 1)]
+    df = spark.createDataFrame(rows, "probability double, label int")
+    cuts = [0.1, 0.5, 0.9, 1.0]
+    got = {r.threshold: r for r in E.threshold_sweep(df, cuts).collect()}
+    kept = [(p, y) for p, y in rows if p is not None]
+    for t in cuts:
+        tp = sum(1 for p, y in kept if p > t and y == 1)
+        pp = sum(1 for p, y in kept if p > t)
+        tn = sum(1 for p, y in kept if p <= t and y == 0)
+        pos = sum(y for _, y in kept)
+        assert got[t].accuracy == pytest.approx((tp + tn) / len(kept))
+        assert got[t].recall == pytest.approx(tp / pos)
+        assert (got[t].precision is None) if pp == 0 else got[t].precision == pytest.approx(tp / pp)
