@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.texts import stored, whole_texts
+from orderlens.llm.texts import portions, stored, whole_texts
 from orderlens.llm.tokens import encoder
 
 #: Shares are kept in units of 2**-16 token a sequence.
@@ -135,7 +135,7 @@ def _tokenised(documents: DataFrame, queues: dict[str, int], tokenizer: str, end
 
     def run(batches):
         part, seen = TaskContext.get().partitionId(), [0] * (len(queues) + 1)
-        for batch in batches:
+        for batch in portions(batches):
             queue = [queues.get(s, _COMMON) for s in batch["source"].to_pylist()]
             ids = [x + end for x in encoder(tokenizer).encode(batch["text"].to_pylist())]
             before = []

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.links import components
-from orderlens.llm.texts import run_starts, stored, whole_texts
+from orderlens.llm.texts import portions, run_starts, stored, whole_texts
 
 SEED = 42
 
@@ -45,7 +45,7 @@ def fingerprint(text: bytes, words: int) -> int:
 def fingerprints(documents: DataFrame, words: int) -> DataFrame:
     """doc_id and its fingerprint as a signed 64-bit number."""
     def run(batches):
-        for batch in batches:
+        for batch in portions(batches):
             texts = batch["text"].cast(pa.binary()).to_pylist()
             found = np.array([fingerprint(t, words) for t in texts], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found)], ["doc_id", "fingerprint"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +53,14 @@ def slices(sizes, most: int):
         yield start, len(sizes)
 
 
+def portions(batches, most: int = 8_000_000):
+    """The Arrow batches cut into parts with about ``most`` bytes of text each, one row at least."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()
+        for start, end in slices(sizes, most):
+            yield batch.slice(start, end - start)
+
+
 def run_starts(keys: np.ndarray) -> np.ndarray:
     """Positions at which a new value begins in a sorted array."""
     if not len(keys):

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.texts import stored, whole_texts
+from orderlens.llm.texts import portions, stored, whole_texts
 from orderlens.llm.tokens import encoder
 
 BATCH = 512  # sequences in each record batch, but for a file's last
@@ -82,7 +82,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, *, leng
         part, name = TaskContext.get().partitionId(), uuid.uuid4().hex
         codec, store = None, None
         docs, sizes = [], []
-        for batch in batches:
+        for batch in portions(batches):
             if not batch.num_rows:
                 continue
             if codec is None:

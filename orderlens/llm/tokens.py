@@ -22,8 +22,8 @@ class TextEncoder:
     """Encodes texts with a byte-level BPE tokenizer file.
 
     Special tokens' strings count as ordinary text. Most words of a corpus
-    recur, so each distinct word is encoded once and looked up afterwards;
-    the cache is emptied when it holds ``most`` words.
+    recur, so the first ``most`` distinct words are kept with their ids, and
+    later ones for as long as the texts at hand need them.
     """
 
     def __init__(self, path: str, most: int = 400_000):
@@ -43,10 +43,15 @@ class TextEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4") for x in found]
 
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self.known) > self.most:
-            self.known.clear()
+    def _learn(self, pieces: set[str]) -> set[str]:
+        """Add the ids of new pieces to ``known`` and return those pieces."""
         new = pieces.difference(self.known)
+        # The tokenizer splits letters from the full stops and commas after
+        # them, so a word that ends a clause needs no encoding of its own.
+        ended = {p: base for p in new if p[-1] in ".," and (base := p.rstrip(".,"))[1:].isalpha()
+                 and base[0] == " "}
+        new.difference_update(ended)
+        new.update({x for p, base in ended.items() for x in (base, p[len(base):])}.difference(self.known))
         words = [p for p in new if p[0] in _SPACE and p[-1] not in _SPACE]
         rest = [p for p in new if p[0] not in _SPACE or p[-1] in _SPACE]
         # Encoding a few hundred words as one text costs much less than one by one.
@@ -60,6 +65,9 @@ class TextEncoder:
                 start = end
         for piece, ids in zip(rest, self._direct(rest)):
             self.known[piece] = ids.tobytes()
+        for piece, base in ended.items():
+            self.known[piece] = self.known[base] + self.known[piece[len(base):]]
+        return new | ended.keys()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -67,10 +75,13 @@ class TextEncoder:
         for start, end in slices([len(t) for t in texts], 2_000_000):
             part = texts[start:end]
             pieces = [None if _OTHER_SPACE.search(t) else _PIECE.findall(t) for t in part]
-            self._learn(set().union(*(p for p in pieces if p)))
+            new = self._learn(set().union(*(p for p in pieces if p)))
             known = self.known.__getitem__
             out += [self._direct([t])[0].tobytes() if p is None else b"".join(map(known, p))
                     for t, p in zip(part, pieces)]
+            if len(self.known) > self.most:  # the words met first, hence the common ones, stay
+                for piece in new:
+                    del self.known[piece]
         return out
 
 
