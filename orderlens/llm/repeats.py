@@ -17,7 +17,6 @@ anchor and place.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.texts import Memo, run_starts, slices, whole_texts
+from orderlens.llm.texts import Memo, portions, whole_texts
 
 #: Longest symbol, in words, that a round still joins.
 ROUNDS = (1, 2)
@@ -164,13 +163,11 @@ def _blocks(batches, window: int):
     """Blocks to compare. Of equal ones in a batch only the smallest document's go on;
     the others are known to be repeats."""
     for batch in batches:
-        batch = batch.sort_by("doc_id")
-        texts = batch["text"].cast(pa.binary()).to_pylist()
-        for a, b in slices([len(t) for t in texts], 8_000_000):
-            owner, anchor, distance, first, hashes = anchored(texts[a:b], window)
+        for part in portions([batch.sort_by("doc_id")]):
+            owner, anchor, distance, first, hashes = anchored(part["text"].cast(pa.binary()).to_pylist(), window)
             if not len(owner):
                 continue
-            ids = np.asarray(batch["doc_id"])[a:b][owner]
+            ids = np.asarray(part["doc_id"])[owner]
             seen: dict = {}
             keys = zip(anchor.tolist(), distance.tolist(), hashes)
             known = np.fromiter((seen.setdefault(k, i) < i for k, i in zip(keys, ids.tolist())), bool, len(ids))
@@ -236,7 +233,7 @@ def without_repeats(documents: DataFrame, *, window: int = 50) -> DataFrame:
         F.collect_list(F.struct("first", "n")).alias("runs"))  # at most one run for each word of a document
 
     def run(batches):
-        for batch in batches:
+        for batch in portions(batches):
             totals, gone, kept = [], [], []
             for text, found in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["runs"].to_pylist()):
                 words = text.split()
@@ -257,7 +254,3 @@ def without_repeats(documents: DataFrame, *, window: int = 50) -> DataFrame:
     return whole_texts(documents).join(runs, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
         run, "doc_id bigint, n_words bigint, n_removed bigint, text string")
 
-
-def digest(words: list[str]) -> str:
-    """SHA-256 of words joined by spaces, as lower-case hex digits."""
-    return hashlib.sha256(" ".join(words).encode()).hexdigest()
