@@ -147,6 +147,6 @@ def near_duplicates(documents: DataFrame, *, words: int = 4, bits: int = 4) -> D
 
 
 def keep_one(documents: DataFrame, **options) -> DataFrame:
-    """``documents`` without all but the smallest doc_id of each group."""
-    found = near_duplicates(documents, **options)
-    return documents.join(found.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """``documents`` with only the smallest doc_id of each group; rows without a doc_id stay."""
+    copies = stored(near_duplicates(documents, **options).where("doc_id <> component_id").select("doc_id"), "copies")
+    return documents.join(copies, "doc_id", "left_anti")
