@@ -9,10 +9,9 @@ a fresh folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-import json
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import items as IT
@@ -27,21 +26,29 @@ from orderlens.plans import modeling as M
 from orderlens.plans import reports as R
 from orderlens.session import run_dir
 from orderlens.sources.sinks import read_predictions, write_predictions, write_table
-from orderlens.sources.tables import OrderTables, load_holdout, load_training, read_table
+from orderlens.sources.tables import (
+    OrderTables, load_holdout, load_training, raw_files, read_table,
+)
 
 log = logging.getLogger("orderlens")
 
-# Fitted state shared by the jobs of one application, keyed by
-# (application id, data folder, what).  Model tables are written once and
-# read back, so every model job starts from stored data.
+# Stored tables and fitted models shared by the jobs of one application, by
+# (application id, data folder).  They hold for as long as the raw files do.
 _STATE: dict = {}
 
 
 def _memo(spark: SparkSession, root: str, what: str, build):
-    key = (spark.sparkContext.applicationId, root.rstrip("/"), what)
-    if key not in _STATE:
-        _STATE[key] = build()
-    return _STATE[key]
+    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    files = raw_files(spark, root)
+    known, results = _STATE.get(key, (None, {}))
+    if known != files:
+        for df in results.get("model_rows", ()):
+            df.unpersist()
+        results = {}
+        _STATE[key] = (files, results)
+    if what not in results:
+        results[what] = build()
+    return results[what]
 
 
 def training(spark: SparkSession, root: str) -> OrderTables:
@@ -55,11 +62,16 @@ def holdout(spark: SparkSession, root: str) -> OrderTables:
 
 
 def learned_vocabulary(spark: SparkSession, root: str) -> list[str]:
-    """The payment vocabulary of the training payments (learned once)."""
+    """The payment types that a fitted model has slots for (learned once)."""
     return _memo(spark, root, "vocabulary",
                  lambda: PY.learn_vocabulary(PY.valid_payments(training(spark, root).payments)))
 
 
+def training_types(spark: SparkSession, root: str) -> Column:
+    """The payment types of the training payments, which tables of features are keyed by."""
+    return B.training_vocabulary(training(spark, root))
+
+
 # ------------------------------------------------------------ loading
 
 def typed_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -84,13 +96,13 @@ def unique_review_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_review_per_order(spark: SparkSession, root: str) -> DataFrame:
     """Each order's newest review after reused ids are removed."""
-    return RV.latest_review_per_order(RV.unique_review_ids(training(spark, root).reviews))
+    return RV.latest_reviews(training(spark, root).reviews)
 
 
 def review_labels(spark: SparkSession, root: str) -> DataFrame:
     """Binary positive-review label for orders with a kept, scored review."""
     from orderlens.functions.columns import review_score_label
-    latest = RV.latest_review_per_order(RV.unique_review_ids(training(spark, root).reviews))
+    latest = RV.latest_reviews(training(spark, root).reviews)
     return (latest.where(F.col("review_score").isNotNull())
             .select("order_id", "review_score",
                     review_score_label("review_score").alias("review_score_label")))
@@ -129,7 +141,7 @@ def payment_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 def payment_rollup(spark: SparkSession, root: str) -> DataFrame:
     """One row per order with a valid payment, per-type counts by vocabulary."""
     valid = PY.valid_payments(training(spark, root).payments)
-    return PY.payment_rollup(valid, learned_vocabulary(spark, root))
+    return PY.payment_rollup(valid, PY.payment_types(valid))
 
 
 def unseen_holdout_payment_types(spark: SparkSession, root: str) -> DataFrame:
@@ -155,12 +167,12 @@ def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def training_base_join(spark: SparkSession, root: str) -> DataFrame:
     """Complete training orders with item, payment and latest-review columns."""
-    return B.training_base_join(training(spark, root), learned_vocabulary(spark, root))
+    return B.training_base_join(training(spark, root))
 
 
 def holdout_base_join(spark: SparkSession, root: str) -> DataFrame:
     """Complete holdout orders with rollups keyed by the training vocabulary."""
-    return B.holdout_base_join(holdout(spark, root), learned_vocabulary(spark, root))
+    return B.holdout_base_join(holdout(spark, root), training_types(spark, root))
 
 
 def delivery_features(spark: SparkSession, root: str) -> DataFrame:
@@ -229,7 +241,7 @@ def base_table_missing_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Rows after each cleaning stage of the training and holdout tables."""
-    vocab = learned_vocabulary(spark, root)
+    vocab = training_types(spark, root)
     t, h = training(spark, root), holdout(spark, root)
     return (B.cleaning_funnel(t, B.training_base_join(t, vocab), "training")
             .unionByName(B.cleaning_funnel(h, B.holdout_base_join(h, vocab), "holdout")))
@@ -245,15 +257,13 @@ def _stored_training_table(spark: SparkSession, root: str) -> DataFrame:
     """
     def build():
         t = training(spark, root)
-        vocab = learned_vocabulary(spark, root)
         out = run_dir(spark, "training_table")
         # The joined base table is stored once; the model table and the
         # cleaning counts are both derived from it.
-        base = write_table(B.training_base_join(t, vocab), f"{out}/base_table")
+        base = write_table(B.training_base_join(t), f"{out}/base_table")
         stored = write_table(B.finish_model_table(base, B.TRAINING_REQUIRED, labelled=True),
                              f"{out}/model_table")
-        spark.createDataFrame([(json.dumps(vocab),)], "vocabulary string").write.json(
-            f"{out}/vocabulary")
+        PY.payment_vocabulary(PY.valid_payments(t.payments)).write.parquet(f"{out}/vocabulary")
         B.cleaning_funnel(t, base, "training").write.parquet(f"{out}/cleaning_funnel")
         log.info("training table written to %s", out)
         return stored
@@ -263,7 +273,7 @@ def _stored_training_table(spark: SparkSession, root: str) -> DataFrame:
 def _stored_holdout_table(spark: SparkSession, root: str) -> DataFrame:
     def build():
         out = run_dir(spark, "holdout_table")
-        table = B.holdout_table(holdout(spark, root), learned_vocabulary(spark, root))
+        table = B.holdout_table(holdout(spark, root), training_types(spark, root))
         return write_table(table, f"{out}/model_table")
     return _memo(spark, root, "holdout_table", build)
 
@@ -373,13 +383,13 @@ def top_features(spark: SparkSession, root: str) -> DataFrame:
 def tune_gbt(spark: SparkSession, root: str) -> DataFrame:
     """Cross-validated AUC of gradient-boosted trees over the depth, rounds and step grid."""
     train, _ = _model_rows(spark, root)
-    return M.tune_gbt(train)
+    return M.tune_gbt(train)[0]
 
 
 def tune_forest(spark: SparkSession, root: str) -> DataFrame:
     """Cross-validated AUC of random forests over the depth, trees and bins grid."""
     train, _ = _model_rows(spark, root)
-    return M.tune_forest(train)
+    return M.tune_forest(train)[0]
 
 
 def score_holdout_probabilities(spark: SparkSession, root: str) -> DataFrame:

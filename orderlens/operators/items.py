@@ -82,8 +82,9 @@ def item_rollup(enriched: DataFrame) -> DataFrame:
     the map side instead of landing whole in one task.
     """
     return enriched.groupBy("order_id").agg(
-        F.count_distinct("product_id").alias("product_id_count"),
-        F.count_distinct("product_category_name").alias("product_category_name_count"),
+        F.size(F.collect_set("product_id")).cast("long").alias("product_id_count"),
+        F.size(F.collect_set("product_category_name")).cast("long").alias(
+            "product_category_name_count"),
         F.sum("amount").cast(T.DecimalType(28, 2)).alias("sum_amount"),
         F.count("order_item_id").alias("order_item_count"),
         F.avg("product_name_lenght").alias("avg_product_name_length"),

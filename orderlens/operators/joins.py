@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df`` (from file sizes and pruning)."""
@@ -22,12 +20,8 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def broadcast_cap(spark) -> int:
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        value = int(str(raw).lower().rstrip("b"))
-    except ValueError:
-        value = DEFAULT_BROADCAST_BYTES
-    return value if value > 0 else 0
+    """Spark's broadcast limit in bytes, 0 if broadcasts are off."""
+    return max(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold(), 0)
 
 
 def hot_keys(df: DataFrame, key: str, fraction: float = 0.01, min_share: float = 0.001,

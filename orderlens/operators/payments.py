@@ -12,8 +12,6 @@ from orderlens.functions.columns import (
 from orderlens.operators.cleaning import distinct_rows
 
 PAYMENT_KEY = ["order_id", "payment_sequential"]
-# A vocabulary larger than this is a data error, not a feature set.
-MAX_VOCABULARY = 1000
 
 PAYMENT_ROLLUP_COLUMNS = [
     "order_id", "payment_sequential_count", "max_payment_installments", "sum_payment_value",
@@ -33,64 +31,53 @@ def valid_payments(payments: DataFrame) -> DataFrame:
                     "payment_value"))
 
 
-def payment_vocabulary(valid: DataFrame, cap: int = MAX_VOCABULARY) -> DataFrame:
-    """Distinct non-NULL types with their 0-based slot in byte order and usage.
+def payment_types(valid: DataFrame) -> Column:
+    """All distinct non-NULL types in byte order, as one array.
 
-    The slot comes from the capped, collected vocabulary (see
-    :func:`learn_vocabulary`), so no global sort of the types is needed.
+    It is a scalar subquery, so however many types there are, none of them
+    passes through the driver's Python.
     """
-    vocabulary = learn_vocabulary(valid, cap)
+    return valid.agg(F.array_sort(F.collect_set("payment_type"))).scalar()
+
+
+def payment_vocabulary(valid: DataFrame) -> DataFrame:
+    """Distinct non-NULL types with their 0-based slot in byte order and usage."""
     counts = (valid.where(F.col("payment_type").isNotNull())
               .groupBy("payment_type").agg(F.count(F.lit(1)).alias("payments")))
-    slots = F.array(*[F.lit(t) for t in vocabulary]) if vocabulary else F.array().cast(
-        "array<string>")
-    slot = (F.array_position(slots, F.col("payment_type")) - 1).cast("int")
+    slot = (F.array_position(payment_types(valid), F.col("payment_type")) - 1).cast("int")
     return counts.select(slot.alias("slot"), "payment_type", "payments")
 
 
-def learn_vocabulary(valid: DataFrame, cap: int = MAX_VOCABULARY) -> list[str]:
-    """The sorted vocabulary as a Python list, for building fixed slots.
-
-    Collected once; more than ``cap`` types raises instead of building an
-    unbounded feature row.
-    """
-    types = (valid.where(F.col("payment_type").isNotNull())
-             .select("payment_type").distinct().limit(cap + 1).collect())
-    vocabulary = sorted((r[0] for r in types), key=lambda s: s.encode("utf-8"))
-    if len(vocabulary) > cap:
-        raise ValueError(f"more than {cap} payment types; refusing to build feature slots")
-    return vocabulary
+def learn_vocabulary(valid: DataFrame) -> list[str]:
+    """The sorted types as a Python list: a fitted model's slots need names."""
+    return valid.select(payment_types(valid).alias("types")).limit(1).collect()[0][0] \
+        if not valid.isEmpty() else []
 
 
-def type_counts_map(counts: dict[str, Column]) -> Column:
-    """A ``map<string,bigint>`` from vocabulary type to a count column."""
-    if not counts:
-        return F.create_map().cast(T.MapType(T.StringType(), T.LongType()))
-    pairs = []
-    for name, value in counts.items():
-        pairs += [F.lit(name), value.cast("long")]
-    return F.create_map(*pairs)
-
-
-def payment_rollup(valid: DataFrame, vocabulary: list[str]) -> DataFrame:
+def payment_rollup(valid: DataFrame, vocabulary: list[str] | Column) -> DataFrame:
     """One row per order with at least one valid payment.
 
     ``payment_type_counts`` maps every vocabulary type to the number of the
     order's payments of that type (0 if none); NULL or unknown types count
-    only in the other columns.
+    only in the other columns.  Each order's own types are counted first, so
+    the plan doesn't grow with the vocabulary.
     """
-    typed = {f"_n{i}": F.count_if(F.col("payment_type") == F.lit(t))
-             for i, t in enumerate(vocabulary)}
-    rolled = valid.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("payment_sequential_count"),
-        F.max("payment_installments").alias("max_payment_installments"),
-        F.sum("payment_value").cast(T.DecimalType(28, 2)).alias("sum_payment_value"),
-        *[c.alias(n) for n, c in typed.items()],
-    )
-    counts = {t: F.col(f"_n{i}") for i, t in enumerate(vocabulary)}
-    return rolled.select(
+    per_type = valid.groupBy("order_id", "payment_type").agg(
+        F.count(F.lit(1)).alias("n"), F.max("payment_installments").alias("installments"),
+        F.sum("payment_value").cast(T.DecimalType(28, 2)).alias("value"))
+    used = F.collect_list(F.when(F.col("payment_type").isNotNull(), F.struct("payment_type", "n")))
+    rolled = per_type.groupBy("order_id").agg(
+        F.sum("n").alias("payment_sequential_count"),
+        F.max("installments").alias("max_payment_installments"),
+        F.sum("value").cast(T.DecimalType(28, 2)).alias("sum_payment_value"),
+        F.map_from_entries(used).alias("used"))
+    if isinstance(vocabulary, list):
+        vocabulary = F.array(*[F.lit(t) for t in vocabulary]).cast("array<string>")
+    counts = F.map_from_arrays("types", F.transform(
+        "types", lambda t: F.coalesce(F.try_element_at("used", t), F.lit(0).cast("long"))))
+    return rolled.withColumn("types", vocabulary).select(
         "order_id", "payment_sequential_count", "max_payment_installments",
-        "sum_payment_value", type_counts_map(counts).alias("payment_type_counts"),
+        "sum_payment_value", counts.alias("payment_type_counts"),
         payment_by_installment("max_payment_installments").alias("payment_by_installment"),
     )
 

@@ -39,15 +39,19 @@ def drop_repeated_keys(df: DataFrame, key: str, other: str) -> DataFrame:
     return kept.select("_row.*")
 
 
-def unique_review_ids(reviews: DataFrame) -> DataFrame:
+def unique_review_ids(reviews: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Typed reviews whose id is used by exactly one order.
 
+    ``columns`` limits what is read and shuffled; the texts can be most of a
+    review's bytes.
+
     Works on the raw rows directly: exact copies share their order id, so
     they never make an id look reused, and whichever copy survives is the
     same row.  Typing runs after the shuffle, on the surviving rows.
     """
-    kept = drop_repeated_keys(reviews.select(*REVIEW_COLUMNS), "review_id", "order_id")
-    return parse_timestamps(sentinel_to_null(kept), REVIEW_TIMESTAMPS).select(*REVIEW_COLUMNS)
+    columns = columns or REVIEW_COLUMNS
+    kept = drop_repeated_keys(reviews.select(*columns), "review_id", "order_id")
+    return parse_timestamps(sentinel_to_null(kept), REVIEW_TIMESTAMPS).select(*columns)
 
 
 def latest_per_key(df: DataFrame, key: str, time: str, tiebreak: str,
@@ -67,3 +71,8 @@ def latest_per_key(df: DataFrame, key: str, time: str, tiebreak: str,
 def latest_review_per_order(unique: DataFrame) -> DataFrame:
     return latest_per_key(unique, "order_id", "review_creation_date", "review_id",
                           LATEST_REVIEW_COLUMNS)
+
+
+def latest_reviews(reviews: DataFrame) -> DataFrame:
+    """Each order's newest review from the raw rows, without the review texts."""
+    return latest_review_per_order(unique_review_ids(reviews, LATEST_REVIEW_COLUMNS))

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import columns as C
@@ -23,8 +23,8 @@ from orderlens.operators.cleaning import (
     amounts_reconcile, distinct_rows, drop_incomplete, parse_timestamps, sentinel_to_null,
 )
 from orderlens.operators.items import enrich_items, item_rollup
-from orderlens.operators.payments import learn_vocabulary, payment_rollup, valid_payments
-from orderlens.operators.reviews import latest_review_per_order, unique_review_ids
+from orderlens.operators.payments import payment_rollup, payment_types, valid_payments
+from orderlens.operators.reviews import latest_reviews
 from orderlens.sources.schemas import ORDER_TIMESTAMPS
 from orderlens.sources.tables import OrderTables
 
@@ -138,11 +138,11 @@ class BaseParts:
     reviews: DataFrame | None
 
 
-def base_parts(tables: OrderTables, vocabulary: list[str]) -> BaseParts:
+def base_parts(tables: OrderTables, vocabulary: list[str] | Column) -> BaseParts:
     valid = valid_payments(tables.payments)
     reviews = None
     if tables.reviews is not None:
-        reviews = latest_review_per_order(unique_review_ids(tables.reviews))
+        reviews = latest_reviews(tables.reviews)
     return BaseParts(
         orders=clean_orders(tables.orders),
         items=item_rollup(enrich_items(tables.items, tables.products)),
@@ -160,17 +160,17 @@ def base_join(parts: BaseParts) -> DataFrame:
     return out
 
 
-def training_vocabulary(tables: OrderTables) -> list[str]:
-    """The payment vocabulary learned from a dataset's payments."""
-    return learn_vocabulary(valid_payments(tables.payments))
+def training_vocabulary(tables: OrderTables) -> Column:
+    """The payment types in a dataset's payments, as one sorted array."""
+    return payment_types(valid_payments(tables.payments))
 
 
-def training_base_join(tables: OrderTables, vocabulary: list[str] | None = None) -> DataFrame:
+def training_base_join(tables: OrderTables, vocabulary: list[str] | Column | None = None) -> DataFrame:
     vocabulary = training_vocabulary(tables) if vocabulary is None else vocabulary
     return base_join(base_parts(tables, vocabulary))
 
 
-def holdout_base_join(tables: OrderTables, vocabulary: list[str]) -> DataFrame:
+def holdout_base_join(tables: OrderTables, vocabulary: list[str] | Column) -> DataFrame:
     """Holdout orders joined to their rollups, keyed by the training vocabulary."""
     return base_join(base_parts(tables.with_tables(reviews=None), vocabulary))
 
@@ -196,14 +196,14 @@ def _all_not_null(columns: list[str]):
     return cond
 
 
-def training_table(tables: OrderTables, vocabulary: list[str] | None = None,
+def training_table(tables: OrderTables, vocabulary: list[str] | Column | None = None,
                    heavy_threshold_g: int = 10) -> DataFrame:
     """The labelled model table: one cleaned, complete, reconciled row per order."""
     return finish_model_table(training_base_join(tables, vocabulary), TRAINING_REQUIRED,
                               labelled=True, heavy_threshold_g=heavy_threshold_g)
 
 
-def holdout_table(tables: OrderTables, vocabulary: list[str],
+def holdout_table(tables: OrderTables, vocabulary: list[str] | Column,
                   heavy_threshold_g: int = 10) -> DataFrame:
     """Unlabelled feature rows aligned with the training table."""
     return finish_model_table(holdout_base_join(tables, vocabulary), HOLDOUT_REQUIRED,

@@ -104,11 +104,11 @@ def split_bucket(order_id: str = "order_id", seed: int = SEED) -> F.Column:
 def train_validation_split(table: DataFrame, seed: int = SEED,
                            train_share: float = TRAIN_SHARE) -> DataFrame:
     """``(order_id, bucket, split)``: a reproducible, partition-independent
-    split by key hash; ``train`` when the bucket is below ``train_share * 2^32``."""
+    split by key hash; ``train`` when the bucket is at most ``train_share * 2^32``."""
     cut = int(train_share * 2 ** 32)
     bucket = split_bucket(seed=seed)
     return table.select("order_id", bucket.alias("bucket")).withColumn(
-        "split", F.when(F.col("bucket") < F.lit(cut), F.lit("train")).otherwise(F.lit("validation")))
+        "split", F.when(F.col("bucket") <= F.lit(cut), F.lit("train")).otherwise(F.lit("validation")))
 
 
 def split_rows(rows: DataFrame, seed: int = SEED, train_share: float = TRAIN_SHARE,
@@ -122,7 +122,7 @@ def split_rows(rows: DataFrame, seed: int = SEED, train_share: float = TRAIN_SHA
     if method == "random":
         train, validation = rows.randomSplit([train_share, 1 - train_share], seed=seed)
         return train, validation
-    is_train = split_bucket(seed=seed) < F.lit(int(train_share * 2 ** 32))
+    is_train = split_bucket(seed=seed) <= F.lit(int(train_share * 2 ** 32))
     return rows.where(is_train), rows.where(~is_train)
 
 
@@ -133,11 +133,8 @@ ROWS_PER_TRAINING_PARTITION = 20_000
 
 def training_partitions(rows: DataFrame, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION
                         ) -> DataFrame:
-    """Coalesce model rows to at most one partition per ``rows_per_partition``
-    rows and never more than the cluster's default parallelism."""
-    count = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    target = max(1, min(cores, -(-count // rows_per_partition)))
+    """Merge small partitions, down to one for each ``rows_per_partition`` rows."""
+    target = max(1, -(-rows.count() // rows_per_partition))
     current = rows.rdd.getNumPartitions()
     return rows.coalesce(target) if target < current else rows
 
@@ -225,10 +222,7 @@ def top_features(importances: DataFrame, k: int = 20) -> DataFrame:
 
 
 def _tune(estimator, grid: list, param_names: list[str], train: DataFrame, folds: int,
-          seed: int, parallelism: int | None) -> list[tuple]:
-    if parallelism is None:
-        # Fits of different grid points run side by side, one per core.
-        parallelism = max(1, min(len(grid), train.sparkSession.sparkContext.defaultParallelism))
+          seed: int, parallelism: int) -> tuple[list[tuple], object]:
     evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC")
     cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
                         numFolds=folds, seed=seed, parallelism=parallelism)
@@ -239,28 +233,32 @@ def _tune(estimator, grid: list, param_names: list[str], train: DataFrame, folds
     for i, pm in enumerate(grid):
         values = {p.name: v for p, v in pm.items()}
         rows.append((*[values[n] for n in param_names], float(metrics[i]), int(i == best)))
-    return rows
+    return rows, fitted.bestModel
 
 
 def tune_gbt(train: DataFrame, max_depth=(5, 7), max_iter=(40, 50), step_size=(0.05, 0.1),
-             folds: int = 2, seed: int = SEED, parallelism: int | None = None) -> DataFrame:
-    """Cross-validated AUC for every grid point, in grid order, best flagged."""
+             folds: int = 2, seed: int = SEED, parallelism: int = 2) -> tuple[DataFrame, object]:
+    """Cross-validated AUC for every grid point, in grid order, best flagged, and the best model.
+
+    Each of the ``parallelism`` fits that run at once holds a copy of the training data.
+    """
     est = gradient_boosted_trees(seed=seed)
     grid = (ParamGridBuilder().addGrid(est.maxDepth, list(max_depth))
             .addGrid(est.maxIter, list(max_iter)).addGrid(est.stepSize, list(step_size)).build())
-    rows = _tune(est, grid, ["maxDepth", "maxIter", "stepSize"], train, folds, seed, parallelism)
+    rows, best = _tune(est, grid, ["maxDepth", "maxIter", "stepSize"], train, folds, seed, parallelism)
     return train.sparkSession.createDataFrame(
         [(int(a), int(b), float(c), m, f) for a, b, c, m, f in rows],
-        "max_depth int, max_iter int, step_size double, mean_auc double, is_best int")
+        "max_depth int, max_iter int, step_size double, mean_auc double, is_best int"), best
 
 
 def tune_forest(train: DataFrame, max_depth=(5, 7, 10), num_trees=(100, 200, 300),
                 max_bins=(32, 64), folds: int = 2, seed: int = SEED,
-                parallelism: int | None = None) -> DataFrame:
+                parallelism: int = 2) -> tuple[DataFrame, object]:
+    """As :func:`tune_gbt`, for random forests."""
     est = random_forest(seed=seed)
     grid = (ParamGridBuilder().addGrid(est.maxDepth, list(max_depth))
             .addGrid(est.numTrees, list(num_trees)).addGrid(est.maxBins, list(max_bins)).build())
-    rows = _tune(est, grid, ["maxDepth", "numTrees", "maxBins"], train, folds, seed, parallelism)
+    rows, best = _tune(est, grid, ["maxDepth", "numTrees", "maxBins"], train, folds, seed, parallelism)
     return train.sparkSession.createDataFrame(
         [(int(a), int(b), int(c), m, f) for a, b, c, m, f in rows],
-        "max_depth int, num_trees int, max_bins int, mean_auc double, is_best int")
+        "max_depth int, num_trees int, max_bins int, mean_auc double, is_best int"), best
