@@ -167,8 +167,8 @@ def _calibrate(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def fit(documents: DataFrame, labels: DataFrame, *, texts: int = 4000, words: int = 12_000,
-        landmarks: int = 300) -> ToxicityModel:
+def fit(documents: DataFrame, labels: DataFrame, *, texts: int = 4000, words: int = 20_000,
+        landmarks: int = 400) -> ToxicityModel:
     """Train on texts that ``labels`` (doc_id, toxic 0 or 1) marks.
 
     At most ``texts`` texts of either kind are drawn, by a hash of doc_id, and
