@@ -22,6 +22,7 @@ from orderlens.operators.cleaning import amounts_reconcile
 from orderlens.operators.evaluation import prediction_counts as count_predictions
 from orderlens.plans import base_reports as BR
 from orderlens.plans import basetable as B
+from orderlens.plans import drift, open_orders
 from orderlens.plans import modeling as M
 from orderlens.plans import reports as R
 from orderlens.session import run_dir
@@ -122,6 +123,11 @@ def orphan_items(spark: SparkSession, root: str) -> DataFrame:
     return IT.orphan_items(t.items, t.products)
 
 
+def bundle_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Products bought together, with how much more often than by chance."""
+    return IT.bundle_candidates(training(spark, root).items)
+
+
 def item_rollup(spark: SparkSession, root: str) -> DataFrame:
     """One row per order from its enriched items."""
     t = training(spark, root)
@@ -195,7 +201,7 @@ def order_value_features(spark: SparkSession, root: str) -> DataFrame:
 
 def incomplete_training_orders(spark: SparkSession, root: str) -> DataFrame:
     """Complete orders lacking product data, a scored review or a valid payment."""
-    return BR.incomplete_training_orders(training_base_join(spark, root))
+    return BR.incomplete_training_orders(_stored_training_base(spark, root))
 
 
 def orders_without_items(spark: SparkSession, root: str) -> DataFrame:
@@ -210,23 +216,23 @@ def orders_without_items(spark: SparkSession, root: str) -> DataFrame:
 
 def unanswered_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Usable training orders whose kept review has no answer time."""
-    return BR.unanswered_reviews(training_base_join(spark, root))
+    return BR.unanswered_reviews(_stored_training_base(spark, root))
 
 
 def review_answer_gap(spark: SparkSession, root: str) -> DataFrame:
     """Mean days from review request to answer over usable orders, and its truncation."""
-    return BR.review_answer_gap(training_base_join(spark, root))
+    return BR.review_answer_gap(_stored_training_base(spark, root))
 
 
 def impute_review_answers(spark: SparkSession, root: str) -> DataFrame:
     """Usable orders with missing answer times filled from the mean gap."""
-    return BR.impute_review_answers(training_base_join(spark, root))
+    return BR.impute_review_answers(_stored_training_base(spark, root))
 
 
 def base_table_audit(spark: SparkSession, root: str) -> DataFrame:
-    """One row per order and no repeated rows in both joined base tables."""
-    return (BR.base_table_audit(training_base_join(spark, root), "training")
-            .unionByName(BR.base_table_audit(holdout_base_join(spark, root), "holdout")))
+    """One row per order and no repeated rows in both joined base tables, as they are stored."""
+    return (BR.base_table_audit(_stored_training_base(spark, root), "training")
+            .unionByName(BR.base_table_audit(_stored_holdout_base(spark, root), "holdout")))
 
 
 def base_table_missing_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -249,6 +255,17 @@ def cleaning_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ model tables
 
+def _stored_training_base(spark: SparkSession, root: str) -> DataFrame:
+    """The joined training base table, written once and read by every job that starts from it."""
+    return _memo(spark, root, "training_base", lambda: write_table(
+        B.training_base_join(training(spark, root)), run_dir(spark, "training_base")))
+
+
+def _stored_holdout_base(spark: SparkSession, root: str) -> DataFrame:
+    return _memo(spark, root, "holdout_base", lambda: write_table(
+        B.holdout_base_join(holdout(spark, root), training_types(spark, root)), run_dir(spark, "holdout_base")))
+
+
 def _stored_training_table(spark: SparkSession, root: str) -> DataFrame:
     """Build, write and read back the training model table (once per app).
 
@@ -258,9 +275,7 @@ def _stored_training_table(spark: SparkSession, root: str) -> DataFrame:
     def build():
         t = training(spark, root)
         out = run_dir(spark, "training_table")
-        # The joined base table is stored once; the model table and the
-        # cleaning counts are both derived from it.
-        base = write_table(B.training_base_join(t), f"{out}/base_table")
+        base = _stored_training_base(spark, root)
         stored = write_table(B.finish_model_table(base, B.TRAINING_REQUIRED, labelled=True),
                              f"{out}/model_table")
         PY.payment_vocabulary(PY.valid_payments(t.payments)).write.parquet(f"{out}/vocabulary")
@@ -271,11 +286,9 @@ def _stored_training_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stored_holdout_table(spark: SparkSession, root: str) -> DataFrame:
-    def build():
-        out = run_dir(spark, "holdout_table")
-        table = B.holdout_table(holdout(spark, root), training_types(spark, root))
-        return write_table(table, f"{out}/model_table")
-    return _memo(spark, root, "holdout_table", build)
+    return _memo(spark, root, "holdout_table", lambda: write_table(
+        B.finish_model_table(_stored_holdout_base(spark, root), B.HOLDOUT_REQUIRED, labelled=False),
+        f"{run_dir(spark, 'holdout_table')}/model_table"))
 
 
 def training_table(spark: SparkSession, root: str) -> DataFrame:
@@ -397,6 +410,19 @@ def score_holdout_probabilities(spark: SparkSession, root: str) -> DataFrame:
     return review_model(spark, root).score(_stored_holdout_table(spark, root))
 
 
+def score_open_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Positive-review probability of holdout orders under way, by a model that needs no delivery date."""
+    return open_orders.score_open_orders(_stored_training_table(spark, root), holdout(spark, root),
+                                         learned_vocabulary(spark, root))
+
+
+def holdout_feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each feature's distribution in the holdout orders is from that in the training orders."""
+    vocab = learned_vocabulary(spark, root)
+    return drift.feature_drift(M.feature_vectors_long(_stored_training_table(spark, root), vocab),
+                               M.feature_vectors_long(_stored_holdout_table(spark, root), vocab, labelled=False))
+
+
 def predict_holdout_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Predicted review class of every scorable holdout order, also written
     as CSV (``order_id,prediction``) with the per-class counts beside it."""
@@ -435,6 +461,11 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
     return Q.union_all(frames)
 
 
+def table_contents(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, NULLs, distinct values and characters of every raw column, to compare an import with its source."""
+    return Q.union_all([Q.column_contents(read_table(spark, root, t), t) for t in QUALITY_KEYS])
+
+
 def raw_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows, repeated rows, repeated keys and missing values for all nine raw tables."""
     return Q.union_all([Q.table_quality(read_table(spark, root, t), t, key)
@@ -489,12 +520,18 @@ def monthly_review_summary(spark: SparkSession, root: str) -> DataFrame:
     return R.monthly_review_summary(_stored_training_table(spark, root))
 
 
+def _order_categories(spark: SparkSession, root: str) -> DataFrame:
+    return _stored_training_base(spark, root).select("order_id", "mode_product_category_name")
+
+
 def category_review_summary(spark: SparkSession, root: str) -> DataFrame:
     """The same summary per dominant product category of the order."""
-    t = training(spark, root)
-    categories = IT.item_rollup(IT.enrich_items(t.items, t.products)).select(
-        "order_id", "mode_product_category_name")
-    return R.category_review_summary(_stored_training_table(spark, root), categories)
+    return R.category_review_summary(_stored_training_table(spark, root), _order_categories(spark, root))
+
+
+def category_delay_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Late deliveries and mean delay per dominant product category and purchase quarter."""
+    return R.category_delay_trend(_stored_training_table(spark, root), _order_categories(spark, root))
 
 
 def payment_type_review_rates(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,8 @@ day differences, and needs explicit truncation where Spark casts.
 
 from __future__ import annotations
 
+from orderlens.sources.schemas import TABLE_SCHEMAS
+
 TS_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
@@ -345,6 +347,18 @@ SELECT order_year, order_month, {_SUMMARY} FROM training_table GROUP BY 1, 2"""
 CATEGORY_REVIEW_SUMMARY_SQL = WITH_TRAINING_TABLE + f"""
 SELECT i.mode_product_category_name AS category, {_SUMMARY}
 FROM training_table t LEFT JOIN t_item_rollup i USING (order_id) GROUP BY 1"""
+CATEGORY_DELAY_TREND_SQL = WITH_TRAINING_TABLE + """
+SELECT i.mode_product_category_name AS category, order_year, order_quarter, count(*) AS orders,
+       avg(CAST(is_late_delivery AS DOUBLE)) AS late_share, avg(CAST(delivery_delay AS DOUBLE)) AS avg_delivery_delay
+FROM training_table t LEFT JOIN t_item_rollup i USING (order_id) GROUP BY 1, 2, 3"""
+BUNDLE_CANDIDATES_SQL = """
+WITH held AS (SELECT DISTINCT order_id, product_id FROM order_items),
+  sold AS (SELECT product_id, count(*) AS orders FROM held GROUP BY 1),
+  pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+            FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, orders_together, a.orders AS orders_a, b.orders AS orders_b,
+       orders_together::DOUBLE * (SELECT count(DISTINCT order_id) FROM held) / (a.orders::DOUBLE * b.orders) AS lift
+FROM pairs JOIN sold a ON a.product_id = product_a JOIN sold b ON b.product_id = product_b"""
 PAYMENT_TYPE_REVIEW_RATES_SQL = WITH_TRAINING_TABLE + """
 SELECT v.payment_type, count(t.order_id) AS orders,
        avg(CAST(t.review_score_label AS DOUBLE)) AS positive_share,
@@ -546,6 +560,26 @@ SELECT first_label AS first_review_label, count(*) AS customers,
 FROM per_customer WHERE first_label IS NOT NULL GROUP BY 1"""
 
 # Query name -> reference SQL.
+HOLDOUT_FEATURE_DRIFT_SQL = f"""
+WITH t AS ({TRAINING_FEATURE_VECTORS_SQL}), h AS ({HOLDOUT_FEATURE_VECTORS_SQL}),
+  sides AS (SELECT slot, value, 1 AS t, 0 AS h FROM t UNION ALL SELECT slot, value, 0, 1 FROM h),
+  counts AS (SELECT slot, value, sum(t) AS t, sum(h) AS h FROM sides GROUP BY 1, 2),
+  shares AS (SELECT slot, sum(t) OVER upto / nullif(sum(t) OVER slots, 0)
+                    - sum(h) OVER upto / nullif(sum(h) OVER slots, 0) AS apart FROM counts
+             WINDOW upto AS (PARTITION BY slot ORDER BY value), slots AS (PARTITION BY slot))
+SELECT slot, feature_name, count(*) AS training_orders,
+       (SELECT count(*) FROM h WHERE h.slot = t.slot) AS holdout_orders, avg(value) AS training_mean,
+       (SELECT avg(value) FROM h WHERE h.slot = t.slot) AS holdout_mean,
+       (SELECT max(abs(apart)) FROM shares s WHERE s.slot = t.slot) AS ks_distance
+FROM t GROUP BY slot, feature_name"""
+
+TABLE_CONTENTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS table_name, '{c.name}' AS column_name, count(*) AS rows,
+  count(*) - count(nullif({c.name}::VARCHAR, 'NA')) AS null_count,
+  count(DISTINCT nullif({c.name}::VARCHAR, 'NA')) AS distinct_values,
+  {f"coalesce(sum(length(nullif({c.name}, 'NA'))), 0)::BIGINT" if c.dataType.typeName() == "string" else "NULL"} AS characters
+FROM {name}""" for name, schema in TABLE_SCHEMAS.items() for c in schema)
+
 REFERENCE_SQL = {
     "typed_orders": TYPED_ORDERS_SQL,
     "clean_orders": CLEAN_ORDERS_SQL,
@@ -580,6 +614,10 @@ REFERENCE_SQL = {
     "late_delivery_review_rates": LATE_DELIVERY_REVIEW_RATES_SQL,
     "monthly_review_summary": MONTHLY_REVIEW_SUMMARY_SQL,
     "category_review_summary": CATEGORY_REVIEW_SUMMARY_SQL,
+    "category_delay_trend": CATEGORY_DELAY_TREND_SQL,
+    "bundle_candidates": BUNDLE_CANDIDATES_SQL,
+    "table_contents": TABLE_CONTENTS_SQL,
+    "holdout_feature_drift": HOLDOUT_FEATURE_DRIFT_SQL,
     "payment_type_review_rates": PAYMENT_TYPE_REVIEW_RATES_SQL,
     "repeat_customer_rate": REPEAT_CUSTOMER_RATE_SQL,
     "delivery_delay_distribution": DELIVERY_DELAY_DISTRIBUTION_SQL,

@@ -5,10 +5,8 @@ positive) and, for thresholded metrics, a ``prediction`` (0.0/1.0).
 
 The exact ROC curve needs running totals over scores in descending order.
 A global ``Window.orderBy`` would put every row in one task, so the curve
-is built from the distinct scores instead: scores are cut into ordered
-buckets at approximate quantiles, running totals are taken inside each
-bucket, and each bucket adds the totals of all higher buckets (a table of
-at most a few thousand rows, broadcast back).  The approximate ("binned")
+is built from the distinct scores in ranges (see :mod:`orderlens.operators.running`).
+The approximate ("binned")
 curve needs no sort at all: it bins rows at per-class score quantiles and
 reads exact rates at each bin's lowest score.
 """
@@ -22,11 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from orderlens.operators.running import running_totals
 from orderlens.session import checkpointed
 
-# Distinct scores handled by one task when taking running totals.
-SCORES_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 100_000
 MAX_BINS = 1000
 
 
@@ -76,32 +72,9 @@ def _split_points(values: list[float]) -> list[float]:
 def cumulative_counts(per_score: DataFrame) -> DataFrame:
     """For each distinct score: positives and negatives at or above it.
 
-    ``per_score`` is ``(score, pos, neg)`` with one row per score.  It is
-    persisted to the checkpoint folder first, since it is read three times.
+    ``per_score`` is ``(score, pos, neg)`` with one row per score.
     """
-    per_score = checkpointed(per_score)
-    distinct = per_score.count()
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(distinct / SCORES_PER_BUCKET)))
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = per_score.agg(F.percentile_approx("score", probs, 10 * buckets)).first()[0]
-        splits = _split_points(cuts)
-        bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="bucket").transform(per_score)
-    else:
-        bucketed = per_score.withColumn("bucket", F.lit(0.0))
-    totals = bucketed.groupBy("bucket").agg(F.sum("pos").alias("b_pos"), F.sum("neg").alias("b_neg"))
-    # Totals of all higher buckets; at most MAX_BUCKETS rows, so one ordered
-    # window and a broadcast join back are bounded.
-    higher = Window.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("bucket",
-                            F.coalesce(F.sum("b_pos").over(higher), F.lit(0)).alias("off_pos"),
-                            F.coalesce(F.sum("b_neg").over(higher), F.lit(0)).alias("off_neg"))
-    within = (Window.partitionBy("bucket").orderBy(F.desc("score"))
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (bucketed.join(F.broadcast(offsets), "bucket")
-            .select("score", "pos", "neg",
-                    (F.col("off_pos") + F.sum("pos").over(within)).alias("cum_pos"),
-                    (F.col("off_neg") + F.sum("neg").over(within)).alias("cum_neg")))
+    return running_totals(per_score, F.desc("score"), {"pos": "cum_pos", "neg": "cum_neg"})
 
 
 def _class_totals(per_score: DataFrame) -> tuple[Column, Column]:

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from orderlens.functions.columns import amount, null_if_token, surface_area
 from orderlens.operators.cleaning import distinct_rows
 from orderlens.operators.joins import skew_aware_join
+from orderlens.session import checkpointed
 
 ITEM_KEY = ["order_id", "order_item_id"]
 PRODUCT_KEY = ["product_id"]
@@ -61,10 +62,31 @@ def enrich_items(items: DataFrame, products: DataFrame) -> DataFrame:
 def orphan_items(items: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct items whose product id matches no catalogue product."""
     catalogue = products.select("product_id").dropDuplicates()
-    return (clean_items(items).join(catalogue, "product_id", "left_anti")
+    return (skew_aware_join(clean_items(items), catalogue, "product_id", how="left_anti",
+                            spread_by=ITEM_KEY, sample_from=items)
             .select("order_id", "order_item_id", "product_id"))
 
 
+def bundle_candidates(items: DataFrame) -> DataFrame:
+    """Pairs of different products that orders hold together, and how much more often than by chance.
+
+    ``lift`` compares the orders that hold both with what independent choices
+    would give; above 1 the two sell together. Units of one product in an
+    order count once.
+    """
+    held = checkpointed(items.select("order_id", "product_id").dropDuplicates())
+    orders = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    total = held.agg(F.count_distinct("order_id")).scalar()
+    pairs = held.withColumnRenamed("product_id", "product_a").join(
+        held.withColumnRenamed("product_id", "product_b"), "order_id").where("product_a < product_b").groupBy(
+        "product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    return (pairs.join(orders.toDF("product_a", "orders_a"), "product_a")
+            .join(orders.toDF("product_b", "orders_b"), "product_b")
+            .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                    (F.col("orders_together").cast("double") * total
+                     / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
+
+
 def dominant_category(df: DataFrame, key: str = "order_id",
                       column: str = "product_category_name") -> DataFrame:
     """The non-NULL value of ``column`` on most rows per ``key``, ties to the

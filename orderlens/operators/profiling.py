@@ -44,6 +44,27 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
 
 
+def column_contents(df: DataFrame, table_name: str, token: str = "NA") -> DataFrame:
+    """Per column: rows, NULL cells, distinct values, and characters of text, with ``token`` as NULL.
+
+    Equal figures before and after a transfer show that no cell got lost or
+    changed its length. Cells are counted by value first, so a value that
+    fills a column is no burden.
+    """
+    text = {f.name: isinstance(f.dataType, T.StringType) for f in df.schema}
+    cells = df.select(F.inline(F.array(*[F.struct(
+        F.lit(c).alias("column_name"), F.lit(text[c]).alias("text"), F.lit(1).cast("long").alias("n"),
+        (F.nullif(F.col(c), F.lit(token)) if text[c] else F.col(c).cast("string")).alias("value")) for c in df.columns])))
+    # A row that counts nothing for each column keeps the columns of an empty table.
+    none = df.sparkSession.createDataFrame([(c, text[c], 0, None) for c in df.columns],
+                                           "column_name string, text boolean, n bigint, value string")
+    counts = cells.unionByName(none).groupBy("column_name", "text", "value").agg(F.sum("n").alias("n"))
+    return counts.groupBy(F.lit(table_name).alias("table_name"), "column_name").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+        F.count("value").alias("distinct_values"),
+        F.sum(F.when(F.col("text"), F.coalesce(F.length("value") * F.col("n"), F.lit(0)))).alias("characters"))
+
+
 def missing_profile(df: DataFrame, token: str = "NA") -> DataFrame:
     """Per column: NULL cells, cells equal to ``token`` (text columns only)
     and their sum, plus the table's row count, from one aggregation."""

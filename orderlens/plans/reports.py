@@ -77,6 +77,12 @@ def category_review_summary(table: DataFrame, categories: DataFrame) -> DataFram
                           ["category"])
 
 
+def category_delay_trend(table: DataFrame, categories: DataFrame) -> DataFrame:
+    """Orders, late share and mean delay per dominant category and purchase quarter."""
+    tagged = table.join(categories, "order_id", "left").withColumnRenamed("mode_product_category_name", "category")
+    return _group_summary(tagged, ["category", "order_year", "order_quarter"]).drop("positive_share")
+
+
 def payment_type_review_rates(table: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Per vocabulary type: orders using it, their positive share and mean
     top instalments.  One pass with conditional aggregates per type, then

@@ -93,6 +93,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     # Spaces around values are data here (payment types carry them).
     reader = (spark.read.option("header", True).option("mode", "PERMISSIVE")
               .option("multiLine", multiline).option("escape", '"')
+              # An empty field is NULL, a quoted one is empty text: Spark tells them
+              # apart only if its mark for NULL is no empty text itself.
+              .option("nullValue", "\0").option("emptyValue", "")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if null_token is not None:
         reader = reader.option("nullValue", null_token)

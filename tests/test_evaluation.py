@@ -56,12 +56,11 @@ def _brute_auc(rows):
     return total / (len(pos) * len(neg))
 
 
-def test_bucketed_running_totals_match_brute_force(spark, monkeypatch):
+def test_running_totals_match_brute_force(spark):
     rng = random.Random(3)
     rows = [(round(rng.random(), 3), int(rng.random() < 0.3)) for _ in range(3000)]
     rows += [(0.5, 1)] * 200 + [(0.5, 0)] * 300
     df = spark.createDataFrame(rows, "score double, label int")
-    monkeypatch.setattr(E, "SCORES_PER_BUCKET", 50)
     assert E.roc_auc(df).first().auc == pytest.approx(_brute_auc(rows), abs=1e-12)
     curve = E.roc_curve(df).where(F.col("threshold").isNotNull()).orderBy(F.desc("threshold"))
     pts = [(r.fpr, r.tpr) for r in curve.collect()]
