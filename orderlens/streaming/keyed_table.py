@@ -28,8 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.session import checkpointed
-
 BUCKETS = 64
 BUCKET = "bucket"
 VERSION = "version"
@@ -40,12 +38,11 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
-def buckets_for(rows: int, rows_per_bucket: int = 1_000_000, least: int = 4,
-                most: int = 4096) -> int:
+def buckets_for(rows: int, rows_per_bucket: int = 1_000_000, least: int = 4) -> int:
     """A bucket count for a table of about ``rows`` rows: a power of two
-    giving each bucket about ``rows_per_bucket`` rows."""
+    giving each bucket at most ``rows_per_bucket`` rows."""
     n = least
-    while n < most and n * rows_per_bucket < rows:
+    while n * rows_per_bucket < rows:
         n *= 2
     return n
 
@@ -103,26 +100,29 @@ def _data(path: str) -> str:
     return f"{path}/data"
 
 
-def current_versions(spark: SparkSession, path: str) -> DataFrame:
-    """``(bucket, version)`` of each bucket's latest committed version."""
+def current_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """Each bucket's latest committed version: one entry for each bucket."""
     if not exists(spark, _commits(path)):
-        return spark.createDataFrame([], COMMIT_SCHEMA).select(BUCKET, VERSION)
+        return {}
     log = spark.read.schema(COMMIT_SCHEMA).parquet(_commits(path))
-    latest = log.groupBy(BUCKET).agg(F.max_by(VERSION, "seq").alias(VERSION))
-    return latest
+    return dict(log.groupBy(BUCKET).agg(F.max_by(VERSION, "seq")).collect())
+
 
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType,
+               only_buckets: list[int] | None = None) -> DataFrame:
+    """The current content of a keyed table, or of some of its buckets.
 
-def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The current content of a keyed table."""
+    Only files of live versions are opened: they are chosen by the folders' names.
+    """
     names = schema.fieldNames()
-    if not exists(spark, _data(path)):
+    live = current_versions(spark, path)
+    wanted = [f"{b}/{v}" for b, v in live.items() if only_buckets is None or b in only_buckets]
+    if not wanted or not exists(spark, _data(path)):
         return spark.createDataFrame([], schema)
     stored_schema = T.StructType(list(schema.fields) + [
         T.StructField(BUCKET, T.IntegerType()), T.StructField(VERSION, T.StringType())])
     stored = spark.read.schema(stored_schema).parquet(_data(path))
-    # One row per bucket: a bounded broadcast that also prunes partitions.
-    live = F.broadcast(current_versions(spark, path))
-    return stored.join(live, [BUCKET, VERSION], "left_semi").select(*names)
+    return stored.where(F.concat_ws("/", BUCKET, VERSION).isin(wanted)).select(*names)
 
 
 def _next_seq(spark: SparkSession, path: str) -> int:
@@ -132,49 +132,30 @@ def _next_seq(spark: SparkSession, path: str) -> int:
     return (top or 0) + 1
 
 
-def _write_version(spark: SparkSession, path: str, rows: DataFrame, buckets: DataFrame) -> None:
-    """Write ``rows`` (with a bucket column) as a new version of ``buckets``
-    and commit it."""
-    version = uuid.uuid4().hex
-    rows = rows.withColumn(VERSION, F.lit(version))
-    rows.write.mode("append").partitionBy(BUCKET, VERSION).parquet(_data(path))
-    seq = _next_seq(spark, path)
-    (buckets.select(F.lit(seq).cast("long").alias("seq"), F.col(BUCKET).cast("int"),
-                    F.lit(version).alias(VERSION))
-     .write.mode("append").parquet(_commits(path)))
-
-
 def merge_keyed(spark: SparkSession, path: str, touched: DataFrame, rows: DataFrame, key: str,
                 buckets: int = BUCKETS) -> None:
     """Replace the rows of the ``touched`` keys by ``rows`` (which may lack
-    some of them: those keys are deleted)."""
-    columns = rows.columns
-    touched = touched.select(key).dropDuplicates().withColumn(BUCKET, bucket_of(key, buckets))
-    affected = checkpointed(touched.select(BUCKET).dropDuplicates())
-    new_rows = rows.withColumn(BUCKET, bucket_of(key, buckets))
-    if exists(spark, _data(path)):
-        old = read_keyed(spark, path, rows.schema).withColumn(BUCKET, bucket_of(key, buckets))
-        kept = (old.join(F.broadcast(affected), BUCKET, "left_semi")
-                .join(touched.select(key), key, "left_anti"))
-        new_rows = new_rows.unionByName(kept.select(*columns, BUCKET))
-    _write_version(spark, path, new_rows, affected)
-
-
-def rewrite_all(spark: SparkSession, path: str, schema: T.StructType, transform,
-                key: str, buckets: int = BUCKETS) -> None:
-    """Apply ``transform`` to every stored row (e.g. to add a new map key)."""
-    if not exists(spark, _data(path)):
+    some of them: those keys are deleted).
+
+    Only buckets with a touched key are read and written again.
+    """
+    affected = buckets_holding(touched, key, buckets)
+    if not affected:
         return
-    current = read_keyed(spark, path, schema)
-    rows = transform(current).withColumn(BUCKET, bucket_of(key, buckets))
-    _write_version(spark, path, rows, current_versions(spark, path).select(BUCKET))
+    kept = read_keyed(spark, path, rows.schema, affected).join(touched.select(key), key, "left_anti")
+    version = uuid.uuid4().hex
+    # Rows of a bucket meet in one task, which writes one file.
+    (rows.unionByName(kept).withColumns({BUCKET: bucket_of(key, buckets), VERSION: F.lit(version)})
+     .repartition(BUCKET).write.mode("append").partitionBy(BUCKET, VERSION).parquet(_data(path)))
+    seq = _next_seq(spark, path)
+    spark.createDataFrame([(seq, b, version) for b in affected], COMMIT_SCHEMA).coalesce(1).write.mode(
+        "append").parquet(_commits(path))
 
 
-def applied(spark: SparkSession, log_path: str) -> set:
-    """Ids recorded in an applied-increments log (one row per increment)."""
-    if not exists(spark, log_path):
-        return set()
-    return {r[0] for r in spark.read.parquet(log_path).select("increment").collect()}
+def applied(spark: SparkSession, log_path: str, increment: str) -> bool:
+    """Whether an increment is recorded in the log."""
+    return exists(spark, log_path) and not spark.read.schema("increment string").parquet(log_path).where(
+        F.col("increment") == increment).isEmpty()
 
 
 def record_applied(spark: SparkSession, log_path: str, increment: str) -> None:

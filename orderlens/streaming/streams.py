@@ -1,22 +1,23 @@
 """Structured Streaming jobs that keep keyed order tables current.
 
 Each job reads a folder of raw Parquet files as a stream (new files are new
-rows, in any split, repeats and late rows included) and handles every
-micro-batch with ``foreachBatch``: the batch is stored in the job's history,
-the keys it touches are recomputed from the history with the batch
-functions of the full jobs, and the results are merged into the output
-table by key.  The stream's checkpoint records progress; a restarted stream
-resumes from it, and a replayed batch leaves the table as it was.
+rows, in any split, repeats and late rows included). The stream's checkpoint
+records progress, and a restarted stream resumes from it.
+
+Rows that never change once written, clean orders and scores, go through
+Spark's streaming deduplication to its file sink. Latest reviews and payment
+totals change with later rows: each micro-batch is stored in the job's
+history, the keys it touches are recomputed from the history with the batch
+functions of the full jobs, and the results are merged into the output table
+by key. A replayed batch leaves the table as it was.
 
 No watermark is used: a row may arrive arbitrarily late (a repeated order, a
-review id reused months later) and must still change the result, so state
-cannot be dropped by event time.  The history is that state; it is bucketed
-by key so each batch reads only what its keys need.
+review id reused months later), so state cannot be dropped by event time.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,42 +62,38 @@ def _history_of(spark: SparkSession, path: str, schema: T.StructType, keys: Data
     return K.read_history(spark, path, schema, only).join(keys.select(key), key, "left_semi")
 
 
-def _run(spark: SparkSession, source: str, schema: T.StructType, paths: StreamPaths, handler,
-         available_now: bool = True, processing_time: str | None = None):
-    """Start a stream over ``source`` whose micro-batches go to ``handler``."""
-    shared_dir(spark)
-    stream = spark.readStream.schema(schema).parquet(source)
-    writer = (stream.writeStream.foreachBatch(handler)
-              .option("checkpointLocation", paths.checkpoint))
+def _arriving(spark: SparkSession, source: str, schema: T.StructType) -> DataFrame:
+    return spark.readStream.schema(schema).parquet(source)
+
+
+def _started(writer, paths: StreamPaths, available_now: bool = True, processing_time: str | None = None):
+    writer = writer.option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
     return writer.start()
 
 
-# ---------------------------------------------------------------- orders
+def _append(rows: DataFrame, paths: StreamPaths, **kw):
+    """Write new rows to the output folder; Spark's file sink adds each batch exactly once."""
+    shared_dir(rows.sparkSession)
+    return _started(rows.writeStream.format("parquet").option("path", paths.table), paths, **kw)
 
-def clean_orders_handler(spark: SparkSession, paths: StreamPaths, buckets: int = K.BUCKETS):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        K.append_history(batch, paths.history, batch_id, "order_id", buckets)
-        touched = checkpointed(batch.select("order_id").dropDuplicates())
-        history = _history_of(spark, paths.history, ORDER_SCHEMA, touched, "order_id", buckets)
-        K.merge_keyed(spark, paths.table, touched, B.clean_orders(history), "order_id", buckets)
-    return handle
 
+def _run(spark: SparkSession, source: str, schema: T.StructType, paths: StreamPaths, handler, **kw):
+    """Start a stream over ``source`` whose micro-batches go to ``handler``."""
+    shared_dir(spark)
+    return _started(_arriving(spark, source, schema).writeStream.foreachBatch(handler), paths, **kw)
 
-def stream_clean_orders(spark: SparkSession, source: str, paths: StreamPaths,
-                        buckets: int = K.BUCKETS, **kw):
-    """Keep one typed, complete row per order as order rows arrive."""
-    return _run(spark, source, ORDER_SCHEMA, paths, clean_orders_handler(spark, paths, buckets),
-                **kw)
 
+# ---------------------------------------------------------------- orders
 
-CLEAN_ORDER_COLUMNS = B.ORDER_COLUMNS
+def stream_clean_orders(spark: SparkSession, source: str, paths: StreamPaths, **kw):
+    """Append each complete order once, typed, as order rows arrive."""
+    return _append(B.clean_orders(_arriving(spark, source, ORDER_SCHEMA)), paths, **kw)
 
 
 def clean_orders_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    schema = B.clean_orders(spark.createDataFrame([], ORDER_SCHEMA)).schema
-    return K.read_keyed(spark, paths.table, schema)
+    return spark.read.parquet(paths.table)
 
 
 # ---------------------------------------------------------------- reviews
@@ -181,42 +178,19 @@ def payment_rollup_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 # ---------------------------------------------------------------- scoring
 
-def scoring_handler(spark: SparkSession, paths: StreamPaths, model, holdout: OrderTables,
-                    buckets: int = K.BUCKETS):
-    """Score holdout orders as they arrive with a fixed, already loaded model.
-
-    Items, products and payments are complete tables; only the orders stream.
-    """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        K.append_history(batch, paths.history, batch_id, "order_id", buckets)
-        # Orders already scored are not scored again.
-        scored = K.read_keyed(spark, paths.table, SCORE_SCHEMA).select("order_id")
-        touched = checkpointed(batch.select("order_id").dropDuplicates()
-                                 .join(scored, "order_id", "left_anti"))
-        orders = _history_of(spark, paths.history, ORDER_SCHEMA, touched, "order_id", buckets)
-        tables = OrderTables(
-            orders=orders,
-            items=holdout.items.join(touched, "order_id", "left_semi"),
-            products=holdout.products,
-            payments=holdout.payments.join(touched, "order_id", "left_semi"))
-        rows = model.score(B.holdout_table(tables, model.vocabulary))
-        K.merge_keyed(spark, paths.table, touched, rows, "order_id", buckets)
-    return handle
-
-
 def stream_score_orders(spark: SparkSession, source: str, paths: StreamPaths, model,
-                        holdout: OrderTables, buckets: int = K.BUCKETS, **kw):
-    """Score streamed holdout orders; one output row per scorable order."""
-    return _run(spark, source, ORDER_SCHEMA, paths,
-                scoring_handler(spark, paths, model, holdout, buckets), **kw)
-
+                        holdout: OrderTables, **kw):
+    """Append a score for each scorable holdout order as orders arrive.
 
-SCORE_SCHEMA = T.StructType([
-    T.StructField("order_id", T.StringType()),
-    T.StructField("probability", T.DoubleType()),
-    T.StructField("prediction", T.DoubleType()),
-])
+    The model is loaded already. Items, products and payments are complete
+    tables, rolled up once before the stream starts.
+    """
+    parts = B.base_parts(holdout.with_tables(reviews=None), model.vocabulary)
+    parts = replace(parts, items=checkpointed(parts.items), payments=checkpointed(parts.payments),
+                    orders=B.clean_orders(_arriving(spark, source, ORDER_SCHEMA)))
+    table = B.finish_model_table(B.base_join(parts), B.HOLDOUT_REQUIRED, labelled=False)
+    return _append(model.score(table), paths, **kw)
 
 
 def scores_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return K.read_keyed(spark, paths.table, SCORE_SCHEMA)
+    return spark.read.parquet(paths.table)

@@ -106,3 +106,35 @@ def test_keyed_table_handles_empty_versions_and_deletes(spark):
     K.merge_keyed(spark, path, keys.where("order_id = 'b'"),
                   spark.createDataFrame([], schema), "order_id", buckets=4)
     assert _rows(K.read_keyed(spark, path, table_schema)) == [("a", "1")]
+
+
+def test_reads_open_live_files_only(spark):
+    from orderlens.streaming import keyed_table as K
+    path = tempfile.mkdtemp(prefix="orderlens-keyed-test-") + "/t"
+    rows = spark.range(200).select(F.col("id").cast("string").alias("order_id"), F.lit(0).alias("v"))
+    K.merge_keyed(spark, path, rows.select("order_id"), rows, "order_id", buckets=4)
+    for i in range(1, 11):
+        one = rows.where("order_id = '7'").withColumn("v", F.lit(i))
+        K.merge_keyed(spark, path, one.select("order_id"), one, "order_id", buckets=4)
+    table = K.read_keyed(spark, path, rows.schema)
+    files = [r[0] for r in table.select(F.input_file_name()).distinct().collect()]
+    assert len(files) == 4 and table.count() == 200
+    assert table.where("order_id = '7'").first().v == 10
+
+
+def test_interrupted_increment_can_be_applied_again(spark, data_root, monkeypatch):
+    from orderlens.streaming import keyed_table as K
+    tables = load_training(spark, f"{data_root}/sf0.001")
+    store = ModelTableStore(spark, tempfile.mkdtemp(prefix="orderlens-store-test-"), 4)
+    cards = tables.with_tables(payments=tables.payments.where("payment_type = 'credit_card'"))
+    store.apply(cards, "first")
+    record = K.record_applied
+    monkeypatch.setattr(K, "record_applied", lambda *a: 1 / 0)  # stops after everything else is written
+    try:
+        store.apply(tables, "second")
+    except ZeroDivisionError:
+        pass
+    monkeypatch.setattr(K, "record_applied", record)
+    assert store.apply(tables, "second")
+    assert {r.order_id: r.payment_type_counts for r in store.table().collect()} == {
+        r.order_id: r.payment_type_counts for r in basetable.training_table(tables).collect()}
