@@ -166,5 +166,6 @@ def read_token_files(files: DataFrame) -> DataFrame:
                          some["n_tokens"].combine_chunks(), pa.array(ids, pa.binary())],
                         ["doc_id", "start", "n_tokens", "ids"])
 
-    return files.select("path", "documents_path", "start").repartition("path").mapInArrow(
+    # A task for each file: the list is so short that Spark would otherwise give all of it to one.
+    return files.select("path", "documents_path", "start").repartition(max(files.count(), 1)).mapInArrow(
         run, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
