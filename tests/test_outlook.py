@@ -1,10 +1,11 @@
-"""Reports that look ahead: open orders and feature drift."""
+"""Scores of open orders, feature drift, and the audit of base tables."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderlens import jobs
 from orderlens.jobs_sql import BOTH_CTES
+from orderlens.plans.base_reports import base_table_audit
 from orderlens.plans.drift import feature_drift
 
 OPEN_ORDERS_SQL = BOTH_CTES + """
@@ -39,3 +40,9 @@ def test_drift_of_small_sets(spark, ours, theirs, distance):
     assert (row.training_orders, row.holdout_orders, row.ks_distance) == (len(ours), len(theirs), distance)
     assert feature_drift(a.withColumn("value", F.col("value") * 2), b.withColumn("value", F.col("value") * 2)).first(
         ).ks_distance == distance
+
+
+def test_audit_reports_a_repeated_order(spark):
+    base = spark.createDataFrame([("a", {"card": 1}), ("a", {"card": 1}), ("b", {"card": 2}), ("b", {"card": 3})],
+                                 "order_id string, payment_type_counts map<string, long>")
+    assert tuple(base_table_audit(base, "training").first()) == ("training", 4, 2, 2, 1)
