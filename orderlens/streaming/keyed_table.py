@@ -38,11 +38,13 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
-def buckets_for(rows: int, rows_per_bucket: int = 1_000_000, least: int = 4) -> int:
+def buckets_for(rows: int, rows_per_bucket: int = 1_000_000, least: int = 4,
+                most: int = 4096) -> int:
     """A bucket count for a table of about ``rows`` rows: a power of two
-    giving each bucket at most ``rows_per_bucket`` rows."""
+    giving each bucket about ``rows_per_bucket`` rows.  ``most`` keeps the list
+    of live buckets short; beyond it the buckets grow."""
     n = least
-    while n * rows_per_bucket < rows:
+    while n < most and n * rows_per_bucket < rows:
         n *= 2
     return n
 
