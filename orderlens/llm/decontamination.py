@@ -4,7 +4,9 @@ Texts are brought into template form: numbers, names and units become typed
 placeholders. Windows of a template are hash-joined with those of all
 benchmark items. An item counts as found where a document holds most of its
 windows in one place and the values behind the placeholders correspond: the
-same value in the item is the same value in the document throughout.
+same value in the item is the same value in the document throughout. Clauses
+built alike match one another crosswise, so each window counts on one
+alignment only.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import struct
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.texts import Memo, portions, stored, whole_texts
@@ -131,11 +133,28 @@ def _consistent(pairs: DataFrame) -> DataFrame:
     return agree("item_value", "doc_value").join(agree("doc_value", "item_value"), ["doc_id", "item_id", "near"])
 
 
+def _aligned(hits: DataFrame) -> DataFrame:
+    """``hits`` without those that cross a better alignment.
+
+    Hits with the same shift between document and item lie on one alignment.
+    The one with most hits, then with most equal values, comes first; it takes
+    its places in the document and in the item from all others.
+    """
+    place = ["doc_id", "item_id", "near"]
+    line = Window.partitionBy(*place, "shift")
+    rank = F.struct(F.count("*").over(line).alias("hits"),
+                    F.sum((F.col("values") == F.col("item_values")).cast("int")).over(line).alias("equal"), "shift")
+    ranked = hits.withColumn("shift", F.col("item_place") - F.col("place")).withColumn("rank", rank)
+    return ranked.withColumn("here", F.max("rank").over(Window.partitionBy(*place, "place"))).withColumn(
+        "there", F.max("rank").over(Window.partitionBy(*place, "item_place"))).where(
+        "rank = here and rank = there").drop("shift", "rank", "here", "there")
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, *, words: int = 5, least: float = 0.8) -> DataFrame:
     """Benchmark items (item_id, text) that documents hold.
 
     A row for each document and item of which at least ``least`` of the
-    distinct ``words``-word template windows stand near one another in the
+    ``words``-word template windows stand in order near one another in the
     document, with at least that share of values consistent: doc_id, item_id,
     similarity, consistency, and exact (no value differs). Null and empty
     texts match nothing. Items with the same text are found alike.
@@ -144,17 +163,19 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, words: int = 5, le
         F.col("item_id").cast("bigint").alias("id"), F.coalesce("text", F.lit("")).alias("text")), words)
         .select(F.col("id").alias("item_id"), "window", F.col("place").alias("item_place"),
                 F.col("values").alias("item_values")), "benchmark-windows")
-    sizes = items.groupBy("item_id").agg(F.count_distinct("window").alias("n"), F.max("item_place").alias("last"))
+    sizes = items.groupBy("item_id").agg(F.max("item_place").alias("last"))
     texts = whole_texts(documents).where("doc_id is not null").select(F.col("doc_id").alias("id"), "text")
     found = _windows(texts, words, _filter(items)).withColumnsRenamed({"id": "doc_id"})
     # Windows of one item in one document are near if they imply about the same start of the item.
     hits = stored(found.join(items, "window").join(sizes, "item_id").withColumn(
         "near", F.floor((F.col("place") - F.col("item_place") + F.col("last")) / (F.col("last") + 1))), "benchmark-hits")
     both = hits.unionAll(hits.withColumn("near", F.col("near") + 1))  # a match may cross a border
-    enough = both.groupBy("doc_id", "item_id", "near", "n").agg(F.count_distinct("window").alias("seen")).where(
-        F.col("seen") >= least * F.col("n")).select("doc_id", "item_id", "near", (F.col("seen") / F.col("n")).alias("similarity"))
+    group, share = ["doc_id", "item_id", "near"], F.count_distinct("item_place") / (F.max("last") + 1)
+    enough = both.groupBy(*group).agg(share.alias("similarity")).where(F.col("similarity") >= least)
+    aligned = stored(_aligned(both.join(enough.select(*group), group)), "benchmark-matches")
+    enough = aligned.groupBy(*group).agg(share.alias("similarity")).where(F.col("similarity") >= least)
     width = 16  # hex digits of a value
-    slots = both.join(enough, ["doc_id", "item_id", "near"]).select(
+    slots = aligned.join(enough, group).select(
         "doc_id", "item_id", "near", F.hex("values").alias("v"), F.hex("item_values").alias("w"),
         F.explode(F.expr(f"sequence(1, greatest(length(hex(values)), {width}), {width})")).alias("at")).select(
         "doc_id", "item_id", "near", F.substring("v", F.col("at"), F.lit(width)).alias("doc_value"),

@@ -113,6 +113,18 @@ def test_values_have_to_correspond(documents, spark):
     assert [r.doc_id for r in decontamination.find_leaks(documents(rows), benchmark).collect()] == [1]
 
 
+def test_copies_with_parallel_clauses_are_found(documents, spark):
+    pages = [12, 15, 11, 19, 14, 18]
+    clauses = [f"On day {i} she read {n} pages of the book." for i, n in enumerate(pages, 1)]
+    item = " ".join(clauses[1:5])
+    rows = [(1, f"Before it. {item} After it."), (2, " ".join(clauses)), (3, clauses[2]), (4, f"{item} {item}"),
+            (5, " ".join(f"On day {i} she read {n} pages of the book." for i, n in ((7, 31), (8, 35), (9, 38), (10, 32))))]
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    found = {r.doc_id: r for r in decontamination.find_leaks(documents(rows), benchmark).collect()}
+    assert {i: r.exact for i, r in found.items()} == {1: True, 2: True, 4: True, 5: False}
+    assert all(found[i].similarity == found[i].consistency == 1 for i in (1, 2, 4))
+
+
 def test_toxicity_is_learned_and_tolerates_inserted_characters(documents, spark):
     chance = np.random.default_rng(6)
     common = ["".join(chance.choice(list("aeioulmnrst"), 5)) for _ in range(200)]
