@@ -32,22 +32,23 @@ FILTER_BITS = 24
 
 _PARTS = re.compile(r"[^\W_]+")
 _NUMBER, _NAME, _UNIT, _WORD = range(4)
-_ENDS = {".", "!", "?", ":"}
-_PACKED = struct.Struct("<QQB??")
-_ROW = np.dtype([("template", "<u8"), ("value", "<u8"), ("kind", "u1"), ("upper", "u1"), ("ends", "u1")])
+_PACKED = struct.Struct("<QQB")
+_ROW = np.dtype([("template", "<u8"), ("value", "<u8"), ("kind", "u1")])
 
 
 def _parts(chunk: str) -> bytes:
     """The words of a chunk without white space, as rows of _ROW."""
-    found = _PARTS.findall(chunk)
-    ends = chunk.rstrip("\"')")[-1:] in _ENDS
     rows = []
-    for i, part in enumerate(found, 1):
+    for part in _PARTS.findall(chunk):
         low = part.lower()
-        kind = _WORD if part.isalpha() and low not in UNITS else _UNIT if low in UNITS else _NUMBER
+        if low in UNITS:
+            kind = _UNIT
+        elif not part.isalpha():
+            kind = _NUMBER
+        else:
+            kind = _NAME if part[0].isupper() and not part.isupper() else _WORD
         value = xxhash.xxh64_intdigest(low)
-        rows.append(_PACKED.pack(value if kind == _WORD else kind + 1, value, kind,
-                                 part[0].isupper() and not part.isupper(), ends and i == len(found)))
+        rows.append(_PACKED.pack(value if kind == _WORD else kind + 1, value, kind))
     return b"".join(rows)
 
 
@@ -55,55 +56,76 @@ _known = Memo(_parts)
 
 
 def template(text: str) -> np.ndarray:
-    """The words of a text; a capitalised one within a sentence is a name."""
-    rows = np.frombuffer(b"".join(map(_known.__getitem__, text.split())), _ROW).copy()
-    name = (rows["upper"] == 1) & (rows["kind"] == _WORD)
-    name[1:] &= rows["ends"][:-1] == 0
-    name[:1] = False
-    rows["kind"][name], rows["template"][name] = _NAME, _NAME + 1
-    return rows
-
-
-def windows(rows: np.ndarray, words: int) -> np.ndarray:
-    """A hash for each window of a template. A text with fewer words is one window."""
-    n = max(len(rows) - words + 1, min(len(rows), 1))
-    plain = np.r_[0, np.cumsum(rows["kind"] == _WORD)]
-    width = min(words, len(rows))
-    few = plain[width:width + n] - plain[:n] < min(PLAIN, width)
+    """The words of a text; every capitalised one is a name."""
+    return np.frombuffer(b"".join(map(_known.__getitem__, text.split())), _ROW)
+
+
+def windows(word: np.ndarray, template: np.ndarray, value: np.ndarray, words: int) -> np.ndarray:
+    """A hash for each window of a template; ``word`` marks its plain words."""
+    n = max(len(word) - words + 1, 0)
+    plain = np.r_[0, np.cumsum(word)]
+    few = np.flatnonzero(plain[words:words + n] - plain[:n] < min(PLAIN, words))
     out = np.zeros(n, np.uint64)
-    for i in range(width):
-        part = np.where(few, rows["value"][i:i + n], rows["template"][i:i + n])
-        out = (out ^ part) * np.uint64(0x9E3779B97F4A7C15)
+    for i in range(words):
+        part = template[i:i + n].copy()
+        part[few] = value[few + i]
+        out ^= part
+        out *= np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(29)
     return out
 
 
-_WINDOWS = "id bigint, window bigint, place int, values binary"
+def _both(rows: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of all windows, with names and, where that differs, without.
+
+    A capital at the start of a sentence may belong to a name or to any word,
+    and a copy may have lost its capitals.
+    """
+    kind, template, value = (np.ascontiguousarray(rows[c]) for c in ("kind", "template", "value"))
+    word, name = kind == _WORD, kind == _NAME
+    named = windows(word, template, value, words)
+    if not name.any():
+        return named, np.arange(len(named))
+    plain = windows(word | name, np.where(name, value, template), value, words)
+    other = np.flatnonzero(named != plain)
+    return np.r_[named, plain[other]], np.r_[np.arange(len(named)), other]
+
+
+_WINDOWS = "id bigint, window bigint, place int, words int, values binary, slots binary"
 
 
-def _windows(texts: DataFrame, words: int, bits: np.ndarray | None = None) -> DataFrame:
-    """Windows with the values in them; with ``bits`` only those that the filter lets pass."""
+def _windows(texts: DataFrame, words: int, widths: list[int] | None = None, bits: np.ndarray | None = None) -> DataFrame:
+    """Windows of each of ``widths`` words that the filter ``bits`` lets pass, with the values in them.
+
+    Without ``widths`` a text has windows of ``words`` words, or a single one if it is shorter.
+    ``slots`` are the values behind placeholders, and 0 for plain words.
+    """
     def run(batches):
         for batch in portions(batches):
-            ids, found, places, values = [], [], [], []
+            ids, found, places, sizes, values, slots = [], [], [], [], [], []
             for key, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
                 rows = template(text)
-                hashes = windows(rows, words)
-                at = np.arange(len(hashes))
-                if bits is not None:
-                    low = hashes & np.uint64((1 << FILTER_BITS) - 1)
-                    at = np.flatnonzero(bits[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8) & 1)
-                if len(at):
-                    ids += [key] * len(at)
-                    found.append(hashes[at].view(np.int64))
-                    places.append(at)
-                    slots = np.where(rows["kind"] == _WORD, 0, rows["value"])
-                    values += [slots[i:i + words].tobytes() for i in at.tolist()]
+                for width in widths if widths is not None else [min(words, len(rows))] if len(rows) else []:
+                    hashes, at = _both(rows, width)
+                    if bits is not None:
+                        low = hashes & np.uint64((1 << FILTER_BITS) - 1)
+                        some = np.flatnonzero(bits[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8) & 1)
+                        hashes, at = hashes[some], at[some]
+                    if len(at):
+                        ids += [key] * len(at)
+                        found.append(hashes.view(np.int64))
+                        places.append(at)
+                        sizes += [width] * len(at)
+                        value = np.ascontiguousarray(rows["value"])
+                        slot = np.where(rows["kind"] == _WORD, 0, value)
+                        values += [value[i:i + width].tobytes() for i in at.tolist()]
+                        slots += [slot[i:i + width].tobytes() for i in at.tolist()]
             if ids:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids, pa.int64()), pa.array(np.concatenate(found)),
-                     pa.array(np.concatenate(places).astype(np.int32)), pa.array(values, pa.binary())],
-                    ["id", "window", "place", "values"])
+                     pa.array(np.concatenate(places).astype(np.int32)), pa.array(sizes, pa.int32()),
+                     pa.array(values, pa.binary()), pa.array(slots, pa.binary())],
+                    ["id", "window", "place", "words", "values", "slots"])
 
     return texts.mapInArrow(run, _WINDOWS)
 
@@ -157,17 +179,21 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, words: int = 5, le
     ``words``-word template windows stand in order near one another in the
     document, with at least that share of values consistent: doc_id, item_id,
     similarity, consistency, and exact (no value differs). Null and empty
-    texts match nothing. Items with the same text are found alike.
+    texts match nothing. Items with the same text are found alike, and items
+    of fewer words wherever all their words stand in a row.
     """
     items = stored(_windows(benchmark.where("item_id is not null").select(
         F.col("item_id").cast("bigint").alias("id"), F.coalesce("text", F.lit("")).alias("text")), words)
-        .select(F.col("id").alias("item_id"), "window", F.col("place").alias("item_place"),
-                F.col("values").alias("item_values")), "benchmark-windows")
+        .select(F.col("id").alias("item_id"), "window", F.col("place").alias("item_place"), "words",
+                F.col("values").alias("item_values"), F.col("slots").alias("item_slots")), "benchmark-windows")
     sizes = items.groupBy("item_id").agg(F.max("item_place").alias("last"))
     texts = whole_texts(documents).where("doc_id is not null").select(F.col("doc_id").alias("id"), "text")
-    found = _windows(texts, words, _filter(items)).withColumnsRenamed({"id": "doc_id"})
+    widths = [row.words for row in items.select("words").distinct().collect()]  # ``words`` numbers at most
+    found = _windows(texts, words, widths, _filter(items)).drop("slots").withColumnsRenamed({"id": "doc_id"})
     # Windows of one item in one document are near if they imply about the same start of the item.
-    hits = stored(found.join(items, "window").join(sizes, "item_id").withColumn(
+    pairs = found.join(items, ["window", "words"]).groupBy("doc_id", "item_id", "place", "item_place").agg(
+        *(F.any_value(c).alias(c) for c in ("values", "item_values", "item_slots")))  # with and without names
+    hits = stored(pairs.join(sizes, "item_id").withColumn(
         "near", F.floor((F.col("place") - F.col("item_place") + F.col("last")) / (F.col("last") + 1))), "benchmark-hits")
     both = hits.unionAll(hits.withColumn("near", F.col("near") + 1))  # a match may cross a border
     group, share = ["doc_id", "item_id", "near"], F.count_distinct("item_place") / (F.max("last") + 1)
@@ -176,10 +202,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, words: int = 5, le
     enough = aligned.groupBy(*group).agg(share.alias("similarity")).where(F.col("similarity") >= least)
     width = 16  # hex digits of a value
     slots = aligned.join(enough, group).select(
-        "doc_id", "item_id", "near", F.hex("values").alias("v"), F.hex("item_values").alias("w"),
-        F.explode(F.expr(f"sequence(1, greatest(length(hex(values)), {width}), {width})")).alias("at")).select(
-        "doc_id", "item_id", "near", F.substring("v", F.col("at"), F.lit(width)).alias("doc_value"),
-        F.substring("w", F.col("at"), F.lit(width)).alias("item_value")).where(F.col("item_value") != "0" * width)
+        *group, F.hex("values").alias("v"), F.hex("item_values").alias("w"), F.hex("item_slots").alias("s"),
+        F.explode(F.expr(f"sequence(1, length(hex(values)), {width})")).alias("at")).where(
+        F.substring("s", F.col("at"), F.lit(width)) != "0" * width).select(
+        *group, F.substring("v", F.col("at"), F.lit(width)).alias("doc_value"),
+        F.substring("w", F.col("at"), F.lit(width)).alias("item_value"))
     exact = slots.groupBy("doc_id", "item_id", "near").agg(F.every(F.expr("doc_value = item_value")).alias("exact"))
     judged = enough.join(_consistent(slots), ["doc_id", "item_id", "near"], "left").join(
         exact, ["doc_id", "item_id", "near"], "left").withColumn(

@@ -125,6 +125,18 @@ def test_copies_with_parallel_clauses_are_found(documents, spark):
     assert all(found[i].similarity == found[i].consistency == 1 for i in (1, 2, 4))
 
 
+def test_names_at_sentence_starts_and_short_items_are_found(documents, spark):
+    item = "Anna has 3 apples in her bag. Anna buys 5 more at the market. Anna eats 2 of them on the way."
+    other = item.replace("Anna", "Peter").replace("3", "4").replace("5", "9")
+    short = "Where do penguins live in winter"
+    items = [(1, item), (2, short), (3, "Boiling point"), (4, "penguins"), (5, "Name 7 blue rivers")]
+    rows = [(1, f"So it goes. {other} And on."), (2, f"they asked {short} and left"), (3, "the boiling point of tin"),
+            (4, f"they said {item.lower()}"), (5, "please Name 7 blue rivers now"), (6, "boiling the point")]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id): r.exact for r in decontamination.find_leaks(documents(rows), benchmark).collect()}
+    assert found == {(1, 1): False, (2, 2): True, (2, 4): True, (3, 3): True, (4, 1): True, (5, 5): True}
+
+
 def test_toxicity_is_learned_and_tolerates_inserted_characters(documents, spark):
     chance = np.random.default_rng(6)
     common = ["".join(chance.choice(list("aeioulmnrst"), 5)) for _ in range(200)]
