@@ -10,10 +10,14 @@ no task needs another's result: a task that knows where its documents start
 in their queues can tell the place of every token. The only shared state is
 one total for each queue and task. Deficits therefore carry over from task to
 task as well.
+
+Small sources wait in one common queue. Documents stand there by how far into
+their own source they are, so each of these sources is spread evenly as well.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +28,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.texts import portions, stored, whole_texts
 from orderlens.llm.tokens import encoder
+from orderlens.operators.running import running_totals
 
 #: Shares are kept in units of 2**-16 token a sequence.
 _UNIT = 16
@@ -134,21 +139,46 @@ def _tokenised(documents: DataFrame, queues: dict[str, int], tokenizer: str, end
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
-        part, seen = TaskContext.get().partitionId(), [0] * (len(queues) + 1)
+        part, seen, own = TaskContext.get().partitionId(), [0] * (len(queues) + 1), Counter()
         for batch in portions(batches):
-            queue = [queues.get(s, _COMMON) for s in batch["source"].to_pylist()]
+            sources = batch["source"].to_pylist()
+            queue = [queues.get(s, _COMMON) for s in sources]
             ids = [x + end for x in encoder(tokenizer).encode(batch["text"].to_pylist())]
-            before = []
-            for q, x in zip(queue, ids):
+            before, before_own = [], []
+            for q, s, x in zip(queue, sources, ids):
                 before.append(seen[q])
                 seen[q] += len(x) // 4
+                before_own.append(own[s])
+                own[s] += len(x) // 4
             yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], pa.array(queue, pa.int32()), pa.array([part] * len(ids), pa.int32()),
-                pa.array(before, pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                pa.array(ids, pa.binary())], ["doc_id", "queue", "part", "before", "n_tokens", "ids"])
+                batch["doc_id"], batch["source"], pa.array(queue, pa.int32()), pa.array([part] * len(ids), pa.int32()),
+                pa.array(before, pa.int64()), pa.array(before_own, pa.int64()),
+                pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
+                ["doc_id", "source", "queue", "part", "before", "before_own", "n_tokens", "ids"])
 
     return whole_texts(documents, "source").mapInArrow(
-        run, "doc_id bigint, queue int, part int, before bigint, n_tokens bigint, ids binary")
+        run, "doc_id bigint, source string, queue int, part int, before bigint, before_own bigint, "
+             "n_tokens bigint, ids binary")
+
+
+def _spread(common: DataFrame) -> DataFrame:
+    """Where each document of the common queue begins (part, before, begin), with its sources spread evenly.
+
+    A document stands at the share of its source's tokens that come before
+    it. Each source is shifted by a part of a document of its own, or all
+    would begin at once.
+    """
+    parts = common.groupBy(F.col("source").alias("of"), F.col("part").alias("in_part")).agg(F.sum("n_tokens").alias("n"))
+    source = Window.partitionBy("of")
+    earlier = source.orderBy("in_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("of", "in_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"),
+                         F.sum("n").over(source).alias("total"))
+    shift = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    placed = common.join(parts, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("in_part"))).select(
+        "part", "before", "n_tokens",
+        ((F.col("first") + F.col("before_own") + shift * F.col("n_tokens")) / F.col("total")).alias("at"))
+    return running_totals(placed, F.struct("at", "part", "before"), {"n_tokens": "end"}).select(
+        "part", "before", (F.col("end") - F.col("n_tokens")).alias("begin"))
 
 
 def pack(documents: DataFrame, tokenizer: str, *, window: int = 1024, end_id: int = 0,
@@ -161,7 +191,8 @@ def pack(documents: DataFrame, tokenizer: str, *, window: int = 1024, end_id: in
     ``weights`` gives the target share of each source; sources that it doesn't
     name, and null ones, share a common queue with the least weight given.
     Without it each source has its share of all tokens, so that the mixture
-    holds from the first sequence to the last.
+    holds from the first sequence to the last. Sources too small for a queue
+    of their own keep their share to within whole documents.
 
     Returns a row for each piece: its place in the document (start, length,
     doc_tokens) and in the sequences (sequence_id, offset), and its ids as
@@ -185,10 +216,10 @@ def pack(documents: DataFrame, tokenizer: str, *, window: int = 1024, end_id: in
     def run(batches):
         for batch in batches:
             docs, starts, lengths, sequences, offsets, sizes = [], [], [], [], [], []
-            rows = zip(*(batch[c].to_pylist() for c in ("queue", "begin", "before", "n_tokens")))
-            for i, (queue, begin, before, n) in enumerate(rows):
+            rows = zip(*(batch[c].to_pylist() for c in ("queue", "start", "n_tokens")))
+            for i, (queue, start, n) in enumerate(rows):
                 a, b, c = (np.concatenate(x) for x in
-                           _places(queue, begin + before, n, phases, left, tail, totals, window))
+                           _places(queue, start, n, phases, left, tail, totals, window))
                 docs.append(np.full(len(a), i))
                 starts.append(np.cumsum(a) - a)
                 sizes.append(np.full(len(a), n))
@@ -210,8 +241,13 @@ def pack(documents: DataFrame, tokenizer: str, *, window: int = 1024, end_id: in
                 part = whole.slice(k, 50_000)
                 yield part.set_column(6, "ids", part["ids"].cast(pa.binary()))
 
-    return tokens.join(begins, ["queue", "part"]).select(
-        "doc_id", "queue", "begin", "before", "n_tokens", "ids").mapInArrow(run, PIECES)
+    columns = ["doc_id", "queue", (F.col("begin") + F.col("before")).alias("start"), "n_tokens", "ids"]
+    placed = tokens.where(F.col("queue") != _COMMON).join(begins, ["queue", "part"]).select(*columns)
+    if totals[_COMMON]:
+        common = tokens.where(F.col("queue") == _COMMON)
+        columns[2] = F.col("begin").alias("start")
+        placed = placed.unionAll(common.join(_spread(common.drop("ids")), ["part", "before"]).select(*columns))
+    return placed.mapInArrow(run, PIECES)
 
 
 def sequences(pieces: DataFrame) -> DataFrame:

@@ -54,6 +54,15 @@ def test_sequences_keep_the_mixture(documents, tokenizer):
     assert sum(len(s.ids) // 4 for s in whole) == sum(p.length for p in pieces)
 
 
+def test_many_small_sources_are_spread_evenly(documents, tokenizer):
+    rows = [(i, "some words of text", f"s{i // 4}" if i >= 4 else None) for i in range(1200)]
+    pieces = packing.pack(documents(rows), tokenizer, window=64).where("start = 0").collect()
+    order = [p.doc_id for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset))]
+    assert sorted(order) == list(range(1200))
+    for quarter in range(4):  # each source has four documents, one for each quarter of the sequences
+        assert len({i // 4 for i in order[quarter * 300:(quarter + 1) * 300]}) >= 298
+
+
 def test_empty_table_packs_and_writes_nothing(documents, tokenizer, tmp_path):
     assert packing.pack(documents([]), tokenizer).count() == 0
     files = token_files.write_token_files(documents([]), str(tmp_path), tokenizer)
