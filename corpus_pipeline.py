@@ -15,9 +15,9 @@ from orderlens.llm.texts import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents more likely clean than toxic, by a model of the labelled ones."""
+    """Documents that don't count as toxic, by a model of the labelled ones."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return toxicity.fit(docs, labels).keep_clean(docs, below=0.5)
+    return toxicity.fit(docs, labels).keep_clean(docs, below=toxicity.TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     documents = _table(spark, root, "documents")
     model = toxicity.fit(documents, _table(spark, root, "labels").where(~held_out))
     return model.score(documents).select("doc_id", held_out.alias("held_out"), "score",
-                                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+                                         (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"))
 
 
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:

@@ -23,6 +23,8 @@ from orderlens.llm.texts import portions, stored, whole_texts
 #: Places of the second and third symbol after the first.
 GAPS = [(a, b) for b in range(2, 5) for a in range(1, b)]
 DECAY = 0.6
+#: Score from which on a text counts as toxic.
+TOXIC_FROM = 0.3
 _WEIGHTS = np.array([DECAY ** (b - 2) for _, b in GAPS], np.float32)
 _CODES = 1 << 15
 
@@ -147,7 +149,7 @@ class ToxicityModel:
 
         return whole_texts(documents).mapInArrow(run, "doc_id bigint, score double")
 
-    def keep_clean(self, documents: DataFrame, below: float = 0.5) -> DataFrame:
+    def keep_clean(self, documents: DataFrame, below: float = TOXIC_FROM) -> DataFrame:
         """``documents``, with all their columns, that score less than ``below``."""
         def run(batches):
             for batch in portions(batches, 4_000_000):

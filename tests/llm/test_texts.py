@@ -2,6 +2,7 @@ import re
 
 import numpy as np
 
+import corpus_pipeline
 from orderlens.llm import decontamination, licences, personal_data, toxicity
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -157,3 +158,14 @@ def test_toxicity_is_learned_and_tolerates_inserted_characters(documents, spark)
     assert kept.columns == documents(rows).columns and kept.count() == 450
     one = toxicity.fit(documents(rows), labels.where("toxic = 0"))
     assert one.scores([b"gronkwuz"])[0] < 0.3
+
+
+def test_pipeline_drops_all_that_counts_as_toxic(spark, tmp_path, monkeypatch):
+    class Scored:
+        def keep_clean(self, documents, below):
+            return documents.where(f"score < {below}")
+
+    spark.createDataFrame([(1, 0)], "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(toxicity, "fit", lambda documents, labels: Scored())
+    docs = spark.createDataFrame([(1, 0.1), (2, 0.29), (3, 0.3), (4, 0.45), (5, 0.9)], "doc_id bigint, score double")
+    assert {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()} == {1, 2}
