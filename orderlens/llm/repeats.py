@@ -34,9 +34,9 @@ ROUNDS = (1, 2)
 MARGIN = sum(3 * longest for longest in ROUNDS)
 #: An anchor is named after so many words from its start on.
 NAMED = 12
-#: Bytes kept of a window's hash. It is compared within one anchor only, whose
-#: 64-bit name has to be equal as well.
-HASH = 5
+#: Bytes of a window's hash, all of which are compared: very many windows may
+#: share an anchor, and nothing else tells them apart.
+HASH = 8
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -147,7 +147,7 @@ def anchored(texts: list[bytes], window: int):
     first, anchor = first[inside], anchor[inside]
     if not len(first):
         return [np.zeros(0, np.int64)] * 4 + [[]]
-    data = words.between(first, first + window).view(np.uint8).reshape(-1, 8)[:, :HASH].tobytes()
+    data = words.between(first, first + window).tobytes()
     owner = doc[first]
     blocks = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])])
     cuts = (np.r_[blocks, len(first)] * HASH).tolist()

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from orderlens.llm import embeddings, links, repeats, simhash
 
@@ -75,6 +76,14 @@ def test_repeats_equal_brute_force_on_periodic_and_shared_texts(documents):
         assert found[i].text == " ".join(w for w, g in zip(words, gone) if not g)
 
 
+def test_windows_repeat_only_if_their_whole_hashes_are_equal():
+    hashes = [b"12345678", b"12345999", b"12345678"]
+    rows = pa.RecordBatch.from_pydict({"anchor": [7] * 3, "doc_id": [1, 2, 3], "known": [False] * 3, "distance": [20] * 3,
+                                       "first": [0] * 3, "hashes": hashes, "n": [1] * 3})
+    found = [r for batch in repeats._repeated([rows]) for r in batch.to_pylist()]
+    assert found == [{"doc_id": 3, "first": 0, "n": 1}]
+
+
 def test_vectors_are_linked_like_by_brute_force(spark):
     chance = np.random.default_rng(3)
     centres = chance.standard_normal((8, 32))
