@@ -2,8 +2,8 @@
 
 Spans with a strict format (mail address, network address, card, telephone)
 count as they are. Looser candidates, such as a number in the form of a
-telephone or identity number, are judged: format, gazetteer and context
-labelers vote on each. Expectation-maximisation over the counts of all vote
+telephone or identity number, are judged: format and context labelers vote on
+each. Names of persons and places are not looked for. Expectation-maximisation over the counts of all vote
 patterns in the corpus estimates how reliable each labeler is, and a logistic
 classifier trained on the resulting posteriors decides on the spans.
 """
