@@ -16,6 +16,7 @@ from orderlens.llm import (
     decontamination,
     embeddings,
     licences,
+    neighbours,
     packing,
     personal_data,
     repeats,
@@ -98,3 +99,9 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and group of every embedding, at a cosine of 0.98 or more within its label."""
     return embeddings.near_vectors(_table(spark, root, "embeddings"), least=0.98)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest embeddings found for every hundredth one."""
+    vectors = _table(spark, root, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
