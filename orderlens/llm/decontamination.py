@@ -101,6 +101,12 @@ def _windows(texts: DataFrame, words: int, widths: list[int] | None = None, bits
     ``slots`` are the values behind placeholders, and 0 for plain words.
     """
     def run(batches):
+        try:
+            yield from cut(batches)
+        finally:
+            _known.clear()
+
+    def cut(batches):
         for batch in portions(batches):
             ids, found, places, sizes, values, slots = [], [], [], [], [], []
             for key, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
@@ -179,7 +185,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, words: int = 5, le
     ``words``-word template windows stand in order near one another in the
     document, with at least that share of values consistent: doc_id, item_id,
     similarity, consistency, and exact (no value differs). Null and empty
-    texts match nothing. Items with the same text are found alike, and items
+    texts match nothing. Rows that share a doc_id count as one document, and
+    those without one are left out. Items with the same text are found alike, and items
     of fewer words wherever all their words stand in a row.
     """
     items = stored(_windows(benchmark.where("item_id is not null").select(

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.links import components
-from orderlens.llm.texts import run_starts, stored
+from orderlens.llm.links import components, in_pairs
+from orderlens.llm.texts import stored
 
 #: Signs in each key, and keys of each vector. Two vectors with cosine 0.98
 #: agree in a sign with probability 0.936, in a key with 0.35, and in none of
@@ -24,6 +24,8 @@ from orderlens.llm.texts import run_starts, stored
 KEY_SIGNS, KEYS = 16, 28
 #: Standard deviations of the estimate's error that the bound allows for.
 CONFIDENCE = 5.0
+#: Vectors under one key that a task compares at a time.
+MOST = 4096
 _SEED = 20
 
 
@@ -66,36 +68,46 @@ def _keyed(batches):
                 ["label", "key", "vec_id", "n", "embedding", "keys"])
 
 
-def _linked(vectors: np.ndarray, keys: np.ndarray, n: np.ndarray, least: float, band: int):
-    """Within one key: links of each vector that no earlier key has, and labels of what they connect."""
-    norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-    turned = vectors / norms[:, None] @ rotations(vectors.shape[1], 1)
+def _linked(vectors: np.ndarray, keys: np.ndarray, n: np.ndarray, blocks: np.ndarray, least: float, band: int):
+    """Within one key: links of each vector that no earlier key has, and labels of what they connect.
+
+    Where two blocks meet, only links between them count; others count where a block meets itself.
+    """
+    units = vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
+    turned = units @ rotations(vectors.shape[1], 1)
     signs = np.where(turned > 0, 1.0, -1.0)
     counts, group = np.zeros(len(n), np.int64), np.arange(len(n))
+    apart = (blocks != blocks[0]).any()
     for start in range(0, len(n), 256):
         rows = slice(start, start + 256)
-        i, j = np.nonzero(possible(turned, signs, rows, least))
-        i += start
-        for a in range(0, len(i), 1 << 16):
-            x, y = i[a:a + (1 << 16)], j[a:a + (1 << 16)]
-            near = np.einsum("ij,ij->i", vectors[x], vectors[y]) / (norms[x] * norms[y]) >= least
-            x, y = x[near & (x != y)], y[near & (x != y)]
-            new = ~(keys[x, :band] == keys[y, :band]).any(axis=1)
-            np.add.at(counts, x[new], n[y[new]])
-            while (apart := group[x] != group[y]).any():
-                k = int(np.argmax(apart))
-                both = group[y[x == x[k]]]  # all that one vector links with
-                group[np.isin(group, np.r_[both, group[x[k]]])] = min(both.min(), group[x[k]])
+        maybe = possible(turned, signs, rows, least)
+        np.fill_diagonal(maybe[:, start:], False)
+        if apart:
+            maybe &= blocks[rows][:, None] != blocks
+        some = np.flatnonzero(maybe.any(axis=0))
+        near = maybe[:, some] & (units[rows] @ units[some].T >= least)
+        for i in np.flatnonzero(near.any(axis=1)):
+            both = np.unique(np.r_[group[start + i], group[some[near[i]]]])
+            if len(both) > 1:
+                group[np.isin(group, both)] = both[0]
+        for k in range(band):
+            near &= keys[rows, k][:, None] != keys[some, k]
+        counts[rows] += near @ n[some]
     return counts, group
 
 
 def _links(batches, least: float):
-    """Counts and links for each key, from rows sorted by label and key."""
+    """Counts and links for each key and pair of blocks, from rows sorted by them."""
     held = None
 
-    def find(rows: pa.RecordBatch):
+    def changes(rows: pa.RecordBatch) -> np.ndarray:
         label, key = np.asarray(rows["label"]), np.asarray(rows["key"])
-        starts = run_starts(label * (1 << 40) ^ key) if len(label) else []
+        pair = np.asarray(rows["pair"].to_pylist())
+        return np.flatnonzero((label[1:] != label[:-1]) | (key[1:] != key[:-1]) | (pair[1:] != pair[:-1])) + 1
+
+    def find(rows: pa.RecordBatch):
+        key, blocks = np.asarray(rows["key"]), np.asarray(rows["block"])
+        starts = np.r_[0, changes(rows)]
         ends = np.r_[starts[1:], len(key)]
         nodes, others, sums = [], [], []
         ids, n = np.asarray(rows["vec_id"]), np.asarray(rows["n"])
@@ -106,7 +118,7 @@ def _links(batches, least: float):
             part = rows["embedding"].slice(a, b - a)
             vectors = part.flatten().to_numpy().astype(np.float64).reshape(-1, size)
             keys = np.frombuffer(b"".join(rows["keys"].slice(a, b - a).to_pylist()), np.uint16).reshape(-1, KEYS)
-            counts, group = _linked(vectors, keys, n[a:b], least, int(key[a]) >> 16 & 0xFFFF)
+            counts, group = _linked(vectors, keys, n[a:b], blocks[a:b], least, int(key[a]) >> 16 & 0xFFFF)
             some = (counts > 0) | (group != np.arange(b - a))
             nodes.append(ids[a:b][some])
             others.append(ids[a:b][group[some]])
@@ -120,9 +132,7 @@ def _links(batches, least: float):
             batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
         if not batch.num_rows:
             continue
-        key, label = np.asarray(batch["key"]), np.asarray(batch["label"])
-        before = np.flatnonzero((key != key[-1]) | (label != label[-1]))
-        last = int(before[-1]) + 1 if len(before) else 0
+        last = int(np.r_[0, changes(batch)][-1])
         if last:
             yield find(batch.slice(0, last))
         held = batch.slice(last)
@@ -152,7 +162,8 @@ def near_vectors(vectors: DataFrame, *, least: float = 0.98) -> DataFrame:
                     "vectors")
     keyed = copies.select("vec_id", "label", "n", "embedding").mapInArrow(
         _keyed, "label bigint, key bigint, vec_id bigint, n bigint, embedding array<double>, keys binary")
-    links = stored(keyed.repartition("label", "key").sortWithinPartitions("label", "key").mapInArrow(
+    dealt = in_pairs(keyed, ["label", "key"], "vec_id", MOST)
+    links = stored(dealt.repartition("label", "key", "pair").sortWithinPartitions("label", "key", "pair").mapInArrow(
         lambda batches: _links(batches, least), "a bigint, b bigint, n_links bigint"), "vector-links")
     counts = links.groupBy("a").agg(F.sum("n_links").alias("others"))
     found = copies.join(counts, F.col("vec_id") == F.col("a"), "left").drop("a").join(

@@ -41,7 +41,10 @@ NOTICES = {
 TAGS = ("spdx-license-identifier:", "license-expression:")
 
 #: How much each licence restricts reuse of a text, from 0 (free) to 1.
+#: Expressions may name these and any whose name starts with ``licenseref-``.
 RESTRICTION = {
+    "unlicense": 0.0, "0bsd": 0.0, "wtfpl": 0.0, "zlib": 0.1, "bsl-1": 0.1, "postgresql": 0.1, "python-2": 0.1,
+    "ofl-1.1": 0.3, "artistic-2": 0.4, "mpl-1.1": 0.4, "cddl-1": 0.4, "epl-1": 0.4, "epl-2": 0.4,
     "cc0": 0.0, "mit": 0.1, "bsd": 0.1, "isc": 0.1, "apache-2": 0.1, "cc-by": 0.2,
     "mpl-2": 0.4, "epl": 0.4, "lgpl": 0.5, "lgpl-2": 0.5, "lgpl-3": 0.5,
     "gpl-2": 0.7, "gpl-3": 0.7, "cc-by-sa": 0.7, "agpl": 0.8, "agpl-3": 0.8,
@@ -51,7 +54,7 @@ UNKNOWN = 0.6
 
 # Control characters, punctuation and upper case of ASCII: what isn't a letter or digit parts words.
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
-_TOKEN = re.compile(r"\s*([()]|[a-z0-9][a-z0-9.+-]*)")
+_TOKEN = re.compile(r"[^\S\n]*([()]|[a-z0-9][a-z0-9.+-]*)")
 _PRIORITY = {"or": 1, "and": 2, "with": 3}
 
 
@@ -80,10 +83,15 @@ def _apply(operator: str, a: Licence, b: Licence) -> Licence:
 
 
 def evaluate(expression: str) -> Licence | None:
-    """Evaluate an and/or/with expression by two stacks, operators and values.
+    """What a lower-case expression comes to; None if it names no licence."""
+    return parsed(expression)[0]
 
-    It ends where the text stops being one. Missing brackets count as given at
-    the end. None if it names no licence.
+
+def parsed(text: str, at: int = 0) -> tuple[Licence | None, int]:
+    """Evaluate the and/or/with expression at a place of a text, and find its end.
+
+    Two stacks hold operators and values. The expression ends with its line, or
+    where the text stops being one. Missing brackets count as given at the end.
     """
     values: list[Licence] = []
     operators: list[str] = []
@@ -93,8 +101,8 @@ def evaluate(expression: str) -> Licence | None:
             b, a = values.pop(), values.pop()
             values.append(_apply(operators.pop(), a, b))
 
-    at, want_value = 0, True
-    while found := _TOKEN.match(expression, at):
+    want_value = True
+    while found := _TOKEN.match(text, at):
         token = found[1]
         if token == "(" and want_value:
             operators.append(token)
@@ -107,6 +115,9 @@ def evaluate(expression: str) -> Licence | None:
             want_value = True
         elif token not in _PRIORITY and token not in "()" and want_value:
             label = label_of(token.rstrip("."))
+            exception = bool(operators) and operators[-1] == "with"
+            if not (exception or label in RESTRICTION or label.startswith("licenseref-")):
+                break
             values.append(Licence(frozenset([label]), RESTRICTION.get(label, UNKNOWN)))
             want_value = False
         else:
@@ -119,7 +130,7 @@ def evaluate(expression: str) -> Licence | None:
             operators.pop()
     operators = [o for o in operators if o != "("]
     reduce_to(1)
-    return values[0] if values else None
+    return (values[0] if values else None), at
 
 
 @functools.cache
@@ -161,9 +172,9 @@ def scan(text: str) -> tuple[int, list[int], set[str], set[str], list[str], floa
     if tagged:
         lower = text.lower()
         for end, _ in _automaton(TAGS).iter(lower):
-            line = re.compile(r"[^\n]*").match(lower, end + 1)[0]
-            if found := evaluate(line):
-                expressions.append(line.strip())
+            found, stop = parsed(lower, end + 1)
+            if found:
+                expressions.append(lower[end + 1:stop].strip())
                 labels |= found.labels
                 restriction = max(restriction, found.restriction)
     return len(words), places, counted, labels, expressions, restriction
@@ -180,7 +191,8 @@ def find_licences(documents: DataFrame) -> DataFrame:
     Returns doc_id, n_words, n_base (places of counted notices), first_word
     and last_word (the smallest and largest such place, null without any),
     base_labels and labels (distinct, sorted, comma-joined), expressions, and
-    score: how much the licences found restrict reuse, 0 without any.
+    score: how much the licences found restrict reuse, 0 without any. Repeated
+    rows and rows without a doc_id are looked at like any other.
     """
     def run(batches):
         for batch in portions(batches):

@@ -8,6 +8,28 @@ from pyspark.sql import functions as F
 from orderlens.llm.texts import stored
 
 
+def in_pairs(keyed: DataFrame, by: list[str], member: str, most: int) -> DataFrame:
+    """``keyed`` with columns block and pair, so that no group of ``by`` and pair is large.
+
+    A group with more than ``most`` rows is cut into blocks of about that size,
+    by a hash of ``member``. Each block then meets every other one, and itself,
+    in a group of its own, so all pairs of rows still meet. A pair is named
+    after its blocks; it has the same one twice where a block meets itself.
+    """
+    large = stored(keyed.groupBy(*by).agg(F.count("*").alias("n")).where(F.col("n") > most).select(
+        *by, F.ceil(F.col("n") / most).alias("blocks")), "large-groups")
+    found = large.count()
+    if not found:
+        return keyed.withColumns({"block": F.lit(0).cast("bigint"), "pair": F.lit("0 0")})
+    if found <= 1_000_000:  # a few dozen MB
+        large = F.broadcast(large)
+    block = F.coalesce(F.pmod(F.xxhash64(member), F.col("blocks")), F.lit(0))
+    others = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("blocks", F.lit(1)) - 1))
+    dealt = keyed.join(large, by, "left").withColumn("block", block).withColumn("other", others)
+    pair = F.concat_ws(" ", F.least("block", "other"), F.greatest("block", "other"))
+    return dealt.withColumn("pair", pair).drop("blocks", "other")
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach: columns node, component.
 

@@ -139,11 +139,15 @@ def _tokenised(documents: DataFrame, queues: dict[str, int], tokenizer: str, end
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
+        with encoder(tokenizer) as codec:
+            yield from placed(batches, codec)
+
+    def placed(batches, codec):
         part, seen, own = TaskContext.get().partitionId(), [0] * (len(queues) + 1), Counter()
         for batch in portions(batches):
             sources = batch["source"].to_pylist()
             queue = [queues.get(s, _COMMON) for s in sources]
-            ids = [x + end for x in encoder(tokenizer).encode(batch["text"].to_pylist())]
+            ids = [x + end for x in codec.encode(batch["text"].to_pylist())]
             before, before_own = [], []
             for q, s, x in zip(queue, sources, ids):
                 before.append(seen[q])

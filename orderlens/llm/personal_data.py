@@ -10,6 +10,8 @@ classifier trained on the resulting posteriors decides on the spans.
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import re
 from dataclasses import dataclass
 
@@ -167,9 +169,14 @@ def fit(documents: DataFrame) -> SpanModel:
 def spans(text: str, model: SpanModel) -> list[tuple[str, int, int]]:
     """All spans of a text, by kind and start. Candidates that overlap a strict span are dropped."""
     found = strict_spans(text)
-    sure = [(a, b) for _, a, b in found]
-    return found + [(kind, a, b) for kind, a, b, vote in _candidates(text)
-                    if model.accepts(kind, vote) and not any(a < d and c < b for c, d in sure)]
+    sure = sorted((a, b) for _, a, b in found)
+    starts, ends = [a for a, _ in sure], list(itertools.accumulate((b for _, b in sure), max))
+
+    def free(start: int, end: int) -> bool:
+        before = bisect.bisect_left(starts, end)
+        return not before or ends[before - 1] <= start
+
+    return found + [(kind, a, b) for kind, a, b, vote in _candidates(text) if model.accepts(kind, vote) and free(a, b)]
 
 
 def find_personal_data(documents: DataFrame, model: SpanModel | None = None) -> DataFrame:
@@ -177,6 +184,7 @@ def find_personal_data(documents: DataFrame, model: SpanModel | None = None) ->
 
     Returns doc_id and spans, an array of kind, start and end in code points
     (end exclusive), ordered by kind as in STRICT and LOOSE and then by start.
+    Repeated rows and rows without a doc_id are searched like any other.
     """
     model = model or fit(documents)
     kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])

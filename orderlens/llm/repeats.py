@@ -25,15 +25,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.texts import Memo, portions, whole_texts
+from orderlens.llm.texts import Memo, portions, stored, whole_texts
 
 #: Longest symbol, in words, that a round still joins.
 ROUNDS = (1, 2)
 #: Words around a border on which it depends: each round looks at most at two
 #: symbols on one side of it to join doubles and at one to join pairs.
 MARGIN = sum(3 * longest for longest in ROUNDS)
-#: An anchor is named after so many words from its start on.
+#: An anchor is named after the words around it that every window with it holds:
+#: MARGIN before its start and so many from there on.
 NAMED = 12
+#: Windows of one anchor that a task tells apart itself. Spark groups the others.
+MOST = 500_000
 #: Bytes of a window's hash, all of which are compared: very many windows may
 #: share an anchor, and nothing else tells them apart.
 HASH = 8
@@ -136,11 +139,12 @@ def anchored(texts: list[bytes], window: int):
 
     # Name and place in one number: equal names fall to the leftmost place.
     places = np.full(n, np.iinfo(np.uint64).max)
-    places[starts] = (names & ~np.uint64((1 << 26) - 1)) | starts.astype(np.uint64)
+    low = np.uint64((1 << max(n.bit_length(), 26)) - 1)
+    places[starts] = (names & ~low) | starts.astype(np.uint64)
     # From MARGIN words after a window's start to MARGIN and one symbol before its end.
     width = window - 2 * MARGIN - max(ROUNDS) * 2 + 1
     first = np.arange(n - window + 1)
-    anchor = (_smallest(places[MARGIN:], width)[:len(first)] & np.uint64((1 << 26) - 1)).astype(np.int64)
+    anchor = (_smallest(places[MARGIN:], width)[:len(first)] & low).astype(np.int64)
 
     doc = np.repeat(np.arange(len(texts)), sizes)
     inside = doc[:n - window + 1] == doc[window - 1:]
@@ -152,16 +156,23 @@ def anchored(texts: list[bytes], window: int):
     blocks = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])])
     cuts = (np.r_[blocks, len(first)] * HASH).tolist()
     at = anchor[blocks]
-    return [owner[blocks], words.between(at, at + NAMED).view(np.int64), at - first[blocks],
+    return [owner[blocks], words.between(at - MARGIN, at + NAMED).view(np.int64), at - first[blocks],
             first[blocks] - begins[owner[blocks]], [data[a:b] for a, b in zip(cuts, cuts[1:])]]
 
 
-_BLOCKS = "anchor bigint, doc_id bigint, known boolean, distance int, first bigint, hashes binary"
+_BLOCKS = "anchor bigint, doc_id bigint, sum bigint, known boolean, distance int, first bigint, hashes binary"
 
 
 def _blocks(batches, window: int):
     """Blocks to compare. Of equal ones in a batch only the smallest document's go on;
     the others are known to be repeats."""
+    try:
+        yield from _cut(batches, window)
+    finally:
+        _names.clear()
+
+
+def _cut(batches, window: int):
     for batch in batches:
         for part in portions([batch.sort_by("doc_id")]):
             owner, anchor, distance, first, hashes = anchored(part["text"].cast(pa.binary()).to_pylist(), window)
@@ -173,50 +184,74 @@ def _blocks(batches, window: int):
             known = np.fromiter((seen.setdefault(k, i) < i for k, i in zip(keys, ids.tolist())), bool, len(ids))
             # Known repeats need no partner, so any key does; the document's spreads them.
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.where(known, ids, anchor)), pa.array(ids), pa.array(known),
+                [pa.array(np.where(known, ids, anchor)), pa.array(ids), pa.array(np.asarray(part["sum"])[owner]), pa.array(known),
                  pa.array(distance.astype(np.int32)), pa.array(first),
                  pa.array([b"" if k else h for k, h in zip(known.tolist(), hashes)], pa.binary()),
                  pa.array([len(h) // HASH for h in hashes], pa.int32())],
-                ["anchor", "doc_id", "known", "distance", "first", "hashes", "n"])
+                ["anchor", "doc_id", "sum", "known", "distance", "first", "hashes", "n"])
+
+
+_RUNS = "doc_id bigint, sum bigint, first bigint, n bigint, hash bigint, distance int"
+
 
+def _repeated(batches, most: int):
+    """Runs of repeated windows, from blocks sorted by anchor and doc_id.
 
-def _repeated(batches):
-    """Runs of repeated windows, from blocks sorted by anchor and doc_id."""
+    Once an anchor has ``most`` different windows, each place of any further one
+    is returned by itself, undecided, with the window's hash and distance.
+    """
     current, owners = None, {}
     for batch in batches:
-        anchor, ids = batch["anchor"].to_numpy(), batch["doc_id"].to_numpy()
-        known = np.asarray(batch["known"])
-        found = [(ids[known], np.asarray(batch["first"])[known], np.asarray(batch["n"])[known])]
+        if not batch.num_rows:
+            continue
+        anchor, known = batch["anchor"].to_numpy(), np.asarray(batch["known"])
         # Only anchors that occur again need a look; the batch's ends may go on outside.
         again = np.r_[False, anchor[1:] == anchor[:-1]] | np.r_[anchor[1:] == anchor[:-1], False]
         again[[0, -1]] = True
         rows = batch.filter(pa.array(again & ~known))
-        docs, firsts, counts = [], [], []
-        for key, doc, distance, first, hashes in zip(*(rows[c].to_pylist() for c in (
-                "anchor", "doc_id", "distance", "first", "hashes"))):
+        found = []
+        for key, doc, total, distance, first, hashes in zip(*(rows[c].to_pylist() for c in (
+                "anchor", "doc_id", "sum", "distance", "first", "hashes"))):
             if key != current:
                 current, owners = key, {}
             run = 0
             for i in range(len(hashes) // HASH):
                 window = (distance - i, hashes[i * HASH:(i + 1) * HASH])
-                if owners.setdefault(window, doc) < doc:
+                owner = owners.get(window)
+                if owner is None and len(owners) < most:
+                    owner = owners[window] = doc
+                if owner is None:
+                    found.append((doc, total, first + i, 1, int.from_bytes(window[1], "little", signed=True), window[0]))
+                if owner is not None and owner < doc:
                     run += 1
                 elif run:
-                    docs.append(doc), firsts.append(first + i - run), counts.append(run)
+                    found.append((doc, total, first + i - run, run, None, None))
                     run = 0
             if run:
-                docs.append(doc), firsts.append(first + len(hashes) // HASH - run), counts.append(run)
-        found.append((np.array(docs, np.int64), np.array(firsts, np.int64), np.array(counts, np.int64)))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*found)],
-                                         ["doc_id", "first", "n"])
+                found.append((doc, total, first + len(hashes) // HASH - run, run, None, None))
+        columns = list(zip(*found)) or [()] * 6
+        whole = batch.filter(pa.array(known)).select(["doc_id", "sum", "first", "n"])
+        for part in ([*columns[:4], columns[4], columns[5]], [*whole.columns, [None] * whole.num_rows, [None] * whole.num_rows]):
+            yield pa.RecordBatch.from_arrays(
+                [c.cast(t) if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(part, [pa.int64()] * 5 + [pa.int32()])],
+                ["doc_id", "sum", "first", "n", "hash", "distance"])
 
 
 def repeated_windows(documents: DataFrame, window: int = 50) -> DataFrame:
-    """Runs of ``n`` consecutive windows from word ``first`` on that start in a document with a smaller id."""
-    blocks = whole_texts(documents).where("doc_id is not null").mapInArrow(
-        lambda batches: _blocks(batches, window), f"{_BLOCKS}, n int")
-    return blocks.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(
-        _repeated, "doc_id bigint, first bigint, n bigint")
+    """Runs of ``n`` consecutive windows from word ``first`` on that start in a document with a smaller id.
+
+    ``sum`` is a checksum of the text, which tells rows with one doc_id apart.
+    """
+    texts = whole_texts(documents).where("doc_id is not null").withColumn("sum", F.crc32("text"))
+    blocks = texts.mapInArrow(lambda batches: _blocks(batches, window), f"{_BLOCKS}, n int")
+    most = MOST
+    runs = stored(blocks.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(
+        lambda batches: _repeated(batches, most), _RUNS), "repeated-windows")
+    sure, open_ones = runs.where("hash is null"), runs.where("hash is not null")
+    if not open_ones.isEmpty():
+        least = open_ones.groupBy("hash", "distance").agg(F.min("doc_id").alias("owner"))
+        sure = sure.unionByName(open_ones.join(least, ["hash", "distance"]).where("owner < doc_id").select(runs.columns))
+    return sure.select("doc_id", "sum", "first", "n")
 
 
 def without_repeats(documents: DataFrame, *, window: int = 50) -> DataFrame:
@@ -224,12 +259,12 @@ def without_repeats(documents: DataFrame, *, window: int = 50) -> DataFrame:
 
     Words are runs of characters other than ASCII white space, kept as they
     are; a null text has none. Windows are judged on the given texts, not on
-    what is left of them. Rows with equal doc_id count as one document for
-    the comparison; a null doc_id is left whole.
+    what is left of them. Rows with equal doc_id count as one document, so they
+    are no repeats of one another. A text without a doc_id is left whole.
 
     Returns doc_id, n_words, n_removed and text, the other words joined by spaces.
     """
-    runs = repeated_windows(documents, window).groupBy("doc_id").agg(
+    runs = repeated_windows(documents, window).groupBy("doc_id", "sum").agg(
         F.collect_list(F.struct("first", "n")).alias("runs"))  # at most one run for each word of a document
 
     def run(batches):
@@ -251,6 +286,6 @@ def without_repeats(documents: DataFrame, *, window: int = 50) -> DataFrame:
                 [batch["doc_id"], pa.array(totals, pa.int64()), pa.array(gone, pa.int64()),
                  pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 
-    return whole_texts(documents).join(runs, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
+    return whole_texts(documents).withColumn("sum", F.crc32("text")).join(runs, ["doc_id", "sum"], "left").select("doc_id", "text", "runs").mapInArrow(
         run, "doc_id bigint, n_words bigint, n_removed bigint, text string")
 

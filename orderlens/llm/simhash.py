@@ -14,10 +14,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.links import components
+from orderlens.llm.links import components, in_pairs
 from orderlens.llm.texts import portions, run_starts, stored, whole_texts
 
 SEED = 42
+#: Fingerprints under one key that a task compares at a time.
+MOST = 200_000
 
 
 def fingerprint(text: bytes, words: int) -> int:
@@ -97,7 +99,7 @@ def _grow(prints: np.ndarray, bits: int) -> list[tuple[int, int]]:
 
 def _links(batches, bits: int):
     """Links among rows sorted by key; the last key of a batch may go on in the next."""
-    held_key, held = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    held_key, held = np.zeros(0, np.int64), np.zeros(0, np.int64)  # a key and its pair of blocks in one hash
 
     def find(keys, prints):
         starts = run_starts(keys)
@@ -131,10 +133,14 @@ def near_duplicates(documents: DataFrame, *, words: int = 4, bits: int = 4) -> D
     Returns doc_id, fingerprint (16 hex digits) and component_id, the smallest
     doc_id of the group. Documents without words have fingerprint zero and are
     linked like any other. Copies share one fingerprint and are compared once.
+    Every row is returned, also repeated ones; a null doc_id is never the
+    smallest.
     """
     prints = stored(fingerprints(documents, words), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    keyed = distinct.select("fingerprint", F.explode(_keys(bits)).alias("key"))
+    keyed = in_pairs(distinct.select("fingerprint", F.explode(_keys(bits)).alias("key")), ["key"], "fingerprint", MOST)
+    keyed = keyed.select("fingerprint", F.when(F.col("pair") == "0 0", F.col("key")).otherwise(
+        F.xxhash64("key", "pair")).alias("key"))
     links = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(
         lambda batches: _links(batches, bits), "a bigint, b bigint")
     groups = components(links)
@@ -147,6 +153,16 @@ def near_duplicates(documents: DataFrame, *, words: int = 4, bits: int = 4) -> D
 
 
 def keep_one(documents: DataFrame, **options) -> DataFrame:
-    """``documents`` with only the smallest doc_id of each group; rows without a doc_id stay."""
-    copies = stored(near_duplicates(documents, **options).where("doc_id <> component_id").select("doc_id"), "copies")
-    return documents.join(copies, "doc_id", "left_anti")
+    """``documents`` with one row of each group, one with its smallest doc_id.
+
+    Of rows that share that doc_id any one stays. Rows without a doc_id stay.
+    """
+    found = stored(near_duplicates(documents, **options).where("doc_id is not null").groupBy("doc_id").agg(
+        F.count("*").alias("n"), F.min("component_id").alias("component_id")), "copies")
+    kept = documents.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(
+        *documents.columns)
+    repeated = found.where("n > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*documents.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(*documents.columns).unionAll(once)

@@ -28,7 +28,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 class Memo(dict):
-    """``make(key)`` for every key asked for; short keys are kept, up to a fixed number."""
+    """``make(key)`` for every key asked for; short keys are kept, up to a fixed number.
+
+    Python workers outlive their tasks, so a task clears what it has filled.
+    """
 
     def __init__(self, make, most: int = 300_000, longest: int = 48):
         super().__init__()

@@ -79,14 +79,16 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, *, leng
     Files that it doesn't name come from attempts that failed.
     """
     def run(batches):
+        with encoder(tokenizer) as codec:
+            yield from written(batches, codec)
+
+    def written(batches, codec):
         part, name = TaskContext.get().partitionId(), uuid.uuid4().hex
-        codec, store = None, None
-        docs, sizes = [], []
+        writer, docs, sizes = None, [], []
         for batch in portions(batches):
             if not batch.num_rows:
                 continue
-            if codec is None:
-                codec = encoder(tokenizer)
+            if writer is None:
                 store, root = _filesystem(folder)
                 store.create_dir(root, recursive=True)
                 path = f"{root}/part-{part:06d}-{name}"
@@ -96,7 +98,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, *, leng
             for ids in codec.encode(batch["text"].to_pylist()):
                 writer.add(np.r_[np.frombuffer(ids, "<u4"), np.uint32(end_id)])
                 sizes.append(len(ids) // 4 + 1)
-        if codec is None:
+        if writer is None:
             return
         writer.close()
         sink.close()
@@ -126,6 +128,7 @@ class SequenceFile:
         self.source = pa.memory_map(name) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(name)
         self.file = ipc.open_file(self.source)
         self.length = self.file.schema.field("ids").type.list_size
+        self.last = -1, np.zeros(0)
 
     def batch(self, k: int) -> np.ndarray:
         """The ids of record batch ``k``, one after another."""
@@ -137,10 +140,16 @@ class SequenceFile:
         return row["ids"].flatten().to_numpy(), row["mask"].flatten()
 
     def tokens(self, start: int, n: int) -> np.ndarray:
-        """``n`` ids from the file's token ``start`` on."""
+        """``n`` ids from the file's token ``start`` on.
+
+        The last batch read is kept, so that reading in order fetches each one once.
+        """
         size = BATCH * self.length
-        parts = [self.batch(k)[max(start - k * size, 0):start + n - k * size]
-                 for k in range(start // size, -(-(start + n) // size))]
+        parts = []
+        for k in range(start // size, -(-(start + n) // size)):
+            if self.last[0] != k:
+                self.last = k, self.batch(k)
+            parts.append(self.last[1][max(start - k * size, 0):start + n - k * size])
         return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 

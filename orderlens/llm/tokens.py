@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from contextlib import contextmanager
 
 import numpy as np
 
@@ -22,11 +23,11 @@ class TextEncoder:
     """Encodes texts with a byte-level BPE tokenizer file.
 
     Special tokens' strings count as ordinary text. Most words of a corpus
-    recur, so the first ``most`` distinct words are kept with their ids, and
-    later ones for as long as the texts at hand need them.
+    recur, so the first ``most`` distinct words (about 280 bytes each) are kept
+    with their ids, and later ones for as long as the texts at hand need them.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         from tokenizers import Tokenizer
 
@@ -85,7 +86,19 @@ class TextEncoder:
         return out
 
 
-@functools.lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
-    """One encoder per worker process and tokenizer file."""
+@functools.lru_cache(maxsize=1)
+def _loaded(path: str) -> TextEncoder:
     return TextEncoder(path)
+
+
+@contextmanager
+def encoder(path: str):
+    """The worker process's encoder for a tokenizer file; its words are forgotten at the end.
+
+    A Python worker outlives its tasks, and the next one may need the memory.
+    """
+    codec = _loaded(path)
+    try:
+        yield codec
+    finally:
+        codec.known.clear()

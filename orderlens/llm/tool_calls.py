@@ -7,14 +7,14 @@ the same text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.texts import stored
 
 CALLS = "struct<tool_calls: array<struct<id: string, name: string, arguments: string>>>"
 RESULT = "struct<tool_call_id: string, content: string>"
-KEY = ["conv_id", "call_id"]
+KEY = ["conv_id", "call_id", "use"]  # an id may be used more than once
 
 #: The JSON type of a variant, by the start of its Spark type.
 _TYPE = """CASE WHEN schema_of_variant(value) = 'VOID' THEN 'null'
@@ -26,19 +26,24 @@ _TYPE = """CASE WHEN schema_of_variant(value) = 'VOID' THEN 'null'
 
 
 def tool_calls(messages: DataFrame) -> DataFrame:
-    """A row for each call in assistant messages; of calls that share an id, the first."""
+    """A row for each call in assistant messages; ``use`` counts the calls of a conversation that share an id."""
     turns = messages.where("role = 'assistant'").select(
         "conv_id", "turn", F.posexplode(F.from_json("text", CALLS)["tool_calls"]).alias("position", "call"))
-    return turns.where("call.id is not null").groupBy("conv_id", F.col("call.id").alias("call_id")).agg(
-        F.min(F.struct("turn", "position", "call.name", "call.arguments")).alias("first")).select(*KEY, "first.*")
+    return turns.where("call.id is not null").select(
+        "conv_id", F.col("call.id").alias("call_id"), _use("call.id", "turn", "position", "call.name", "call.arguments"),
+        "turn", "position", "call.name", "call.arguments")
+
+
+def _use(key: str, *order: str) -> Column:
+    return F.row_number().over(Window.partitionBy("conv_id", key).orderBy(*order)).alias("use")
 
 
 def tool_results(messages: DataFrame) -> DataFrame:
-    """A row for each answered id: the first answer in tool messages."""
+    """A row for each answer in tool messages; ``use`` counts those with one id."""
     answers = messages.where("role = 'tool'").select("conv_id", "turn", F.from_json("text", RESULT).alias("r"))
-    return answers.where("r.tool_call_id is not null").groupBy("conv_id", F.col("r.tool_call_id").alias("call_id")).agg(
-        F.min(F.struct(F.col("turn").alias("result_turn"), F.col("r.content").alias("result"))).alias("first")
-    ).select(*KEY, "first.*")
+    return answers.where("r.tool_call_id is not null").select(
+        "conv_id", F.col("r.tool_call_id").alias("call_id"), _use("r.tool_call_id", "turn", "r.content"),
+        F.col("turn").alias("result_turn"), F.col("r.content").alias("result"))
 
 
 def argument_errors(calls: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -68,20 +73,20 @@ def argument_errors(calls: DataFrame, schemas: DataFrame) -> DataFrame:
 def levels(calls: DataFrame) -> DataFrame:
     """The level of each call in an order in which it follows all calls that it uses.
 
-    An argument uses another call's result by ``${its id}``. Calls that use
+    An argument uses another call's result by ``${its id}``, the first result where several calls share it. Calls that use
     none have level 0, others one more than the highest they use. Those in a
     circle, or behind one, have no level. Each pass places one more level, so
     the passes are as many as the longest chain of calls.
     """
     uses = calls.select(*KEY, F.explode(F.array_distinct(F.regexp_extract_all(
         F.coalesce("arguments", F.lit("")), F.lit(r"\$\{([^}]+)\}"), F.lit(1)))).alias("used"))
-    known = calls.select("conv_id", F.col("call_id").alias("used"))
+    known = calls.where("use = 1").select("conv_id", F.col("call_id").alias("used"))
     waiting = stored(uses.join(known, ["conv_id", "used"]), "tool-uses")
     placed = calls.select(*KEY).join(waiting.select(*KEY).distinct(), KEY, "left_anti").withColumn("level", F.lit(0))
     last, level = placed, 0
     while not waiting.isEmpty():
         level += 1
-        free = last.select("conv_id", F.col("call_id").alias("used"))
+        free = last.where("use = 1").select("conv_id", F.col("call_id").alias("used"))
         left = stored(waiting.join(free, ["conv_id", "used"], "left_anti"), "tool-uses")
         last = stored(waiting.select(*KEY).distinct().join(left.select(*KEY).distinct(), KEY, "left_anti")
                       .withColumn("level", F.lit(level)), "tool-levels")
@@ -97,9 +102,10 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     ``messages`` has conv_id, turn, role and text. An assistant's text may be
     a JSON object with tool_calls (id, name, arguments), a tool's one with
     tool_call_id and content; other texts are passed over. Calls and results
-    are joined by conversation and id. Of several with one id the first counts.
+    are joined by conversation and id. Where an id is used several times, the
+    first call has the first result, the second the second, and so on.
 
-    Returns conv_id, call_id, name, turn, level (calls sorted by level, turn
+    Returns conv_id, call_id, use (1 for the first call with this id), name, turn, level (calls sorted by level, turn
     and position follow all they depend on; null in a circle), position,
     answered, errors, and json: the linked call with sorted keys and no white
     space. A result without a call is a row with the error "no call".

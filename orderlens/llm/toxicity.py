@@ -25,6 +25,8 @@ GAPS = [(a, b) for b in range(2, 5) for a in range(1, b)]
 DECAY = 0.6
 #: Score from which on a text counts as toxic.
 TOXIC_FROM = 0.3
+#: Labelled texts of either kind without which no model is trained.
+LEAST_TEXTS = 8
 _WEIGHTS = np.array([DECAY ** (b - 2) for _, b in GAPS], np.float32)
 _CODES = 1 << 15
 
@@ -159,13 +161,19 @@ class ToxicityModel:
         return documents.mapInArrow(run, documents.schema)
 
 
-def _calibrate(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+def _untrained(toxic: int, clean: int) -> ToxicityModel:
+    """The same score for every text: the share of toxic labels, but never enough to call a text toxic."""
+    share = min((toxic + 1) / (toxic + clean + 2), 0.9 * TOXIC_FROM)
+    return ToxicityModel(np.zeros(_CODES, np.float32), 0.0, float(np.log(share / (1 - share))))
+
+
+def _calibrate(worst: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
     """Logistic regression of the label on the worst word's value."""
     x, beta = np.c_[worst, np.ones(len(worst))], np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
-        beta = beta + np.linalg.solve(hessian, x.T @ (toxic - p) - 1e-3 * beta)
+        hessian = (x * (weights * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
+        beta = beta + np.linalg.solve(hessian, x.T @ (weights * (toxic - p)) - 1e-3 * beta)
     return float(beta[0]), float(beta[1])
 
 
@@ -176,8 +184,10 @@ def fit(documents: DataFrame, labels: DataFrame, *, texts: int = 4000, words: in
     At most ``texts`` texts of either kind are drawn, by a hash of doc_id, and
     read whole; three in four train the machine and the others its
     probabilities. Of their words, the ``words`` found in the largest share of
-    either kind are examples. Null labels are ignored. Without texts of both
-    kinds every score is the share of toxic ones.
+    either kind are examples. Null labels are ignored, and so are labels without
+    a text. With fewer than LEAST_TEXTS texts of either kind, or if the trained
+    model can't tell them apart, every text gets one score below TOXIC_FROM:
+    nothing counts as toxic for lack of labels.
     """
     order = F.xxhash64("doc_id")
     known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
@@ -194,12 +204,14 @@ def fit(documents: DataFrame, labels: DataFrame, *, texts: int = 4000, words: in
                     "word": pa.array(found, pa.binary()).cast(pa.string()), "toxic": pa.array([toxic] * len(found), pa.int32())})
 
     sizes = {row.toxic: row["count"] for row in sample.groupBy("toxic").count().collect()}
-    if len(sizes) < 2:
-        share = 0.999 if 1 in sizes else 0.001
-        return ToxicityModel(np.zeros(_CODES, np.float32), 0.0, float(np.log(share / (1 - share))))
+    toxic_texts, clean_texts = sizes.get(1, 0), sizes.get(0, 0)
+    if min(toxic_texts, clean_texts) < LEAST_TEXTS:
+        return _untrained(toxic_texts, clean_texts)
     counts = sample.where("not later").mapInArrow(distinct, "word string, toxic int").groupBy("word").agg(
         (F.sum("toxic") / sizes[1]).alias("toxic"), (F.sum(1 - F.col("toxic")) / sizes[0]).alias("clean"))
     examples = counts.orderBy(F.greatest("toxic", "clean").desc(), "word").limit(words).collect()
+    if not (sum(r.toxic for r in examples) and sum(r.clean for r in examples)):
+        return _untrained(toxic_texts, clean_texts)
     table, bias = _train([r.word for r in examples], np.array([r.toxic for r in examples]),
                          np.array([r.clean for r in examples]), landmarks)
     model = ToxicityModel(table, 1.0, 0.0)
@@ -209,6 +221,17 @@ def fit(documents: DataFrame, labels: DataFrame, *, texts: int = 4000, words: in
             yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(
                 model.worst(batch["text"].cast(pa.binary()).to_pylist()))], ["toxic", "worst"])
 
-    values = sample.where("later").select("toxic", "text").mapInArrow(worst, "toxic int, worst double").collect()
-    slope, offset = _calibrate(np.array([v.worst for v in values]), np.array([v.toxic for v in values]))
-    return ToxicityModel(table, slope, offset)
+    def values(of: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        found = of.select("toxic", "text").mapInArrow(worst, "toxic int, worst double").collect()
+        return np.array([v.worst for v in found]), np.array([v.toxic for v in found])
+
+    value, toxic = values(sample.where("later"))
+    if len(set(toxic)) < 2:
+        value, toxic = values(sample)
+    # The kinds are drawn apart, so each text stands for as many labels as its kind has.
+    labels_of = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
+    weights = np.where(toxic == 1, labels_of[1] / toxic_texts, labels_of[0] / clean_texts)
+    slope, offset = _calibrate(value, toxic, weights / weights.mean())
+    model = ToxicityModel(table, slope, offset)
+    called = 1 / (1 + np.exp(-np.clip(slope * value + offset, -30, 30))) >= TOXIC_FROM
+    return model if slope > 0 and called[toxic == 0].mean() < 0.5 else _untrained(toxic_texts, clean_texts)

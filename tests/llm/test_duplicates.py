@@ -1,7 +1,6 @@
 import random
 
 import numpy as np
-import pyarrow as pa
 
 from orderlens.llm import embeddings, links, repeats, simhash
 
@@ -76,12 +75,38 @@ def test_repeats_equal_brute_force_on_periodic_and_shared_texts(documents):
         assert found[i].text == " ".join(w for w, g in zip(words, gone) if not g)
 
 
-def test_windows_repeat_only_if_their_whole_hashes_are_equal():
-    hashes = [b"12345678", b"12345999", b"12345678"]
-    rows = pa.RecordBatch.from_pydict({"anchor": [7] * 3, "doc_id": [1, 2, 3], "known": [False] * 3, "distance": [20] * 3,
-                                       "first": [0] * 3, "hashes": hashes, "n": [1] * 3})
-    found = [r for batch in repeats._repeated([rows]) for r in batch.to_pylist()]
-    assert found == [{"doc_id": 3, "first": 0, "n": 1}]
+def test_frequent_phrases_are_split_and_rows_with_one_id_stay_apart(documents, monkeypatch):
+    monkeypatch.setattr(repeats, "MOST", 3)
+    chance = random.Random(7)
+    phrase = [f"p{i}" for i in range(30)]
+    rows = []
+    for i in range(60):  # few different words before and after one phrase
+        rows.append((i, " ".join([chance.choice("ab")] * 25 + phrase + [chance.choice("cd")] * 25)))
+    rows += [(70, "short text"), (70, rows[0][1]), (70, "x " * 60)]
+    found = repeats.without_repeats(documents(rows), window=50).collect()
+    first = {}
+    for i, text in rows[:60]:
+        for k in range(31):
+            first.setdefault(tuple(text.split()[k:k + 50]), i)
+    for i, text in rows[:60]:
+        gone = set()
+        for k in range(31):
+            if first[tuple(text.split()[k:k + 50])] < i:
+                gone |= set(range(k, k + 50))
+        assert [r.n_removed for r in found if r.doc_id == i] == [len(gone)]
+    assert sorted((r.n_words, r.n_removed) for r in found if r.doc_id == 70) == [(2, 0), (60, 0), (80, 80)]
+
+
+def test_hot_groups_are_compared_in_pairs_of_blocks(spark, documents, monkeypatch):
+    monkeypatch.setattr(simhash, "MOST", 7)
+    monkeypatch.setattr(embeddings, "MOST", 7)
+    test_fingerprints_are_linked_like_by_brute_force(documents)
+    test_vectors_are_linked_like_by_brute_force(spark)
+
+
+def test_one_row_of_repeated_rows_stays(documents):
+    kept = simhash.keep_one(documents([(1, "a b c d e"), (1, "a b c d e"), (2, "a b c d e"), (3, "f g h i"), (None, "a b c d e")]))
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "3", "None"]
 
 
 def test_vectors_are_linked_like_by_brute_force(spark):

@@ -32,6 +32,14 @@ def test_licence_places_equal_a_word_by_word_search(documents):
     assert licences.find_licences(documents([])).count() == 0
 
 
+def test_expressions_end_where_no_licence_is_named():
+    text = "license-expression: see the file. License-Expression: MIT and see\nspdx-license-identifier: LicenseRef-Own or mit"
+    _, _, _, labels, expressions, _ = licences.scan(text)
+    assert labels == {"mit", "licenseref-own"} and expressions == ["mit and", "licenseref-own or mit"]
+    long = "license-expression: mit " * 20_000
+    assert sum(map(len, licences.scan(long)[4])) < 100_000
+
+
 def test_expressions_respect_priority_and_survive_mistakes():
     value = {e: licences.evaluate(e) for e in (
         "mit or gpl-3.0 and cc-by-nc-4.0", "(mit or gpl-3.0) and cc-by-nc-4.0", "gpl-2.0 with classpath-exception-2.0",
@@ -74,6 +82,13 @@ def test_long_runs_take_linear_time():
         personal_data.strict_spans(text)
 
 
+def test_candidates_are_checked_against_many_strict_spans_fast():
+    text = "a@b.com 555-234-1000 call " * 8_000
+    model = personal_data.SpanModel({"contact": np.r_[1.0, np.zeros(10)]})
+    found = personal_data.spans(text, model)
+    assert len(found) == 16_000 and personal_data.spans("+1 555-234-1000", model) == [("phone", 0, 15)]
+
+
 def test_votes_decide_on_loose_spans_and_masks_keep_columns(documents):
     rows = [(i, f"call me at 555-234-{1000 + i} or phone") for i in range(30)]
     rows += [(100 + i, f"order part 055-034-{1000 + i} model") for i in range(30)] + [(200, None), (201, ""), (202, "mail a@b.com!")]
@@ -156,8 +171,19 @@ def test_toxicity_is_learned_and_tolerates_inserted_characters(documents, spark)
     assert (spelled > scores[401]).all() and spelled[[0, 1, 3]].min() > 0.5
     kept = model.keep_clean(documents(rows))
     assert kept.columns == documents(rows).columns and kept.count() == 450
-    one = toxicity.fit(documents(rows), labels.where("toxic = 0"))
-    assert one.scores([b"gronkwuz"])[0] < 0.3
+
+
+def test_nothing_counts_as_toxic_for_lack_of_labels(documents, spark):
+    rows = documents([(i, ("gronkwuz" if i % 2 else "word") + f" text {i}") for i in range(40)] + [(90, None)])
+    odd = [(2 * i, 0) for i in range(12)] + [(2 * i + 1, 1) for i in range(12)]
+    for some in (odd[:0], odd[:1], odd[11:13], odd[10:14], odd[:12], odd[12:], [(i + 500, i % 2) for i in range(40)]):
+        labels = spark.createDataFrame(some, "doc_id bigint, toxic int")
+        model = toxicity.fit(rows, labels)
+        assert model.keep_clean(rows).count() == 41
+        scores = model.scores([b"gronkwuz", b""])
+        assert ((scores > 0) & (scores < 0.3)).all()
+    silent = documents([(i, "? !") for i in range(40)])
+    assert toxicity.fit(silent, spark.createDataFrame(odd, "doc_id bigint, toxic int")).keep_clean(silent).count() == 40
 
 
 def test_pipeline_drops_all_that_counts_as_toxic(spark, tmp_path, monkeypatch):
