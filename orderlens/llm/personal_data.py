@@ -2,10 +2,10 @@
 
 Spans with a strict format (mail address, network address, card, telephone)
 count as they are. Looser candidates, such as a number in the form of a
-telephone or identity number, are judged: format and context labelers vote on
-each. Names of persons and places are not looked for. Expectation-maximisation over the counts of all vote
-patterns in the corpus estimates how reliable each labeler is, and a logistic
-classifier trained on the resulting posteriors decides on the spans.
+telephone number, a person's name or an address, are judged: format, context
+and gazetteer labelers vote on each. Expectation-maximisation over the counts
+of all vote patterns in the corpus estimates how reliable each labeler is, and
+a logistic classifier trained on the resulting posteriors decides on the spans.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.texts import portions, whole_texts
 
 STRICT = ("email", "ip", "card", "phone")
-LOOSE = ("contact", "identity", "account", "secret")
+LOOSE = ("contact", "identity", "account", "secret", "address", "person")
 
 # Matches run from the leftmost start. Possessive digits can't be given back,
 # so that long digit runs take linear time.
@@ -38,7 +38,24 @@ _CANDIDATES = {
     "identity": re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
     "account": re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?![A-Za-z0-9])"),
     "secret": re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{24,}(?![A-Za-z0-9_-])"),
+    "address": re.compile(r"(?<![\w.,-])[0-9]{1,5} (?:[A-Z][a-z]+ ){1,3}(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Square)\b"),
 }
+_TWO_NAMES = re.compile(r"\b(?=([A-Z][a-z]+)\.? [A-Z][a-z])")
+_PERSON = re.compile(r"[A-Z][a-z]+\.?(?: [A-Z][a-z]+){1,2}")
+
+#: Gazetteers: given names that may begin a person's name, forms of address, and places after a street.
+GIVEN_NAMES = frozenset("""
+    Adam Alice Ana Andrea Anna Antonio Carlos Carmen Charlotte Claire Daniel David Elena Elizabeth Emily Emma Eva
+    Francisco Hans Helen Henry Isabel Jack James Jane Jean Johann John Jose Juan Julia Karl Laura Linda Louis Lucia Luis
+    Manuel Maria Marie Mark Martin Mary Michael Miguel Nicole Olivia Patricia Paul Peter Pierre Robert Sarah Sofia
+    Sophie Stefan Susan Thomas William
+""".split())
+TITLES = frozenset(["Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Madame", "Monsieur"])
+PLACES = frozenset("""
+    Amsterdam Barcelona Berlin Boston Brussels Chicago Cologne Dallas Dublin Frankfurt Geneva Hamburg Houston Lisbon
+    London Lyon Madrid Marseille Miami Milan Munich Oxford Paris Philadelphia Phoenix Rome Seattle Seville Stuttgart
+    Toronto Valencia Vienna Zurich
+""".split())
 
 #: Words near a span that speak for each kind.
 CONTEXT = {
@@ -46,9 +63,12 @@ CONTEXT = {
     "identity": {"ssn", "social", "security", "identity", "passport", "national"},
     "account": {"iban", "account", "bank", "konto", "compte", "cuenta"},
     "secret": {"key", "token", "secret", "password", "api", "apikey", "credential", "auth"},
+    "address": {"address", "live", "lives", "home", "deliver", "ship", "resident", "wohnt", "calle", "rue"},
+    "person": {"name", "named", "dear", "signed", "contact", "patient", "customer", "born", "regards", "sincerely"},
 }
 #: Words that speak against personal data: the number is one of a product, law or build.
-OTHER_USE = {"isbn", "version", "part", "model", "order", "item", "invoice", "commit", "sha", "md5", "checksum", "page"}
+OTHER_USE = {"isbn", "version", "part", "model", "order", "item", "invoice", "commit", "sha", "md5", "checksum", "page",
+             "university", "street", "airport", "prize", "award", "theorem"}
 
 
 def _luhn(digits: str) -> bool:
@@ -88,10 +108,17 @@ def votes(text: str, kind: str, start: int, end: int) -> tuple[int, ...]:
         form = int(int("".join(str(int(c, 36)) for c in moved[4:] + moved[:4])) % 97 == 1)
     elif kind == "identity":
         form = int(digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000")
-    else:
+    elif kind == "contact":
         form = int(digits[0] not in "01" and digits[3] not in "01")
-    return (form, 1 if near & CONTEXT[kind] else -1, 0 if near & OTHER_USE else -1,
-            0 if len(set(digits)) <= 2 else -1, 1 if text[max(start - 2, 0):start].strip()[-1:] in (":", "=", '"') and start else -1)
+    else:
+        form = -1  # the pattern says no more than that capitals stand there
+    listed = -1
+    if kind == "person":
+        listed = 1 if span.split()[0] in GIVEN_NAMES else -1
+    elif kind == "address" and PLACES.intersection(re.findall("[A-Z][a-z]+", text[end:end + 40])):
+        listed = 1
+    return (listed, form, 1 if near & CONTEXT[kind] else -1, 0 if near & OTHER_USE else -1,
+            0 if len(digits) > 2 and len(set(digits)) <= 2 else -1, 1 if text[max(start - 2, 0):start].strip()[-1:] in (":", "=", '"') and start else -1)
 
 
 def _candidates(text: str):
@@ -99,6 +126,11 @@ def _candidates(text: str):
         for kind, pattern in _CANDIDATES.items():
             for m in pattern.finditer(text):
                 yield kind, m.start(), m.end(), votes(text, kind, *m.span())
+    last = 0
+    for m in _TWO_NAMES.finditer(text):
+        if m.start() >= last and (m[1] in GIVEN_NAMES or m[1] in TITLES):
+            last = _PERSON.match(text, m.start()).end()
+            yield "person", m.start(), last, votes(text, "person", m.start(), last)
 
 
 @dataclass(frozen=True)
@@ -142,7 +174,7 @@ def reliabilities(patterns: np.ndarray, counts: np.ndarray, prior: float = 0.5):
 def fit(documents: DataFrame) -> SpanModel:
     """Weigh the labelers by the votes on all candidates of the corpus.
 
-    Only the count of each vote pattern reaches the driver, at most 243 for each kind.
+    Only the count of each vote pattern reaches the driver, at most 729 for each kind.
     """
     def run(batches):
         for batch in portions(batches):

@@ -82,9 +82,20 @@ def test_long_runs_take_linear_time():
         personal_data.strict_spans(text)
 
 
+def test_names_and_addresses_are_looked_up_and_judged(documents):
+    # Persons and addresses made up for this test.
+    rows = [(i, f"Dear customer Anna Meier {i}, we ship to 12 Long Street, London") for i in range(40)]
+    rows += [(100 + i, "the Martin Luther Prize of 12 Old Road works") for i in range(40)] + [(200, "ask Dr. Brown, name him")]
+    table = documents(rows)
+    found = {r.doc_id: {s.kind for s in r.spans} for r in personal_data.find_personal_data(table).collect()}
+    assert all(found[i] == {"address", "person"} for i in range(40)) and not any(found[100 + i] for i in range(40))
+    texts = {r.doc_id: r.text for r in personal_data.masked(table).collect()}
+    assert texts[3] == "Dear customer <person> 3, we ship to <address>, London" and texts[105] == rows[45][1]
+
+
 def test_candidates_are_checked_against_many_strict_spans_fast():
     text = "a@b.com 555-234-1000 call " * 8_000
-    model = personal_data.SpanModel({"contact": np.r_[1.0, np.zeros(10)]})
+    model = personal_data.SpanModel({"contact": np.r_[1.0, np.zeros(12)]})
     found = personal_data.spans(text, model)
     assert len(found) == 16_000 and personal_data.spans("+1 555-234-1000", model) == [("phone", 0, 15)]
 
