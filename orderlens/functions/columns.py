@@ -7,6 +7,8 @@ stays inside whole-stage code generation.  Flags are integer 0/1 and are 0
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +26,11 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def text_array(values: list[str]) -> Column:
+    """A constant array of texts; however long it is, the plan holds one expression."""
+    return F.from_json(F.lit(json.dumps(values)), "array<string>")
+
+
 def flag(condition: Column) -> Column:
     """1 where ``condition`` holds, else 0 (also when it is NULL)."""
     return F.when(condition, F.lit(1)).otherwise(F.lit(0))

@@ -22,11 +22,11 @@ from orderlens.operators.cleaning import amounts_reconcile
 from orderlens.operators.evaluation import prediction_counts as count_predictions
 from orderlens.plans import base_reports as BR
 from orderlens.plans import basetable as B
-from orderlens.plans import drift, open_orders
+from orderlens.plans import backtest, drift, effects, open_orders, selection
 from orderlens.plans import modeling as M
 from orderlens.plans import reports as R
 from orderlens.session import run_dir
-from orderlens.sources.sinks import read_predictions, write_predictions, write_table
+from orderlens.sources.sinks import publish_predictions, write_table
 from orderlens.sources.tables import (
     OrderTables, load_holdout, load_training, raw_files, read_table,
 )
@@ -303,20 +303,21 @@ def holdout_table(spark: SparkSession, root: str) -> DataFrame:
 
 def training_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Training features in model slot order, one row per (order, slot), with the label."""
+    return _feature_vectors(spark, root, _stored_training_table(spark, root), "training")
+
+
+def _feature_vectors(spark: SparkSession, root: str, table: DataFrame, dataset: str) -> DataFrame:
+    """Vectors in long form. Orders left out for a NULL feature are stored and counted in the log."""
     vocab = learned_vocabulary(spark, root)
-    table = _stored_training_table(spark, root)
-    _, left_out = M.feature_rows(table, vocab)
-    log.info("training orders left out for NULL features: %d", left_out.count())
-    return M.feature_vectors_long(table, vocab, labelled=True)
+    folder = f"{run_dir(spark, 'left_out')}/{dataset}"
+    left_out = write_table(M.feature_rows(table, vocab, labelled=False)[1], folder)
+    log.warning("%d %s orders left out for NULL features; their ids are in %s", left_out.count(), dataset, folder)
+    return M.feature_vectors_long(table, vocab, labelled=dataset == "training")
 
 
 def holdout_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Holdout features in the training slot order, one row per (order, slot)."""
-    vocab = learned_vocabulary(spark, root)
-    table = _stored_holdout_table(spark, root)
-    _, left_out = M.feature_rows(table, vocab, labelled=False)
-    log.info("holdout orders left out for NULL features: %d", left_out.count())
-    return M.feature_vectors_long(table, vocab, labelled=False)
+    return _feature_vectors(spark, root, _stored_holdout_table(spark, root), "holdout")
 
 
 def train_validation_split(spark: SparkSession, root: str) -> DataFrame:
@@ -395,14 +396,18 @@ def top_features(spark: SparkSession, root: str) -> DataFrame:
 
 def tune_gbt(spark: SparkSession, root: str) -> DataFrame:
     """Cross-validated AUC of gradient-boosted trees over the depth, rounds and step grid."""
-    train, _ = _model_rows(spark, root)
-    return M.tune_gbt(train)[0]
+    return _tuned(spark, root, "gradient_boosted_trees")[0]
+
+
+def _tuned(spark: SparkSession, root: str, kind: str) -> tuple[DataFrame, object]:
+    """A tuning report, and the model of its best settings fitted on all training rows."""
+    tune = {"gradient_boosted_trees": M.tune_gbt, "random_forest": M.tune_forest}[kind]
+    return _memo(spark, root, f"tuned:{kind}", lambda: tune(_model_rows(spark, root)[0]))
 
 
 def tune_forest(spark: SparkSession, root: str) -> DataFrame:
     """Cross-validated AUC of random forests over the depth, trees and bins grid."""
-    train, _ = _model_rows(spark, root)
-    return M.tune_forest(train)[0]
+    return _tuned(spark, root, "random_forest")[0]
 
 
 def score_holdout_probabilities(spark: SparkSession, root: str) -> DataFrame:
@@ -423,17 +428,60 @@ def holdout_feature_drift(spark: SparkSession, root: str) -> DataFrame:
                                M.feature_vectors_long(_stored_holdout_table(spark, root), vocab, labelled=False))
 
 
-def predict_holdout_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted review class of every scorable holdout order, also written
-    as CSV (``order_id,prediction``) with the per-class counts beside it."""
-    scored = score_holdout_probabilities(spark, root).select("order_id", "prediction")
-    out = run_dir(spark, "predictions")
-    write_predictions(scored, f"{out}/predictions")
-    written = read_predictions(spark, f"{out}/predictions")
-    count_predictions(written).write.parquet(f"{out}/prediction_counts")
+def predict_holdout_reviews(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Predicted review class of every scorable holdout order.
+
+    The predictions are also published as CSV (``order_id,prediction``) in
+    ``out``, where they replace those of any earlier run; without it, in a
+    fresh folder that the log names. So are the orders per class.
+    """
+    out = out or run_dir(spark, "predictions")
+    written = publish_predictions(score_holdout_probabilities(spark, root).select("order_id", "prediction"), out)
+    counts = {r.prediction: r.orders for r in count_predictions(written).collect()}  # two classes
+    log.warning("predictions in %s, orders per class: %s", out, counts)
     return written
 
 
+def predict_with_best_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Holdout predictions by the better of two tuned tree models.
+
+    The best settings of both grids, fitted on the training part, compete on
+    the validation part. Below ``out``, ``model`` gets a folder for each run
+    with the winner, its settings and vocabulary (``modeling.ReviewModel.load``
+    reads them), the comparison of both candidates and all scores. The class
+    predictions are published as CSV in ``predictions``, where they replace
+    those of any earlier run. Without ``out`` a fresh folder is taken, which the log names.
+    """
+    out = (out or run_dir(spark, "best_model")).rstrip("/")
+    _, validation = _model_rows(spark, root)
+    candidates = {kind: _tuned(spark, root, kind)[1] for kind in ("gradient_boosted_trees", "random_forest")}
+    winner, report = selection.best_model(candidates, validation)
+    model = M.ReviewModel(learned_vocabulary(spark, root), candidates[winner])
+    run = f"{out}/model/{run_dir(spark, winner).rsplit('/', 1)[1]}"  # a new folder for each run
+    model.save(run)
+    report.write.parquet(f"{run}/comparison")
+    scored = write_table(model.score(_stored_holdout_table(spark, root)), f"{run}/scores")
+    publish_predictions(scored, f"{out}/predictions")
+    log.warning("%s predicts best; it is stored in %s", winner, run)
+    return scored.select("order_id", F.lit(winner).alias("model"), "probability", "prediction")
+
+
+def backtest_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """How well the review model scores each quarter's orders when it has seen earlier quarters only."""
+    rows, _ = M.feature_rows(_stored_training_table(spark, root), learned_vocabulary(spark, root), more=backtest.QUARTER)
+    return backtest.backtest_by_quarter(write_table(rows, run_dir(spark, "backtest_rows")), M.gradient_boosted_trees())
+
+
+def feature_effects(spark: SparkSession, root: str) -> DataFrame:
+    """The mean chance of a positive review as each feature goes from its smallest to its largest value."""
+    return effects.feature_effects(review_model(spark, root), *_model_rows(spark, root))
+
+
+def explain_holdout_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each holdout order's chance, and the chance if basket, payment, delivery or time were typical."""
+    return effects.explain_scores(review_model(spark, root), _model_rows(spark, root)[0], _stored_holdout_table(spark, root))
+
+
 # ------------------------------------------------------------ profiling
 
 PROFILED_COLUMNS = {

@@ -44,11 +44,6 @@ def drop_incomplete(df: DataFrame, columns: list[str] | None = None) -> DataFram
     return df.dropna(how="any", subset=columns)
 
 
-def require_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Keep rows where every one of ``columns`` is non-NULL."""
-    return df.dropna(how="any", subset=columns)
-
-
 def exclude_status(df: DataFrame, status: str = "canceled", column: str = "order_status",
                    drop: bool = True) -> DataFrame:
     """Drop rows whose status is exactly ``status`` (case matters) or NULL."""
@@ -92,12 +87,3 @@ def impute_timestamp(df: DataFrame, target: str, anchor: str, gap_days: Column,
         df = df.withColumn(flag_column, F.when(F.col(target).isNull() & filled.isNotNull(), 1)
                            .otherwise(0))
     return df.withColumn(target, F.coalesce(F.col(target), filled))
-
-
-def rename_features(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
-
-
-def model_columns(df: DataFrame, drop: list[str]) -> DataFrame:
-    """Remove identifying and review columns; absent names are ignored."""
-    return df.drop(*[c for c in drop if c in df.columns])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.functions.columns import (
-    normalize_category, null_if_token, payment_by_installment,
+    normalize_category, null_if_token, payment_by_installment, text_array,
 )
 from orderlens.operators.cleaning import distinct_rows
 
@@ -23,8 +23,10 @@ def valid_payments(payments: DataFrame) -> DataFrame:
     """Distinct payments with at least one instalment and a normalised type.
 
     The type is trimmed of U+0020 spaces and lower-cased; ``NA`` is NULL.
+    Payments are dealt out by order first, which serves the removal of copies
+    and every later grouping by order, so they are shuffled only once.
     """
-    return (distinct_rows(payments)
+    return (distinct_rows(payments.repartition("order_id"))
             .where(F.col("payment_installments") > 0)
             .withColumn("payment_type", normalize_category(null_if_token("payment_type")))
             .select("order_id", "payment_sequential", "payment_type", "payment_installments",
@@ -72,7 +74,7 @@ def payment_rollup(valid: DataFrame, vocabulary: list[str] | Column) -> DataFram
         F.sum("value").cast(T.DecimalType(28, 2)).alias("sum_payment_value"),
         F.map_from_entries(used).alias("used"))
     if isinstance(vocabulary, list):
-        vocabulary = F.array(*[F.lit(t) for t in vocabulary]).cast("array<string>")
+        vocabulary = text_array(vocabulary)
     counts = F.map_from_arrays("types", F.transform(
         "types", lambda t: F.coalesce(F.try_element_at("used", t), F.lit(0).cast("long"))))
     return rolled.withColumn("types", vocabulary).select(

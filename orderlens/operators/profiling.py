@@ -105,17 +105,6 @@ def duplicate_sample(dups: DataFrame, group: str, key: str, n: int = 3) -> DataF
             .where(F.col("rank") <= n))
 
 
-def keys_with_null(df: DataFrame, column: str, keys: list[str]) -> DataFrame:
-    return df.where(F.col(column).isNull()).select(*keys)
-
-
-def stage_counts(stages: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Row count after each named stage, as ``(stage, row_count)``."""
-    return union_all([df.agg(F.count(F.lit(1)).alias("row_count"))
-                       .select(F.lit(name).alias("stage"), "row_count")
-                       for name, df in stages])
-
-
 def table_quality(df: DataFrame, table_name: str, key: str | None, token: str = "NA") -> DataFrame:
     """Rows, repeated rows, repeated keys and missing values per column.
 

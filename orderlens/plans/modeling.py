@@ -12,7 +12,8 @@ import json
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
-    GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier,
+    GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel,
+    RandomForestClassificationModel, RandomForestClassifier,
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -20,6 +21,8 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.columns import text_array
+
 LABEL = "review_score_label"
 SEED = 123
 TRAIN_SHARE = 0.8
@@ -45,10 +48,23 @@ def slot_names(vocabulary: list[str]) -> list[str]:
 
 
 def feature_array(vocabulary: list[str]) -> F.Column:
-    """All feature values of a model-table row as ``array<double>``."""
-    typed = [F.try_element_at("payment_type_counts", F.lit(t)) for t in vocabulary]
-    values = ([F.col(c) for c in LEADING_SLOTS] + typed + [F.col(c) for c in TRAILING_SLOTS])
-    return F.array(*[v.cast("double") for v in values])
+    """All feature values of a model-table row as ``array<double>``.
+
+    The plan doesn't grow with the payment types. A row's counts usually are in
+    the vocabulary's order already and are taken as they are.
+    """
+    return F.concat(doubles(LEADING_SLOTS), type_counts(vocabulary), doubles(TRAILING_SLOTS))
+
+
+def doubles(columns: list[str]) -> F.Column:
+    return F.array(*[F.col(c).cast("double") for c in columns])
+
+
+def type_counts(vocabulary: list[str]) -> F.Column:
+    """The payment counts of each type in the vocabulary, in its order."""
+    types, counts = text_array(vocabulary), F.col("payment_type_counts")
+    return F.when(F.map_keys(counts) == types, F.map_values(counts)).otherwise(
+        F.transform(types, lambda t: F.try_element_at(counts, t))).cast("array<double>")
 
 
 def with_features(table: DataFrame, vocabulary: list[str]) -> DataFrame:
@@ -59,11 +75,11 @@ def with_features(table: DataFrame, vocabulary: list[str]) -> DataFrame:
 
 
 def feature_rows(table: DataFrame, vocabulary: list[str], labelled: bool = True,
-                 handle_invalid: str = "skip") -> tuple[DataFrame, DataFrame]:
+                 handle_invalid: str = "skip", more: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """``(rows, left_out)``: model rows with a ``features`` vector, and the
     order ids left out because a feature is NULL.
 
-    With ``handle_invalid="error"`` any such order raises instead (one
+    ``more`` names further columns of the table to keep. With ``handle_invalid="error"`` any such order raises instead (one
     counting job over the table).
     """
     tagged = with_features(table, vocabulary)
@@ -71,7 +87,7 @@ def feature_rows(table: DataFrame, vocabulary: list[str], labelled: bool = True,
         bad = tagged.where(~F.col("complete")).count()
         if bad:
             raise ValueError(f"{bad} orders have a NULL feature")
-    keep = ["order_id", array_to_vector("values").alias("features")]
+    keep = ["order_id", *(more or []), array_to_vector("values").alias("features")]
     if labelled:
         keep.append(F.col(LABEL).cast("double").alias("label"))
     return (tagged.where("complete").select(*keep),
@@ -81,7 +97,7 @@ def feature_rows(table: DataFrame, vocabulary: list[str], labelled: bool = True,
 def feature_vectors_long(table: DataFrame, vocabulary: list[str], labelled: bool = True
                          ) -> DataFrame:
     """One row per (order, slot): ``slot``, ``feature_name``, ``value`` [and ``label``]."""
-    names = F.array(*[F.lit(n) for n in slot_names(vocabulary)])
+    names = text_array(slot_names(vocabulary))
     tagged = with_features(table, vocabulary).where("complete")
     cols = ["order_id", F.posexplode(F.arrays_zip(F.col("values").alias("value"),
                                                   names.alias("feature_name"))).alias("slot", "z")]
@@ -186,15 +202,17 @@ class ReviewModel:
         return score(self.classifier, rows, keep=["order_id"])
 
     def save(self, path: str) -> None:
+        """Store the classifier with its settings, its kind and the vocabulary in a new folder."""
         self.classifier.write().save(f"{path}/classifier")
         spark = SparkSession.getActiveSession()
-        spark.createDataFrame([(json.dumps(self.vocabulary),)], "vocabulary string") \
-            .write.json(f"{path}/vocabulary")
+        spark.createDataFrame([(json.dumps(self.vocabulary), type(self.classifier).__name__)],
+                              "vocabulary string, kind string").write.json(f"{path}/vocabulary")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ReviewModel":
-        vocabulary = json.loads(spark.read.json(f"{path}/vocabulary").first()[0])
-        return cls(vocabulary, GBTClassificationModel.load(f"{path}/classifier"))
+        row = spark.read.json(f"{path}/vocabulary").first()
+        kinds = {k.__name__: k for k in (GBTClassificationModel, RandomForestClassificationModel, LogisticRegressionModel)}
+        return cls(json.loads(row.vocabulary), kinds[row.kind].load(f"{path}/classifier"))
 
 
 def feature_importances(model, names: list[str]) -> DataFrame:

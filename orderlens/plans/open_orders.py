@@ -28,9 +28,8 @@ def open_orders(orders: DataFrame) -> DataFrame:
 
 def early_features(vocabulary: list[str]) -> Column:
     """The model's feature values without those of the delivery, and with the days promised for it."""
-    fixed = [F.col(c) for c in M.LEADING_SLOTS + M.TRAILING_SLOTS if c not in B.DELIVERY_FEATURES]
-    types = [F.try_element_at("payment_type_counts", F.lit(t)) for t in vocabulary]
-    return F.array(*[c.cast("double") for c in [*fixed, *types, promised_days()]])
+    fixed = [c for c in M.LEADING_SLOTS + M.TRAILING_SLOTS if c not in B.DELIVERY_FEATURES]
+    return F.concat(M.doubles(fixed), M.type_counts(vocabulary), F.array(promised_days().cast("double")))
 
 
 def _complete(table: DataFrame, vocabulary: list[str]) -> DataFrame:

@@ -6,6 +6,8 @@ Writers never delete a folder they were handed unless the caller asks for
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -25,6 +27,23 @@ def write_predictions(scored: DataFrame, path: str, fmt: str = "csv",
     writer.save(path)
 
 
+def publish_predictions(scored: DataFrame, folder: str) -> DataFrame:
+    """Make ``scored`` the current predictions in ``folder``, and return them as stored.
+
+    Each run writes a CSV folder of its own there, and the newest one replaces
+    the others for :func:`current_predictions`. Nothing is deleted: earlier
+    runs stay until the folder's owner removes them.
+    """
+    write_predictions(scored, f"{folder.rstrip('/')}/run={time.time_ns():020d}")
+    return current_predictions(scored.sparkSession, folder)
+
+
+def current_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The predictions of the newest finished run in ``folder``."""
+    files = spark.read.schema(PREDICTION_SCHEMA).csv(folder).inputFiles()
+    return read_predictions(spark, max(f.rsplit("/", 1)[0] for f in files))
+
+
 def read_predictions(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """Read predictions written by :func:`write_predictions`."""
     reader = spark.read.schema(PREDICTION_SCHEMA).format(fmt)

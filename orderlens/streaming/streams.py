@@ -8,8 +8,8 @@ Rows that never change once written, clean orders and scores, go through
 Spark's streaming deduplication to its file sink. Latest reviews and payment
 totals change with later rows: each micro-batch is stored in the job's
 history, the keys it touches are recomputed from the history with the batch
-functions of the full jobs, and the results are merged into the output table
-by key. A replayed batch leaves the table as it was.
+functions of the full jobs, and the results are appended as the keys' newest
+rows. A replayed batch changes no current row.
 
 No watermark is used: a row may arrive arbitrarily late (a repeated order, a
 review id reused months later), so state cannot be dropped by event time.
@@ -29,7 +29,7 @@ from orderlens.plans import basetable as B
 from orderlens.session import checkpointed, shared_dir
 from orderlens.sources.schemas import ORDER_SCHEMA, PAYMENT_SCHEMA, REVIEW_SCHEMA
 from orderlens.sources.tables import OrderTables
-from orderlens.streaming import keyed_table as K
+from orderlens.streaming import history as K
 
 
 @dataclass(frozen=True)
@@ -116,8 +116,7 @@ def latest_reviews_handler(spark: SparkSession, paths: StreamPaths, buckets: int
         candidates = _history_of(spark, paths.history_by_review, REVIEW_SCHEMA, ids,
                                  "review_id", buckets)
         unique = RV.unique_review_ids(candidates).join(touched, "order_id", "left_semi")
-        K.merge_keyed(spark, paths.table, touched, RV.latest_review_per_order(unique),
-                      "order_id", buckets)
+        K.append_changes(spark, paths.table, touched, RV.latest_review_per_order(unique), "order_id")
     return handle
 
 
@@ -131,7 +130,7 @@ def stream_latest_reviews(spark: SparkSession, source: str, paths: StreamPaths,
 def latest_reviews_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     empty = spark.createDataFrame([], REVIEW_SCHEMA)
     schema = RV.latest_review_per_order(RV.unique_review_ids(empty)).schema
-    return K.read_keyed(spark, paths.table, schema)
+    return K.current_rows(spark, paths.table, schema, "order_id")
 
 
 # ---------------------------------------------------------------- payments
@@ -160,7 +159,7 @@ def payment_rollup_handler(spark: SparkSession, paths: StreamPaths, buckets: int
         touched = checkpointed(batch.select("order_id").dropDuplicates())
         history = _history_of(spark, paths.history, PAYMENT_SCHEMA, touched, "order_id", buckets)
         rows = used_type_rollup(PY.valid_payments(history))
-        K.merge_keyed(spark, paths.table, touched, rows, "order_id", buckets)
+        K.append_changes(spark, paths.table, touched, rows, "order_id")
     return handle
 
 
@@ -173,7 +172,7 @@ def stream_payment_rollup(spark: SparkSession, source: str, paths: StreamPaths,
 
 def payment_rollup_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     schema = used_type_rollup(PY.valid_payments(spark.createDataFrame([], PAYMENT_SCHEMA))).schema
-    return K.read_keyed(spark, paths.table, schema)
+    return K.current_rows(spark, paths.table, schema, "order_id")
 
 
 # ---------------------------------------------------------------- scoring

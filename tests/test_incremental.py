@@ -9,6 +9,7 @@ from orderlens.operators import payments, reviews
 from orderlens.plans import basetable
 from orderlens.sources.schemas import PAYMENT_SCHEMA, REVIEW_SCHEMA
 from orderlens.sources.tables import load_training
+from orderlens.streaming import history as K
 from orderlens.streaming import streams as S
 from orderlens.streaming.upsert import ModelTableStore
 
@@ -92,38 +93,25 @@ def test_upsert_equals_full_build(spark, data_root):
         next(iter(full_maps.values())))
 
 
-def test_keyed_table_handles_empty_versions_and_deletes(spark):
-    from orderlens.streaming import keyed_table as K
-    schema = "order_id string, v int"
-    path = tempfile.mkdtemp(prefix="orderlens-keyed-test-") + "/t"
-    keys = spark.createDataFrame([("a",), ("b",)], "order_id string")
-    # First merge: both keys touched, nothing to store.
-    K.merge_keyed(spark, path, keys, spark.createDataFrame([], schema), "order_id", buckets=4)
-    table_schema = spark.createDataFrame([], schema).schema
-    assert K.read_keyed(spark, path, table_schema).count() == 0
-    K.merge_keyed(spark, path, keys, spark.createDataFrame([("a", 1), ("b", 2)], schema),
-                  "order_id", buckets=4)
-    K.merge_keyed(spark, path, keys.where("order_id = 'b'"),
-                  spark.createDataFrame([], schema), "order_id", buckets=4)
-    assert _rows(K.read_keyed(spark, path, table_schema)) == [("a", "1")]
-
-
-def test_reads_open_live_files_only(spark):
-    from orderlens.streaming import keyed_table as K
-    path = tempfile.mkdtemp(prefix="orderlens-keyed-test-") + "/t"
-    rows = spark.range(200).select(F.col("id").cast("string").alias("order_id"), F.lit(0).alias("v"))
-    K.merge_keyed(spark, path, rows.select("order_id"), rows, "order_id", buckets=4)
-    for i in range(1, 11):
-        one = rows.where("order_id = '7'").withColumn("v", F.lit(i))
-        K.merge_keyed(spark, path, one.select("order_id"), one, "order_id", buckets=4)
-    table = K.read_keyed(spark, path, rows.schema)
-    files = [r[0] for r in table.select(F.input_file_name()).distinct().collect()]
-    assert len(files) == 4 and table.count() == 200
-    assert table.where("order_id = '7'").first().v == 10
+def test_newest_change_of_a_key_counts_and_keys_can_go(spark):
+    path = tempfile.mkdtemp(prefix="orderlens-changes-test-") + "/t"
+    schema = spark.createDataFrame([], "order_id string, v int, m map<string,int>").schema
+    keys = spark.createDataFrame([("a",), ("b",), ("b",)], "order_id string")
+
+    def change(touched, rows):
+        K.append_changes(spark, path, touched, spark.createDataFrame(rows, schema), "order_id")
+        return _rows(K.current_rows(spark, path, schema, "order_id"))
+
+    assert K.current_rows(spark, path, schema, "order_id").count() == 0
+    assert change(keys.limit(0), []) == []
+    assert change(keys, []) == []
+    assert change(keys, [("a", 1, {}), ("b", 2, {"x": 1})]) == [("a", "1", "{}"), ("b", "2", "{'x': 1}")]
+    assert change(keys.where("order_id = 'b'"), []) == [("a", "1", "{}")]
+    for i in range(9):  # ten and more changes keep their order
+        assert change(keys.where("order_id = 'b'"), [("b", i, None)]) == [("a", "1", "{}"), ("b", str(i), "None")]
 
 
 def test_interrupted_increment_can_be_applied_again(spark, data_root, monkeypatch):
-    from orderlens.streaming import keyed_table as K
     tables = load_training(spark, f"{data_root}/sf0.001")
     store = ModelTableStore(spark, tempfile.mkdtemp(prefix="orderlens-store-test-"), 4)
     cards = tables.with_tables(payments=tables.payments.where("payment_type = 'credit_card'"))

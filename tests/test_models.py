@@ -85,3 +85,15 @@ def test_saved_model_scores_like_the_fitted_one(spark, root):
     a = {r.order_id: round(r.probability, 12) for r in model.score(table).collect()}
     b = {r.order_id: round(r.probability, 12) for r in loaded.score(table).collect()}
     assert a == b and len(a) > 0
+
+
+def test_vectors_of_thousands_of_payment_types_build_at_once(spark, root):
+    types = [f"type {i:04d}" for i in range(3000)]
+    columns = {c: F.lit(1) for c in M.LEADING_SLOTS + M.TRAILING_SLOTS}
+    table = spark.createDataFrame([("a", {types[7]: 3, "unknown": 9}), ("b", {t: i for i, t in enumerate(types)})],
+                                  "order_id string, payment_type_counts map<string, long>").withColumns(columns)
+    found = {r.order_id: r.values for r in M.with_features(table, types).collect()}
+    first = len(M.LEADING_SLOTS)
+    assert found["a"][first:first + 3000] == [3.0 if i == 7 else None for i in range(3000)]
+    assert found["b"][first:first + 3000] == [float(i) for i in range(3000)]
+    assert M.feature_rows(table, types, labelled=False)[1].first().order_id == "a"

@@ -60,7 +60,7 @@ def test_csv_extracts_read_like_parquet(spark, data_root):
 
 
 def test_bucket_sizing():
-    from orderlens.streaming.keyed_table import buckets_for
+    from orderlens.streaming.history import buckets_for
     assert buckets_for(10) == 4
     assert buckets_for(10_000_000) == 16
     assert buckets_for(10 ** 13) == 4096
