@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from orderlens.llm.texts import stored
 
 
+#: Spots of a hash by which groups are counted at first.
+SPOTS = 1 << 16
+
+
 def in_pairs(keyed: DataFrame, by: list[str], member: str, most: int) -> DataFrame:
     """``keyed`` with columns block and pair, so that no group of ``by`` and pair is large.
 
@@ -16,9 +20,15 @@ def in_pairs(keyed: DataFrame, by: list[str], member: str, most: int) -> DataFra
     in a group of its own, so all pairs of rows still meet. A pair is named
     after its blocks; it has the same one twice where a block meets itself.
     """
-    large = stored(keyed.groupBy(*by).agg(F.count("*").alias("n")).where(F.col("n") > most).select(
-        *by, F.ceil(F.col("n") / most).alias("blocks")), "large-groups")
-    found = large.count()
+    # Groups are first counted by a few bits of a hash, which every task adds up
+    # before the shuffle. Only those in a well-filled spot can be large.
+    spotted = keyed.withColumn("spot", F.pmod(F.xxhash64(*by), F.lit(SPOTS)))
+    full = stored(spotted.groupBy("spot").agg(F.count("*").alias("n")).where(F.col("n") > most).select("spot"), "full-spots")
+    large, found = None, 0
+    if not full.isEmpty():
+        large = stored(spotted.join(F.broadcast(full), "spot", "left_semi").groupBy(*by).agg(F.count("*").alias("n")).where(
+            F.col("n") > most).select(*by, F.ceil(F.col("n") / most).alias("blocks")), "large-groups")
+        found = large.count()
     if not found:
         return keyed.withColumns({"block": F.lit(0).cast("bigint"), "pair": F.lit("0 0")})
     if found <= 1_000_000:  # a few dozen MB
