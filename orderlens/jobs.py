@@ -25,7 +25,9 @@ from orderlens.plans import basetable as B
 from orderlens.plans import backtest, drift, effects, open_orders, selection
 from orderlens.plans import modeling as M
 from orderlens.plans import reports as R
+from orderlens.plans import shipments as S
 from orderlens.session import run_dir
+from orderlens.sources.schemas import DELIVERY_SCHEMAS
 from orderlens.sources.sinks import publish_predictions, write_table
 from orderlens.sources.tables import (
     OrderTables, load_holdout, load_training, raw_files, read_table,
@@ -642,6 +644,42 @@ def repeat_rate_by_first_review(spark: SparkSession, root: str) -> DataFrame:
         "order_id", "review_score_label"))
 
 
+# ------------------------------------------------------------ deliveries and loyalty
+
+def order_shipments(spark: SparkSession, root: str) -> DataFrame:
+    """One row for each delivered order and seller, with lateness, regions and distance."""
+    extra = [spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
+             for name, schema in DELIVERY_SCHEMAS.items()]
+    return S.order_shipments(training(spark, root).orders, *extra)
+
+
+def delivery_by_route(spark: SparkSession, root: str) -> DataFrame:
+    """Late share and the days to promise between each pair of regions."""
+    return S.delivery_by_route(order_shipments(spark, root))
+
+
+def delivery_by_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Lateness, waiting time and reviews by distance between seller and buyer."""
+    return S.delivery_by_distance(order_shipments(spark, root), review_labels(spark, root))
+
+
+def seller_delay_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Each seller's late shipments beside those that its routes explain."""
+    return S.seller_delay_attribution(order_shipments(spark, root))
+
+
+def purchase_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers by the month of their first purchase, and how many came back by when."""
+    return S.purchase_cohorts(B.typed_orders(training(spark, root).orders))
+
+
+def complaint_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Words in review messages and how strongly they mark negative reviews."""
+    unique = RV.unique_review_ids(training(spark, root).reviews)
+    return S.complaint_terms(RV.latest_per_key(unique, "order_id", "review_creation_date", "review_id", [
+        "order_id", "review_score", "review_comment_message"]))
+
+
 # Probability cut points 0.05, 0.10, ..., 0.95.
 SWEEP_THRESHOLDS = [round(0.05 * i, 2) for i in range(1, 20)]
 

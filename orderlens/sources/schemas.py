@@ -80,6 +80,14 @@ TABLE_SCHEMAS = {
     "order_reviews": REVIEW_SCHEMA,
 }
 
+# Who shipped what from where to whom; only the delivery reports read these.
+_PLACE = "{0}_region string, {0}_latitude double, {0}_longitude double"
+DELIVERY_SCHEMAS = {
+    "item_sellers": "order_id string, product_id string, seller_id string, ship_by_date string",
+    "sellers": "seller_id string, " + _PLACE.format("seller"),
+    "buyers": "customer_id string, " + _PLACE.format("buyer"),
+}
+
 # Columns whose values identify a row; rows equal in them are exact copies.
 TABLE_KEYS = {
     "products": ["product_id"],
