@@ -158,10 +158,11 @@ def keep_one(documents: DataFrame, **options) -> DataFrame:
     Of rows that share that doc_id any one stays. Rows without a doc_id stay.
     """
     found = stored(near_duplicates(documents, **options).where("doc_id is not null").groupBy("doc_id").agg(
-        F.count("*").alias("n"), F.min("component_id").alias("component_id")), "copies")
+        F.count("*").alias("n"), F.min("component_id").alias("component_id")).where(
+        "doc_id <> component_id or n > 1"), "copies")
     kept = documents.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(
         *documents.columns)
-    repeated = found.where("n > 1").select("doc_id")
+    repeated = found.where("n > 1 and doc_id = component_id").select("doc_id")
     if repeated.isEmpty():
         return kept
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*documents.columns)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,11 +60,25 @@ def slices(sizes, most: int):
 
 
 def portions(batches, most: int = 8_000_000):
-    """The Arrow batches cut into parts with about ``most`` bytes of text each, one row at least."""
-    for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()
-        for start, end in slices(sizes, most):
-            yield batch.slice(start, end - start)
+    """The Arrow batches cut into parts with about ``most`` bytes of text each, one row at least.
+
+    At the end of the task, memory that is free goes back to the system.
+    """
+    try:
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()
+            for start, end in slices(sizes, most):
+                yield batch.slice(start, end - start)
+    finally:
+        give_back()
+
+
+def give_back() -> None:
+    """Return free memory to the system. Python workers outlive their tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
 
 
 def run_starts(keys: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 import numpy as np
 
-from orderlens.llm.texts import slices
+from orderlens.llm.texts import give_back, slices
 
 _SPACE = " \t\n\x0b\x0c\r"
 # A run of white space and the word after it. The tokenizer's own split never
@@ -102,3 +102,4 @@ def encoder(path: str):
         yield codec
     finally:
         codec.known.clear()
+        give_back()

@@ -145,7 +145,7 @@ class ToxicityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """doc_id and score of each document. Null and empty texts get one as well."""
         def run(batches):
-            for batch in portions(batches, 4_000_000):
+            for batch in portions(batches, 1_000_000):
                 scores = self.scores(batch["text"].cast(pa.binary()).to_pylist())
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores)], ["doc_id", "score"])
 
@@ -154,7 +154,7 @@ class ToxicityModel:
     def keep_clean(self, documents: DataFrame, below: float = TOXIC_FROM) -> DataFrame:
         """``documents``, with all their columns, that score less than ``below``."""
         def run(batches):
-            for batch in portions(batches, 4_000_000):
+            for batch in portions(batches, 1_000_000):
                 texts = [t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()]
                 yield batch.filter(pa.array(self.scores(texts) < below))
 
@@ -217,7 +217,7 @@ def fit(documents: DataFrame, labels: DataFrame, *, texts: int = 4000, words: in
     model = ToxicityModel(table, 1.0, 0.0)
 
     def worst(batches):
-        for batch in portions(batches, 4_000_000):
+        for batch in portions(batches, 1_000_000):
             yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(
                 model.worst(batch["text"].cast(pa.binary()).to_pylist()))], ["toxic", "worst"])
 
