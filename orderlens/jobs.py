@@ -22,7 +22,7 @@ from orderlens.operators.cleaning import amounts_reconcile
 from orderlens.operators.evaluation import prediction_counts as count_predictions
 from orderlens.plans import base_reports as BR
 from orderlens.plans import basetable as B
-from orderlens.plans import backtest, drift, effects, open_orders, selection
+from orderlens.plans import backtest, drift, effects, history, open_orders, selection
 from orderlens.plans import modeling as M
 from orderlens.plans import reports as R
 from orderlens.plans import shipments as S
@@ -646,11 +646,15 @@ def repeat_rate_by_first_review(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ deliveries and loyalty
 
+def _delivery_tables(spark: SparkSession, root: str) -> list[DataFrame]:
+    """Who shipped what, and the places of sellers and buyers."""
+    return [spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
+            for name, schema in DELIVERY_SCHEMAS.items()]
+
+
 def order_shipments(spark: SparkSession, root: str) -> DataFrame:
     """One row for each delivered order and seller, with lateness, regions and distance."""
-    extra = [spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
-             for name, schema in DELIVERY_SCHEMAS.items()]
-    return S.order_shipments(training(spark, root).orders, *extra)
+    return S.order_shipments(training(spark, root).orders, *_delivery_tables(spark, root))
 
 
 def delivery_by_route(spark: SparkSession, root: str) -> DataFrame:
@@ -680,6 +684,52 @@ def complaint_terms(spark: SparkSession, root: str) -> DataFrame:
         "order_id", "review_score", "review_comment_message"]))
 
 
+# ------------------------------------------------------------ what was known at purchase
+
+def order_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """What each training order's buyer, sellers and products had behind them when it was placed."""
+    return history.order_history(_stored_training_table(spark, root), training(spark, root), _delivery_tables(spark, root)[0])
+
+
+def _table_with_history(spark: SparkSession, root: str) -> DataFrame:
+    """The stored training table with each order's history and distance."""
+    return _memo(spark, root, "history", lambda: write_table(history.with_history(
+        _stored_training_table(spark, root), order_history_features(spark, root), order_shipments(spark, root)),
+        run_dir(spark, "history")))
+
+
+def review_model_with_history(spark: SparkSession, root: str) -> DataFrame:
+    """Validation scores of the review model as it is, and of one that also knows history and distance."""
+    extended = M.split_rows(history.extended_rows(_table_with_history(spark, root), learned_vocabulary(spark, root)))
+    tested = {
+        "base": history.validation_metrics(lambda _: _fitted(spark, root, "gbt"), *_model_rows(spark, root)),
+        "extended": history.validation_metrics(
+            lambda train: M.gradient_boosted_trees().fit(M.training_partitions(train)), *extended),
+    }
+    return spark.createDataFrame([(name, *found) for name, found in tested.items()],
+                                 "feature_set string, validation_orders bigint, accuracy double, auc double")
+
+
+def predict_late_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of a late delivery for each validation order, from what was known at its purchase.
+
+    The model and its payment vocabulary are stored in a folder that the log
+    names; ``history.LatenessModel.load`` reads them to score new orders. If
+    the training orders are all late or all in time, there is no model and the chance is NULL.
+    """
+    vocab = learned_vocabulary(spark, root)
+    table = M.with_features(_table_with_history(spark, root), vocab).where("complete").drop("values", "complete")
+    train, validation = M.split_rows(history.LatenessModel(vocab, None).rows(table, labelled=True)[0])
+    known = ["order_id", "promised_days", F.col("label").cast("int").alias("is_late_delivery")]
+    if not history.has_both_labels(train):
+        return validation.select(*known, F.lit(None).cast("double").alias("probability"))
+    model = history.LatenessModel(vocab, M.gradient_boosted_trees().fit(M.training_partitions(train)))
+    folder = run_dir(spark, "lateness_model")
+    model.save(folder)
+    log.warning("the model of late deliveries is stored in %s", folder)
+    return M.score(model.classifier, validation, keep=["order_id", "promised_days", "label"]).select(*known, "probability")
+
+
 # Probability cut points 0.05, 0.10, ..., 0.95.
 SWEEP_THRESHOLDS = [round(0.05 * i, 2) for i in range(1, 20)]
 
