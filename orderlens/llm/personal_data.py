@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.texts import portions, whole_texts
+from orderlens.llm.texts import portions, small_batches, whole_texts
 
 STRICT = ("email", "ip", "card", "phone")
 LOOSE = ("contact", "identity", "account", "secret", "address", "person")
@@ -250,4 +250,5 @@ def masked(documents: DataFrame, model: SpanModel | None = None) -> DataFrame:
             column = batch.schema.get_field_index("text")
             yield batch.set_column(column, "text", pa.array([mask(t) for t in batch["text"].to_pylist()], pa.string()))
 
+    small_batches(documents.sparkSession)
     return documents.mapInArrow(run, documents.schema)

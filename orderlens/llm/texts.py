@@ -13,8 +13,23 @@ from pyspark.sql import functions as F
 from orderlens.session import run_dir
 
 
+#: Spark's setting for the size of the batches that Python workers get, and a size that suits texts.
+_BATCH_BYTES, _FOR_TEXTS = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let the session hand texts to Python workers in batches of 2 MB, unless it has a limit of its own.
+
+    Each batch is held several times over, in the executor and in its
+    workers. Spark's default of 64 MB costs hundreds of MB and saves no time.
+    """
+    if _BATCH_BYTES not in spark.conf.getAll:
+        spark.conf.set(_BATCH_BYTES, _FOR_TEXTS)
+
+
 def whole_texts(documents: DataFrame, *more: str) -> DataFrame:
     """``doc_id``, ``text`` (null as empty) and the columns in ``more``; no other column."""
+    small_batches(documents.sparkSession)
     return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *more)
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.texts import portions, stored, whole_texts
+from orderlens.llm.texts import portions, small_batches, stored, whole_texts
 
 #: Places of the second and third symbol after the first.
 GAPS = [(a, b) for b in range(2, 5) for a in range(1, b)]
@@ -158,6 +158,7 @@ class ToxicityModel:
                 texts = [t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()]
                 yield batch.filter(pa.array(self.scores(texts) < below))
 
+        small_batches(documents.sparkSession)
         return documents.mapInArrow(run, documents.schema)
 
 
