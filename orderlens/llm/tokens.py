@@ -53,17 +53,15 @@ class TextEncoder:
                  and base[0] == " "}
         new.difference_update(ended)
         new.update({x for p, base in ended.items() for x in (base, p[len(base):])}.difference(self.known))
-        words = [p for p in new if p[0] in _SPACE and p[-1] not in _SPACE]
         rest = [p for p in new if p[0] not in _SPACE or p[-1] in _SPACE]
+        words = list(new.difference(rest))
         # Encoding a few hundred words as one text costs much less than one by one.
         groups = [words[i:i + 256] for i in range(0, len(words), 256)]
         for group, ids in zip(groups, self._direct(["".join(g) for g in groups])):
             ends = np.cumsum(self.n_bytes[ids])
-            cuts = np.searchsorted(ends, np.cumsum([len(p.encode()) for p in group])) + 1
-            data, start = ids.tobytes(), 0
-            for piece, end in zip(group, (cuts * 4).tolist()):
-                self.known[piece] = data[start:end]
-                start = end
+            sizes = [len(p) if p.isascii() else len(p.encode()) for p in group]
+            cuts = ((np.searchsorted(ends, np.cumsum(sizes)) + 1) * 4).tolist()
+            self.known.update(zip(group, map(ids.tobytes().__getitem__, map(slice, [0, *cuts], cuts))))
         for piece, ids in zip(rest, self._direct(rest)):
             self.known[piece] = ids.tobytes()
         for piece, base in ended.items():
