@@ -129,7 +129,7 @@ def _places(queue: int, start: int, n: int, phases, left, tail: int, totals, win
 def _queues(documents: DataFrame, weights: dict[str, float] | None) -> dict[str, int]:
     if weights is not None:
         return {source: i for i, source in enumerate(sorted(weights), 1)}
-    sizes = documents.groupBy("source").agg(F.sum(F.length("text")).alias("size"))
+    sizes = stored(documents.groupBy("source").agg(F.sum(F.length("text")).alias("size")), "packing-sources")
     total = sizes.agg(F.sum("size")).first()[0] or 0
     large = sizes.where((F.col("size") >= total * OWN_QUEUE_SHARE) & F.col("source").isNotNull())
     return {row.source: i for i, row in enumerate(large.orderBy("source").collect(), 1)}
