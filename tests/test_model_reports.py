@@ -5,6 +5,7 @@ import random
 import tempfile
 
 import pytest
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -138,3 +139,26 @@ def test_category_indicators_mark_one_value_each(spark):
     found = table.select(*[c.alias(n) for n, c in category_indicators("t", ["card", "cash"]).items()])
     assert found.columns == ["payment_card", "payment_cash"]
     assert [tuple(r) for r in found.collect()] == [(1, 0), (0, 1), (0, 0)]
+
+
+def test_tuning_fits_once_for_all_numbers_of_trees(spark, monkeypatch):
+    rows = spark.range(400).select(
+        F.col("id").cast("string").alias("order_id"), (F.col("id") % 3 == 0).cast("double").alias("label"),
+        array_to_vector(F.array((F.col("id") % 7).cast("double"), (F.col("id") % 12).cast("double"))).alias("features")).cache()
+    fits = []
+    for kind in (GBTClassifier, RandomForestClassifier):
+        fit = kind._fit
+        monkeypatch.setattr(kind, "_fit", lambda self, data, fit=fit: fits.append(1) or fit(self, data))
+    report, best = M.tune_gbt(rows, (1, 2), (2, 4), (0.1,))
+    assert report.count() == 4 and len(fits) == 2 * 2 + 1  # for each fold and depth, and the best on all rows
+    assert best.getNumTrees in (2, 4)
+
+
+def test_first_boosted_trees_are_the_model_of_fewer_rounds(spark):
+    rows = spark.range(300).select(F.col("id").cast("string").alias("order_id"), (F.col("id") % 5 < 2).cast("double").alias("label"),
+                                   array_to_vector(F.array((F.col("id") % 11).cast("double"))).alias("features")).cache()
+    small = M.gradient_boosted_trees(3, 2).fit(rows)
+    cut = M.first_trees(M.gradient_boosted_trees(6, 2).fit(rows), 3)
+    assert M.score(cut, rows).collect() == M.score(small, rows).collect()
+    forest = M.first_trees(M.random_forest(5, 2).fit(rows), 2)
+    assert forest.getNumTrees == 2 and M.score(forest, rows).where("probability between 0 and 1").count() == 300
