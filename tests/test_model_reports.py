@@ -152,6 +152,8 @@ def test_tuning_fits_once_for_all_numbers_of_trees(spark, monkeypatch):
     report, best = M.tune_gbt(rows, (1, 2), (2, 4), (0.1,))
     assert report.count() == 4 and len(fits) == 2 * 2 + 1  # for each fold and depth, and the best on all rows
     assert best.getNumTrees in (2, 4)
+    fits.clear()
+    assert M.tune_forest(rows, (2,), (3, 5, 7), (16, 32))[0].count() == 6 and len(fits) == 2 * 2 + 1
 
 
 def test_first_boosted_trees_are_the_model_of_fewer_rounds(spark):
