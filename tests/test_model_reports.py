@@ -164,3 +164,12 @@ def test_first_boosted_trees_are_the_model_of_fewer_rounds(spark):
     assert M.score(cut, rows).collect() == M.score(small, rows).collect()
     forest = M.first_trees(M.random_forest(5, 2).fit(rows), 2)
     assert forest.getNumTrees == 2 and M.score(forest, rows).where("probability between 0 and 1").count() == 300
+
+
+def test_tuned_forest_keeps_places_and_grows_the_same_trees(spark):
+    rows = spark.range(400).select(F.col("id").cast("string").alias("order_id"), (F.col("id") % 7 < 3).cast("double").alias("label"),
+                                   array_to_vector(F.array(*[(F.col("id") % n).cast("double") for n in (5, 11, 13)])).alias("features")).cache()
+    best = M.tune_forest(rows, (4,), (3,), (16,))[1]
+    assert best.getCacheNodeIds()
+    plain = M.random_forest(3, 4, 16).fit(rows)
+    assert [t.toDebugString.split("\n", 1)[1] for t in best.trees] == [t.toDebugString.split("\n", 1)[1] for t in plain.trees]
