@@ -24,17 +24,31 @@ def moments(spark, rows, columns):
     return spark.createDataFrame(rows, columns).withColumn("at", F.to_timestamp("at"))
 
 
-def test_only_earlier_events_of_other_orders_count(spark):
+@pytest.mark.parametrize("busy", [[], ["x"], ["x", "y", "z"]])
+def test_only_earlier_events_of_other_orders_count(spark, busy):
     keys = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "x"), ("b", "y"), ("c", "x"), ("d", "z")], "order_id string, key string")
     purchases = moments(spark, [("a", "2021-01-02 10:00:00"), ("d", "2021-01-02 10:00:00")], "order_id string, at string")
     events = moments(spark, [
         ("a", "2021-01-01 00:00:00", 1),  # its own, though dated before the purchase
         ("b", "2021-01-02 09:59:59", 1), ("b", "2021-01-02 10:00:00", 1), ("b", "2021-01-05 00:00:00", 1),
         ("c", "2020-12-31 00:00:00", 0), ("c", None, 1)], "order_id string, at string, hits int")
-    found = {r.order_id: (r.n, r.hits) for r in history.known_before(keys, purchases, events).collect()}
+    found = {r.order_id: (r.n, r.hits) for r in history.known_before(keys, purchases, events, busy).collect()}
     assert found == {"a": (3, 2), "d": (0, 0)}  # b shares two keys with a
 
 
+def test_each_side_of_the_history_is_shuffled_once(spark):
+    ids = spark.range(1000).selectExpr("string(id) as order_id", "string(id % 7) as key", "timestamp_seconds(id) as at", "1 as hits")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = history.known_before(ids.select("order_id", "key"), ids.select("order_id", "at"), ids.select("order_id", "at", "hits"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Keys, purchases and events by order, all moments by key, and the answers by order.
+    assert plan.count("Exchange hashpartitioning") == 5
+
+
 def test_models_use_history(spark, data_root):
     root = f"{data_root}/sf0.01"
     rows = {r.feature_set: r for r in jobs.review_model_with_history(spark, root).collect()}
