@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from orderlens.functions.columns import amount, null_if_token, surface_area
 from orderlens.operators.cleaning import distinct_rows
-from orderlens.operators.joins import skew_aware_join
+from orderlens.operators.joins import dealt_out, skew_aware_join
 from orderlens.session import checkpointed
 
 ITEM_KEY = ["order_id", "order_item_id"]
@@ -94,24 +94,40 @@ def dominant_category(df: DataFrame, key: str = "order_id",
     return df.groupBy(key).agg(F.mode(column, deterministic=True).alias(f"mode_{column}"))
 
 
-def item_rollup(enriched: DataFrame) -> DataFrame:
+def item_rollup(enriched: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per order from its enriched items.
 
     Counts and means are over item rows (a product bought twice counts
     twice); NULL inputs are skipped.  The dominant category is the non-NULL
-    category on most rows, ties to the smallest text.  Every aggregate is
-    partially aggregated before the shuffle, so a huge order is combined on
-    the map side instead of landing whole in one task.
+    category on most rows, ties to the smallest text.
+
+    Items are dealt out by order once.  There they are added up by product,
+    by category and by order, so that distinct values are rows to count
+    instead of sets to keep and no step holds an order's items together.
     """
-    return enriched.groupBy("order_id").agg(
-        F.size(F.collect_set("product_id")).cast("long").alias("product_id_count"),
-        F.size(F.collect_set("product_category_name")).cast("long").alias(
-            "product_category_name_count"),
-        F.sum("amount").cast(T.DecimalType(28, 2)).alias("sum_amount"),
-        F.count("order_item_id").alias("order_item_count"),
-        F.avg("product_name_lenght").alias("avg_product_name_length"),
-        F.avg("product_description_lenght").alias("avg_product_description_length"),
-        F.sum("product_weight_g").cast("long").alias("order_weight"),
-        F.sum("surface_area").cast("long").alias("order_surface_area"),
-        F.mode("product_category_name", deterministic=True).alias("mode_product_category_name"),
-    )
+    means = {"product_name_lenght": "avg_product_name_length",
+             "product_description_lenght": "avg_product_description_length"}
+    totals = {"amount": "sum_amount", "product_weight_g": "order_weight", "surface_area": "order_surface_area",
+              **{c: c for c in means}}
+    counts = ["order_item_count", "category_rows", *means.values()]
+
+    # A product has one category, so no product is counted in two of them.
+    products = dealt_out(enriched, "order_id", tasks).groupBy("order_id", "product_category_name", "product_id").agg(
+        *[F.sum(c).alias(name) for c, name in totals.items()],
+        F.count("order_item_id").alias("order_item_count"), F.count("product_category_name").alias("category_rows"),
+        *[F.count(c).alias(name) for c, name in means.items()])
+    added = [F.sum(c).alias(c) for c in [*totals.values(), *counts]]
+    categories = products.groupBy("order_id", "product_category_name").agg(
+        F.count("product_id").alias("product_id_count"), *added)
+    # The smallest text comes first among categories of equally many rows.
+    place = F.when(F.col("product_category_name").isNotNull(), F.struct(-F.col("category_rows"), "product_category_name"))
+    orders = categories.groupBy("order_id").agg(
+        F.sum("product_id_count").alias("product_id_count"),
+        F.count("product_category_name").alias("product_category_name_count"),
+        *added, F.min(place).alias("first"))
+    return orders.select(
+        "order_id", "product_id_count", "product_category_name_count",
+        F.col("sum_amount").cast(T.DecimalType(28, 2)).alias("sum_amount"), "order_item_count",
+        *[F.try_divide(F.col(c).cast("double"), F.col(name)).alias(name) for c, name in means.items()],
+        "order_weight", "order_surface_area",
+        F.col("first.product_category_name").alias("mode_product_category_name"))

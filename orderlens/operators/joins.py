@@ -19,6 +19,25 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(size if isinstance(size, int) else size.toString())
 
 
+#: Stored bytes whose rows one task can sort and add up in memory.
+BYTES_PER_TASK = 8 << 20
+
+
+def tasks_for(*tables: DataFrame) -> int | None:
+    """How many tasks should share the work on large ``tables``.
+
+    A session's number of shuffle partitions stays the same however large the tables are, so that tasks would sort
+    more and more rows on disk. None leaves the number to the session: the tables are small, or Spark can't tell their size.
+    """
+    tasks = -(-sum(estimated_bytes(t) for t in tables) // BYTES_PER_TASK)
+    return tasks if tables[0].sparkSession.sparkContext.defaultParallelism < tasks < 100_000 else None
+
+
+def dealt_out(df: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
+    """``df`` with equal keys in one task, in so many tasks or in the session's number."""
+    return df.repartition(tasks, key) if tasks else df.repartition(key)
+
+
 def broadcast_cap(spark) -> int:
     """Spark's broadcast limit in bytes, 0 if broadcasts are off."""
     return max(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold(), 0)

@@ -10,6 +10,7 @@ from orderlens.functions.columns import (
     normalize_category, null_if_token, payment_by_installment, text_array,
 )
 from orderlens.operators.cleaning import distinct_rows
+from orderlens.operators.joins import dealt_out
 
 PAYMENT_KEY = ["order_id", "payment_sequential"]
 
@@ -19,14 +20,14 @@ PAYMENT_ROLLUP_COLUMNS = [
 ]
 
 
-def valid_payments(payments: DataFrame) -> DataFrame:
+def valid_payments(payments: DataFrame, tasks: int | None = None) -> DataFrame:
     """Distinct payments with at least one instalment and a normalised type.
 
     The type is trimmed of U+0020 spaces and lower-cased; ``NA`` is NULL.
     Payments are dealt out by order first, which serves the removal of copies
     and every later grouping by order, so they are shuffled only once.
     """
-    return (distinct_rows(payments.repartition("order_id"))
+    return (distinct_rows(dealt_out(payments, "order_id", tasks))
             .where(F.col("payment_installments") > 0)
             .withColumn("payment_type", normalize_category(null_if_token("payment_type")))
             .select("order_id", "payment_sequential", "payment_type", "payment_installments",

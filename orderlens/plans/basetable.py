@@ -23,6 +23,7 @@ from orderlens.operators.cleaning import (
     amounts_reconcile, distinct_rows, drop_incomplete, parse_timestamps, sentinel_to_null,
 )
 from orderlens.operators.items import enrich_items, item_rollup
+from orderlens.operators.joins import dealt_out, tasks_for
 from orderlens.operators.payments import payment_rollup, payment_types, valid_payments
 from orderlens.operators.reviews import latest_reviews
 from orderlens.sources.schemas import ORDER_TIMESTAMPS
@@ -65,12 +66,16 @@ def typed_orders(orders: DataFrame) -> DataFrame:
     return parse_timestamps(out, ORDER_TIMESTAMPS).select(*ORDER_COLUMNS)
 
 
-def clean_orders(orders: DataFrame) -> DataFrame:
+def clean_orders(orders: DataFrame, tasks: int | None = None) -> DataFrame:
     """Complete orders only: any NULL (``NA`` included) drops the order,
-    which removes undelivered ones; timestamps are parsed afterwards."""
+    which removes undelivered ones; timestamps are parsed afterwards.
+
+    With ``tasks`` so many of them share the orders.
+    """
     # NA becomes NULL before deduplication, so the result stays partitioned
     # on the cleaned order_id that the joins downstream use.
-    typed = distinct_rows(sentinel_to_null(orders.select(*ORDER_COLUMNS)), ["order_id"])
+    typed = sentinel_to_null(orders.select(*ORDER_COLUMNS))
+    typed = distinct_rows(dealt_out(typed, "order_id", tasks) if tasks else typed, ["order_id"])
     return parse_timestamps(drop_incomplete(typed, ORDER_COLUMNS),
                             ORDER_TIMESTAMPS).select(*ORDER_COLUMNS)
 
@@ -139,13 +144,16 @@ class BaseParts:
 
 
 def base_parts(tables: OrderTables, vocabulary: list[str] | Column) -> BaseParts:
-    valid = valid_payments(tables.payments)
+    """Each piece is dealt out by order to the same number of tasks, which then join them without another shuffle."""
+    sources = [tables.orders, tables.items, tables.payments, tables.reviews]
+    tasks = tasks_for(*[t for t in sources if t is not None])
+    valid = valid_payments(tables.payments, tasks)
     reviews = None
     if tables.reviews is not None:
-        reviews = latest_reviews(tables.reviews)
+        reviews = latest_reviews(tables.reviews, tasks)
     return BaseParts(
-        orders=clean_orders(tables.orders),
-        items=item_rollup(enrich_items(tables.items, tables.products)),
+        orders=clean_orders(tables.orders, tasks),
+        items=item_rollup(enrich_items(tables.items, tables.products), tasks),
         payments=payment_rollup(valid, vocabulary),
         reviews=reviews,
     )

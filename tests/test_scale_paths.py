@@ -1,11 +1,13 @@
 """The large-data code paths give the same answers as the simple ones."""
 
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from orderlens.operators import items, joins
 from orderlens.plans import basetable
+from orderlens.sources.schemas import TABLE_SCHEMAS
 from orderlens.sources.sinks import read_predictions, write_predictions
 from orderlens.sources.tables import load_training
 
@@ -37,6 +39,26 @@ def test_model_table_ignores_row_order_and_partitioning(spark, data_root):
         basetable.training_table(shuffled).select(cols))
 
 
+def test_tasks_of_the_base_table_grow_with_the_input(spark, tmp_path, monkeypatch):
+    day = "2018-01-0{} 10:00:00"
+    raw = {
+        "customer_orders": [(f"o{i}", f"c{i}", "delivered", *[day.format(d) for d in range(1, 6)]) for i in range(40)],
+        "order_items": [(f"o{i}", n, f"p{(i + n) % 3}", Decimal(5), Decimal(1)) for i in range(39) for n in range(1, 1 + i % 5)],
+        "products": [("p0", "toys", 4, 9, 1, 7, 1, 2, 3), ("p1", "art", 5, 8, 1, 6, 1, 1, 1), ("p2", "NA", None, 7, 1, 5, 2, 2, 2)],
+        "order_payments": [(f"o{i}", n, "card", 1, Decimal(6)) for i in range(40) for n in (1, 2)],
+        "order_reviews": [(f"r{i // 2 if i < 6 else i}", f"o{i % 30}", 1 + i % 5, None, None, day.format(1 + i % 9), None) for i in range(40)],
+    }
+    for name, rows in raw.items():
+        spark.createDataFrame(rows, TABLE_SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    t = load_training(spark, str(tmp_path))
+    small = basetable.training_base_join(t)
+    monkeypatch.setattr(joins, "BYTES_PER_TASK", 1000)
+    tasks = joins.tasks_for(t.orders, t.items, t.payments, t.reviews)
+    large = basetable.training_base_join(t)
+    assert tasks > 8 and large.rdd.getNumPartitions() == tasks
+    assert _rows(large) == _rows(small) and small.count() == 40
+
+
 def test_prediction_csv_round_trip(spark):
     df = spark.createDataFrame([("a", 1.0), ("b", 0.0)], "order_id string, prediction double")
     out = f"{tempfile.mkdtemp(prefix='orderlens-csv-test-')}/predictions"
